@@ -3,9 +3,10 @@
 Raw trip times are local wall-clock readings with no zone stored.  Durations
 must follow daylight saving: a time inside the hour the clocks skip moves one
 hour forward, and a time inside the repeated hour means its first occurrence.
-``convert_timezone`` on ``timestamp_ntz`` resolves both cases that way, and it
-does not depend on the session time zone, so results are the same wherever
-the job runs.
+Wall times are turned into numbers of seconds from their date and clock
+fields and converted with ``to_utc_timestamp``, which resolves both cases that
+way and caches the zone rules; no step consults the session time zone, so
+results are the same wherever the job runs.
 """
 
 from __future__ import annotations
@@ -32,29 +33,45 @@ def to_wall_clock(col: Column, data_type: T.DataType, tz: str) -> Column:
     return F.try_to_timestamp(col.cast("string")).cast("timestamp_ntz")
 
 
-def utc_of_local(col: Column, tz: str) -> Column:
-    """The UTC wall-clock time of a local wall-clock time (DST resolved)."""
-    return F.convert_timezone(F.lit(tz), F.lit(_UTC), col)
+def wall_seconds(col: Column) -> Column:
+    """Whole seconds of a wall-clock time counted as if it were UTC.
 
+    Built from the day number and clock fields, which are plain field reads
+    on ``timestamp_ntz``; the fraction of a second is cut off.
+    """
+    days = F.unix_date(F.to_date(col)).cast("long")
+    return days * 86400 + F.hour(col) * 3600 + F.minute(col) * 60 + F.second(col)
 
-def local_instant(col: Column, tz: str) -> Column:
-    """The instant a local wall-clock time denotes, shown again in ``tz``.
 
-    Equal to the input except inside the skipped hour, which moves forward.
-    """
-    return F.convert_timezone(F.lit(_UTC), F.lit(tz), utc_of_local(col, tz))
+def _instant(wall: Column, tz: str) -> Column:
+    # timestamp_seconds reads the number as a UTC instant without consulting
+    # the session zone; to_utc_timestamp then reads that wall time in ``tz``.
+    return F.to_utc_timestamp(F.timestamp_seconds(wall), tz)
+
+
+def _shown(instant_seconds: Column, tz: str) -> Column:
+    """Wall-clock seconds (as if UTC) at which ``tz`` shows an instant."""
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(instant_seconds), tz))
 
 
 def epoch_seconds(col: Column, tz: str) -> Column:
-    """Whole seconds since 1970-01-01 UTC of a local wall-clock time.
+    """Whole seconds since 1970-01-01 UTC of a local wall-clock time in ``tz``.
+
+    A time in the skipped hour moves forward; a time in the repeated hour
+    means its first occurrence.
+    """
+    return F.unix_seconds(_instant(wall_seconds(col), tz))
+
+
+def local_instant(col: Column, tz: str) -> Column:
+    """The instant a local wall-clock time denotes, shown again in ``tz``.
 
-    Built from the day number and the clock fields of the UTC wall time,
-    which are plain field reads on ``timestamp_ntz``; the fraction of a
-    second is cut off.  No step goes through the session time zone.
+    Equal to the input except inside the skipped hour, which moves forward
+    by the length of the gap.
     """
-    u = utc_of_local(col, tz)
-    days = F.unix_date(F.to_date(u)).cast("long")
-    return days * 86400 + F.hour(u) * 3600 + F.minute(u) * 60 + F.second(u)
+    wall = wall_seconds(col)
+    shift = _shown(epoch_seconds(col, tz), tz) - wall
+    return F.when(shift == 0, col).otherwise(F.timestamp_add("SECOND", shift, col))
 
 
 def duration_minutes(start: Column, end: Column, tz: str) -> Column:
@@ -81,13 +98,12 @@ def dst_edge(col: Column, tz: str) -> Column:
     """'skipped' or 'repeated' when a local time falls in a daylight-saving
     hour the clocks skip or repeat, else NULL.
 
-    A skipped wall time does not survive the round trip through UTC; a
-    repeated one reads the same wall time again one hour later.
+    A skipped wall time is not shown again by its instant; a repeated one is
+    shown again one hour later (the length of the zone's autumn repeat).
     """
-    utc = utc_of_local(col, tz)
-    back = F.convert_timezone(F.lit(_UTC), F.lit(tz), utc)
-    later = F.convert_timezone(F.lit(_UTC), F.lit(tz), utc + F.expr("INTERVAL 1 HOUR"))
+    wall = wall_seconds(col)
+    instant = epoch_seconds(col, tz)
     return (
-        F.when(back != col, F.lit("skipped"))
-        .when(later == col, F.lit("repeated"))
+        F.when(_shown(instant, tz) != wall, F.lit("skipped"))
+        .when(_shown(instant + 3600, tz) == wall, F.lit("repeated"))
     )
