@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.sqlcheck import assert_same, run_sql
-from tripwx.plans import core, core_sql
+from tripwx.plans import checks, checks_sql, core, core_sql, reports, reports_sql
 
 CASES = {
     "clean_trips": (core.clean_trips, core_sql.CLEAN_TRIPS_SQL),
@@ -20,16 +20,54 @@ CASES = {
     "location_mart": (core.location_mart, core_sql.LOCATION_MART_SQL),
 }
 
+REPORT_CASES = {
+    name: (getattr(reports, name), getattr(reports_sql, name.upper() + "_SQL"))
+    for name in (
+        "demand_by_hour_weekday", "demand_by_borough", "duration_by_weather", "weekday_vs_weekend",
+        "temperature_impact", "peak_hours", "revenue_congestion_by_weather", "demand_per_weather_hour",
+        "borough_flow_matrix", "zone_hour_demand", "weather_day_summary", "tip_rate_by_weather",
+        "rain_effect_by_hour", "speed_by_borough_hour", "monthly_zone_trend", "rolling_daily_demand",
+        "top_zones_by_month", "top_routes",
+    )
+}
 
-@pytest.mark.parametrize("name", sorted(CASES))
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_job_matches_sql(spark, data_root, name, folder):
+CHECK_CASES = {
+    name: (getattr(checks, name), getattr(checks_sql, name.upper() + "_SQL"))
+    for name in (
+        "null_profile", "critical_null_profile", "table_shape", "date_coverage", "duplicate_trip_rows",
+        "duplicate_weather_hours", "join_fanout_counts", "unmatched_weather_hours", "unknown_zone_trips",
+        "out_of_span_trips", "weather_gaps", "profile_coverage", "temperature_source_counts",
+        "pickup_not_null_test", "mart_totals_check", "condition_categories",
+    )
+}
+
+
+def _folder(data_root, folder):
     import os
 
     data_dir = os.path.join(data_root, folder)
-    if not os.path.isdir(data_dir):
-        data_dir = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} tables")
+    return data_dir
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_job_matches_sql(spark, data_root, name, folder):
+    data_dir = _folder(data_root, folder)
     job, sql = CASES[name]
     assert_same(job(spark, data_dir), run_sql(data_dir, sql))
+
+
+@pytest.mark.parametrize("name", sorted(REPORT_CASES))
+def test_report_matches_sql(spark, data_root, name):
+    data_dir = _folder(data_root, "odd")
+    job, sql = REPORT_CASES[name]
+    assert_same(job(spark, data_dir), run_sql(data_dir, sql))
+
+
+@pytest.mark.parametrize("name", sorted(CHECK_CASES))
+def test_check_matches_sql(spark, data_root, name):
+    data_dir = _folder(data_root, "odd")
+    job, sql = CHECK_CASES[name]
+    assert_same(job(spark, data_dir), run_sql(data_dir, sql))
