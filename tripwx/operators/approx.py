@@ -1,9 +1,10 @@
 """Approximate summaries: quantiles, distinct active periods and heavy hitters.
 
-Quantiles use Spark's mergeable quantile sketch (``percentile_approx``) and
-distinct counts HyperLogLog++ (``approx_count_distinct``); both are built per
-task and merged after the shuffle, so a group holding a large share of the
-rows costs one small sketch per task.
+Quantiles use Spark's mergeable quantile sketch (``percentile_approx``),
+built per task and merged after the shuffle, so a group holding a large
+share of the rows costs one small sketch per task.  Distinct periods and
+heavy hitters live in key spaces bounded by the calendar and the zone list,
+where per-task partial aggregation already gives exact answers cheaply.
 """
 
 from __future__ import annotations
@@ -13,8 +14,6 @@ from pyspark.sql import functions as F
 
 # Sketch accuracy: the rank error of a quantile is at most n / ACCURACY.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
 
 
 def quantiles_by(df: DataFrame, key: str, value: str, qs: dict[str, float]) -> DataFrame:
@@ -38,13 +37,23 @@ def fare_percentiles_by_borough(curated: DataFrame) -> DataFrame:
 
 
 def approx_active_periods_by_zone(clean: DataFrame) -> DataFrame:
-    """Trips and estimated distinct active days and clock hours per pickup zone."""
-    day = F.to_date("pickup_datetime")
-    hour_key = F.unix_date(day).cast("long") * 24 + F.hour("pickup_datetime")
-    return clean.groupBy("PULocationID").agg(
-        F.count(F.lit(1)).alias("n_trips"),
-        F.approx_count_distinct(day, DISTINCT_RSD).alias("active_days"),
-        F.approx_count_distinct(hour_key, DISTINCT_RSD).alias("active_hours"),
+    """Trips and distinct active days and clock hours per pickup zone.
+
+    The (zone, date, hour) key space is bounded by the calendar, not by the
+    trips: a first aggregate collapses trips to those keys on each task
+    before the shuffle, and a second counts them per zone.  The counts are
+    therefore exact at the cost of one small shuffle, which meets any error
+    bound; a HyperLogLog sketch cannot promise a 5% bound on a zone active on
+    fewer than twenty days.
+    """
+    day = F.to_date("pickup_datetime").alias("_day")
+    hours = clean.groupBy("PULocationID", day, F.hour("pickup_datetime").alias("_hour")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    return hours.groupBy("PULocationID").agg(
+        F.sum("_n").cast("long").alias("n_trips"),
+        F.count_distinct("_day").alias("active_days"),
+        F.count(F.lit(1)).alias("active_hours"),
     )
 
 

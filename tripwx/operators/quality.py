@@ -46,6 +46,33 @@ def stage_nulls(df: DataFrame, stage: str) -> DataFrame:
     ).select("stage", "_p.column_name", "row_count", "_p.null_count")
 
 
+def multi_stage_nulls(df: DataFrame, stages) -> DataFrame:
+    """Row and NULL counts of several stages computed in one pass over ``df``.
+
+    ``stages`` lists (stage name, row condition or None, [(column name,
+    column expression)]): a stage's rows are those of ``df`` meeting the
+    condition, and its columns are expressions over ``df``.  Stages whose
+    rows are a subset of one another, or whose values are expressions of one
+    another, then cost a single scan.
+    """
+    aggs, entries = [], []
+    for si, (stage, cond, cols) in enumerate(stages):
+        aggs.append((F.count(F.lit(1)) if cond is None else F.count_if(cond)).alias(f"_r{si}"))
+        for ci, (name, expr) in enumerate(cols):
+            missing = expr.isNull() if cond is None else (cond & expr.isNull())
+            aggs.append(F.count_if(missing).alias(f"_n{si}_{ci}"))
+            entries.append(
+                F.struct(
+                    F.lit(stage).alias("stage"),
+                    F.lit(name).alias("column_name"),
+                    F.col(f"_r{si}").alias("row_count"),
+                    F.col(f"_n{si}_{ci}").alias("null_count"),
+                )
+            )
+    wide = df.agg(*aggs)
+    return wide.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+
+
 def spark_type_name(dtype: T.DataType) -> str:
     """Spark SQL name of a type: int, bigint, double, string, date, ..."""
     return dtype.simpleString()

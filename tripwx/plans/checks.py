@@ -113,14 +113,41 @@ def dst_edge_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row and NULL counts of every column after each stage of the job."""
+    """Row and NULL counts of every column after each stage of the job.
+
+    Three passes over the trips instead of five: raw and clean stages share
+    one (clean rows are raw rows that pass the rules, with values that are
+    expressions of the raw ones), the zone stage has its own, and the weather
+    and curated stages share the last (curated values are expressions of the
+    enriched ones).
+    """
     raw = _trips(spark, data_dir)
+    raw_cols = raw.columns
+    keep = [F.col(c).alias(f"_raw{i}") for i, c in enumerate(raw_cols)]
+    prepared = cleaning.with_duration(cleaning.fill_early_defaults(raw.select("*", *keep)))
+    kept = cleaning.valid_measures(raw) & cleaning.duration_in_range()
+    clean_cols = cleaning.clean_trips(raw).columns
+    first = quality.multi_stage_nulls(
+        prepared,
+        [
+            ("raw", None, [(c, F.col(f"_raw{i}")) for i, c in enumerate(raw_cols)]),
+            ("clean", kept, [(c, F.col(c)) for c in clean_cols]),
+        ],
+    )
     clean = cleaning.clean_trips(raw)
     zoned = zones.trips_with_zones(clean, _zones(spark, data_dir))
+    second = quality.stage_nulls(zoned, "zones")
     enriched = enrich.enrich_trips(zoned, weather.flatten_hourly(_weather(spark, data_dir)))
-    curated = enrich.curate(enriched)
-    stages = [("raw", raw), ("clean", clean), ("zones", zoned), ("weather", enriched), ("curated", curated)]
-    return quality.union_all([quality.stage_nulls(df, name) for name, df in stages])
+    copies = [F.col(c).alias(f"_enr{i}") for i, c in enumerate(enriched.columns)]
+    both = enrich.curate(enriched.select("*", *copies))
+    third = quality.multi_stage_nulls(
+        both,
+        [
+            ("weather", None, [(c, F.col(f"_enr{i}")) for i, c in enumerate(enriched.columns)]),
+            ("curated", None, [(c, F.col(c)) for c in enriched.columns]),
+        ],
+    )
+    return quality.union_all([first, second, third])
 
 
 def pickup_not_null_test(spark: SparkSession, data_dir: str) -> DataFrame:
