@@ -94,3 +94,17 @@ def test_weather_upsert_keeps_latest_fetch(spark, sf001):
     latest = flat.groupBy("datetime_epoch").agg(F.max(F.struct("fetched_at", "doc_id")).alias("m"))
     joined = readings.join(latest, "datetime_epoch")
     assert joined.where((F.col("m.fetched_at") != F.col("fetched_at")) | (F.col("m.doc_id") != F.col("doc_id"))).count() == 0
+
+
+def test_late_alerts_match_sequential_walk(spark, sf001):
+    alerts = jobs.streaming_late_trip_alerts(spark, sf001, delay_minutes=60.0)
+    got = {r.arrival_row for r in alerts.collect()}
+    raw = spark.read.parquet(input_paths(sf001)["trip_records"]).select("*", F.col("_metadata.row_index").alias("_row"))
+    clean = cleaning.clean_trips(raw).select("_row", "pickup_datetime").orderBy("_row").collect()
+    newest, expected = None, set()
+    for r in clean:
+        if newest is not None and (newest - r.pickup_datetime).total_seconds() / 60.0 > 60.0:
+            expected.add(r._row)
+        newest = r.pickup_datetime if newest is None else max(newest, r.pickup_datetime)
+    assert got == expected
+    assert expected

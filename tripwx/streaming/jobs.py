@@ -213,3 +213,13 @@ def streaming_location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = enrich_stream(trip_stream(spark, paths["trip_records"]), read_zones(spark, paths["taxi_zones"]),
                              read_weather(spark, paths["weather_feed"]))
     return _aggregate_job(spark, "location_summary", data_dir, summary_aggregate(enriched), ["PULocationID"])
+
+
+def streaming_late_trip_alerts(spark: SparkSession, data_dir: str, delay_minutes: float = 60.0) -> DataFrame:
+    """Clean trips that arrived more than ``delay_minutes`` after a newer trip."""
+    from tripwx.streaming.alerts import start_late_alerts
+
+    home, ckpt = _run_home(spark, "late_alerts", data_dir)
+    stream = trip_stream(spark, input_paths(data_dir)["trip_records"])
+    _finish([start_late_alerts(spark, stream, f"{home}/alerts", f"{home}/marks", ckpt, delay_minutes)])
+    return spark.read.parquet(f"{home}/alerts").drop("batch_id")
