@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests.sqlcheck import assert_same, run_sql
-from tripwx.plans import checks, checks_sql, core, core_sql, reports, reports_sql
+from tripwx.plans import analytics, analytics_sql, checks, checks_sql, core, core_sql, reports, reports_sql
+from tripwx.streaming import jobs as streaming
+from tripwx.streaming import streaming_sql
 
 CASES = {
     "clean_trips": (core.clean_trips, core_sql.CLEAN_TRIPS_SQL),
@@ -27,10 +29,23 @@ REPORT_CASES = {
         "temperature_impact", "peak_hours", "revenue_congestion_by_weather", "demand_per_weather_hour",
         "borough_flow_matrix", "zone_hour_demand", "weather_day_summary", "tip_rate_by_weather",
         "rain_effect_by_hour", "speed_by_borough_hour", "monthly_zone_trend", "rolling_daily_demand",
-        "top_zones_by_month", "top_routes",
+        "top_zones_by_month", "top_routes", "demand_temperature_correlation", "weather_demand_uplift",
     )
 }
 
+OTHER_CASES = {
+    "approx_active_periods_by_zone": (analytics.approx_active_periods_by_zone,
+                                      analytics_sql.APPROX_ACTIVE_PERIODS_BY_ZONE_SQL),
+    "dst_edge_trips": (checks.dst_edge_trips, checks_sql.DST_EDGE_TRIPS_SQL),
+    "streaming_hourly_demand": (streaming.streaming_hourly_demand, streaming_sql.STREAMING_HOURLY_DEMAND_SQL),
+    "streaming_quality_counts": (streaming.streaming_quality_counts, streaming_sql.STREAMING_QUALITY_COUNTS_SQL),
+    "streaming_weather_profile": (streaming.streaming_weather_profile, streaming_sql.STREAMING_WEATHER_PROFILE_SQL),
+    "streaming_enrichment": (streaming.streaming_enrichment, streaming_sql.STREAMING_ENRICHMENT_SQL),
+    "streaming_location_summary": (streaming.streaming_location_summary,
+                                   streaming_sql.STREAMING_LOCATION_SUMMARY_SQL),
+    "weather_upsert": (streaming.weather_upsert, streaming_sql.WEATHER_UPSERT_SQL),
+}
+
 CHECK_CASES = {
     name: (getattr(checks, name), getattr(checks_sql, name.upper() + "_SQL"))
     for name in (
@@ -71,3 +86,10 @@ def test_check_matches_sql(spark, data_root, name):
     data_dir = _folder(data_root, "odd")
     job, sql = CHECK_CASES[name]
     assert_same(job(spark, data_dir), run_sql(data_dir, sql))
+
+
+@pytest.mark.parametrize("name", sorted(OTHER_CASES))
+def test_other_matches_sql(spark, data_root, name):
+    data_dir = _folder(data_root, "odd")
+    job, sql = OTHER_CASES[name]
+    assert_same(job(spark, data_dir), run_sql(data_dir, sql))

@@ -89,3 +89,19 @@ CONDITION_CATEGORIES_SQL = WEATHER_ONLY + """
 SELECT conditions, count(*) AS n_readings, min(weather_category) AS flow_category,
        coalesce(conditions, 'Unknown') AS curated_conditions, min(weather_category) AS curated_category
 FROM hourly GROUP BY conditions"""
+
+DST_EDGE_TRIPS_SQL = "WITH " + CLEAN_CTES + """
+, edges AS (
+  SELECT tpep_pickup_datetime, tpep_dropoff_datetime,
+    CASE WHEN tpep_pickup_datetime IS NULL THEN NULL
+         WHEN timezone('America/New_York', _pu_a) <> tpep_pickup_datetime THEN 'skipped'
+         WHEN timezone('America/New_York', _pu_a - INTERVAL 1 HOUR) = tpep_pickup_datetime THEN 'repeated' END AS pe,
+    CASE WHEN tpep_dropoff_datetime IS NULL THEN NULL
+         WHEN timezone('America/New_York', _do_a) <> tpep_dropoff_datetime THEN 'skipped'
+         WHEN timezone('America/New_York', _do_a - INTERVAL 1 HOUR) = tpep_dropoff_datetime THEN 'repeated' END AS de,
+    _dur AS trip_duration_min
+  FROM _timed)
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime,
+  CASE WHEN pe IS NOT NULL AND de IS NOT NULL AND pe <> de THEN 'both' ELSE coalesce(pe, de) END AS edge,
+  trip_duration_min
+FROM edges WHERE pe IS NOT NULL OR de IS NOT NULL"""

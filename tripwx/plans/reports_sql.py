@@ -124,3 +124,28 @@ SELECT CAST(row_number() OVER (ORDER BY n_trips DESC, PULocationID, DOLocationID
 FROM (SELECT PULocationID, DOLocationID, count(*) AS n_trips, avg(trip_duration_min) AS avg_duration_min
       FROM clean WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL GROUP BY 1, 2)
 ORDER BY rank LIMIT 20"""
+
+DEMAND_TEMPERATURE_CORRELATION_SQL = ALL_CTES + """
+, hrs AS (SELECT weather_date, weather_hour, avg(temperature) AS t FROM hourly
+          WHERE temperature IS NOT NULL AND weather_date IS NOT NULL AND weather_hour IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT DISTINCT PU_Borough FROM curated),
+cnt AS (SELECT PU_Borough, pickup_date, pickup_hour, count(*) AS y FROM curated GROUP BY 1, 2, 3),
+grid AS (SELECT b.PU_Borough, h.weather_date, h.weather_hour, h.t FROM b, hrs h),
+full_ AS (SELECT g.PU_Borough, g.t, coalesce(c.y, 0) AS y FROM grid g LEFT JOIN cnt c
+          ON g.PU_Borough IS NOT DISTINCT FROM c.PU_Borough AND g.weather_date = c.pickup_date AND g.weather_hour = c.pickup_hour)
+SELECT PU_Borough, count(*) AS n_hours,
+       CASE WHEN var_pop(y) > 0 THEN corr(y, t) END AS pearson_r
+FROM full_ GROUP BY 1"""
+
+WEATHER_DEMAND_UPLIFT_SQL = ALL_CTES + """
+, hrs AS (SELECT weather_date, weather_hour, min(weather_category) AS cat FROM hourly
+          WHERE weather_date IS NOT NULL AND weather_hour IS NOT NULL
+          GROUP BY 1, 2 HAVING count(DISTINCT weather_category) = 1),
+cnt AS (SELECT pickup_date, pickup_hour, count(*) AS y FROM curated GROUP BY 1, 2),
+hy AS (SELECT h.cat, dayofweek(h.weather_date) + 1 AS dow, h.weather_hour AS hour, coalesce(c.y, 0) AS y
+       FROM hrs h LEFT JOIN cnt c ON h.weather_date = c.pickup_date AND h.weather_hour = c.pickup_hour),
+cells AS (SELECT cat, dow, hour, avg(y) AS mean_y, count(*) AS n_h FROM hy GROUP BY 1, 2, 3),
+paired AS (SELECT o.cat, o.n_h, o.mean_y / c.mean_y AS ratio FROM cells o JOIN cells c
+           ON o.dow = c.dow AND o.hour = c.hour AND c.cat = 'Clear' AND o.cat <> 'Clear' AND c.mean_y <> 0)
+SELECT cat AS weather_category, count(*) AS n_cells, sum(n_h) AS n_hours, sum(ratio * n_h) / sum(n_h) AS uplift
+FROM paired GROUP BY 1"""

@@ -131,8 +131,10 @@ def profile_aggregate(docs: DataFrame, settings: JobSettings = DEFAULTS) -> Data
 
 def readings_aggregate(docs: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
     """One current reading per hour (UTC epoch): the latest fetch wins, ties
-    to the larger document id.  The maximum of (fetched_at, doc_id, reading)
-    does not depend on the order documents arrive in."""
+    to the larger document id; a document holding the same hour twice keeps
+    the larger date, hour, temperature and text, in that order.  The maximum
+    of (fetched_at, doc_id, reading) does not depend on the order documents
+    arrive in."""
     hourly = weather.flatten_hourly(docs, settings, keep=("doc_id", "fetched_at"), epoch=True)
     best = F.max(F.struct("fetched_at", "doc_id", "weather_date", "weather_hour", "temperature", "conditions"))
     return (
