@@ -309,7 +309,8 @@ def demand_temperature_correlation(curated: DataFrame, hourly: DataFrame) -> Dat
         F.sum(F.col("y").cast("double") * F.col("y")).alias("syy"),
         F.sum(F.col("y") * (F.col("t") - t_mean)).alias("syt"),
     )
-    boroughs = curated.select("PU_Borough").distinct()
+    # Boroughs come from the hourly counts, so the trips are aggregated once.
+    boroughs = counts.select("PU_Borough").distinct()
     joined = boroughs.join(sums, boroughs["PU_Borough"].eqNullSafe(sums["PU_Borough"]), "left").select(
         boroughs["PU_Borough"], "sy", "syy", "syt"
     )

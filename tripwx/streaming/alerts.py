@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripwx.config import DEFAULTS, JobSettings
 from tripwx.operators import cleaning
-from tripwx.streaming.updates import _exists
+from tripwx.streaming.updates import path_exists
 
 CHUNK_ROWS = 65_536
 
@@ -74,7 +74,7 @@ def start_late_alerts(spark: SparkSession, stream: DataFrame, alerts_path: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         newest_before = None
-        if _exists(spark, marks_path):
+        if path_exists(spark, marks_path):
             marks = spark.read.parquet(marks_path).where(F.col("batch_id") < batch_id)
             newest_before = marks.agg(F.max("newest")).first()[0]
         late_in_batch(batch, newest_before, delay_minutes, settings).write.mode("overwrite").parquet(

@@ -37,7 +37,7 @@ def start_update_log(aggregate: DataFrame, log_path: str, checkpoint: str, name:
     return writer.foreachBatch(log_writer(log_path)).start()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
@@ -48,7 +48,7 @@ def current_table(spark: SparkSession, log_path: str, keys: list[str], schema) -
 
     ``schema`` is the aggregate's schema; an empty log gives an empty table.
     """
-    if not _exists(spark, log_path):
+    if not path_exists(spark, log_path):
         return spark.createDataFrame([], schema)
     log = spark.read.parquet(log_path)
     values = [c for c in schema.fieldNames() if c not in keys]
