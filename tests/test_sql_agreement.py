@@ -52,7 +52,7 @@ CHECK_CASES = {
         "null_profile", "critical_null_profile", "table_shape", "date_coverage", "duplicate_trip_rows",
         "duplicate_weather_hours", "join_fanout_counts", "unmatched_weather_hours", "unknown_zone_trips",
         "out_of_span_trips", "weather_gaps", "profile_coverage", "temperature_source_counts",
-        "pickup_not_null_test", "mart_totals_check", "condition_categories",
+        "pickup_not_null_test", "mart_totals_check", "condition_categories", "daily_quality_trend",
     )
 }
 

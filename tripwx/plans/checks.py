@@ -177,3 +177,16 @@ def condition_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("conditions"), F.lit(DEFAULTS.unknown_label)).alias("curated_conditions"),
         F.col("flow_category").alias("curated_category"),
     )
+
+
+def daily_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips per reported pickup date and cleaning outcome.
+
+    The outcome is 'kept' or the first rule a row fails, as in cleaning; the
+    date is the wall-clock date of the raw pickup time (NULL when missing).
+    A day whose rejected share jumps points at a bad upstream delivery.
+    """
+    tagged = cleaning.with_outcome(_trips(spark, data_dir))
+    return tagged.groupBy(F.to_date("tpep_pickup_datetime").alias("pickup_date"), "outcome").agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )

@@ -105,3 +105,13 @@ SELECT tpep_pickup_datetime, tpep_dropoff_datetime,
   CASE WHEN pe IS NOT NULL AND de IS NOT NULL AND pe <> de THEN 'both' ELSE coalesce(pe, de) END AS edge,
   trip_duration_min
 FROM edges WHERE pe IS NOT NULL OR de IS NOT NULL"""
+
+DAILY_QUALITY_TREND_SQL = "WITH " + CLEAN_CTES + """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, CASE
+    WHEN tpep_pickup_datetime IS NULL THEN 'no_pickup'
+    WHEN tpep_dropoff_datetime IS NULL THEN 'no_dropoff'
+    WHEN trip_distance IS NULL OR trip_distance <= 0 THEN 'bad_distance'
+    WHEN fare_amount IS NULL OR fare_amount <= 0 THEN 'bad_fare'
+    WHEN NOT (_dur > 0 AND _dur <= 1440) THEN 'bad_duration' ELSE 'kept' END AS outcome,
+  count(*) AS n_rows
+FROM _timed GROUP BY 1, 2"""
