@@ -86,6 +86,8 @@ def test_partitioned_refresh_replaces_only_given_dates(spark, sf001, scratch_dir
     assert _multiset(publishing.partitioned_refresh(spark, sf001, [d1], table_path=target)) == first
     whole = spark.read.parquet(target)
     assert whole.count() == enriched.where(F.col("pickup_date").isin(d1, d2)).count()
+    everything = _multiset(publishing.partitioned_refresh(spark, sf001, None, table_path=target))
+    assert everything == _multiset(enriched)
 
 
 def test_build_models_publishes_view_table_and_failures(spark, sf001):

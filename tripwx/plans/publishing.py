@@ -178,7 +178,7 @@ def partitioned_refresh(spark: SparkSession, data_dir: str, dates=None, table_pa
     """Rebuild enriched trips for the pickup dates in ``dates`` and replace
     only those partitions of a table partitioned by pickup_date.
 
-    ``dates`` of None rebuilds every date present.  Fallback temperatures
+    ``dates`` of None rebuilds the whole table.  Fallback temperatures
     still use every weather reading.  Raw trips are first narrowed by a
     conservative range on the raw pickup time, which lets the Parquet scan
     skip row groups, then filtered exactly on pickup_date.  Dynamic partition
@@ -201,7 +201,10 @@ def partitioned_refresh(spark: SparkSession, data_dir: str, dates=None, table_pa
     # few files, while adaptive execution splits a date holding a large share
     # of the trips over several tasks and merges small dates.
     out = enriched.hint("rebalance", "pickup_date")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Given dates replace only their partitions; rebuilding every date
+    # replaces the whole table, so dates no longer in the input disappear.
+    mode = "dynamic" if dates is not None else "static"
+    (out.write.mode("overwrite").option("partitionOverwriteMode", mode)
         .partitionBy("pickup_date").parquet(target))
     table = spark.read.schema(schema).parquet(target).select(*columns)
     if dates is not None:
