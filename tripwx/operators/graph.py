@@ -2,8 +2,10 @@
 
 Nodes are zone ids, edges carry trip counts.  The iteration runs on Spark:
 each step joins the rank vector to the normalised edges and sums the
-contributions per destination.  Ranks are checkpointed every step, which
-cuts the lineage and lets a lost executor recompute only the last step.
+contributions per destination.  Each step's ranks are checkpointed to the
+shared checkpoint folder: a step's plan refers to the previous ranks twice,
+so without cutting the lineage the plan would double with every step, and a
+lost executor recomputes only the last step.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ def flow_edges(clean: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12, max_iter: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10, max_iter: int = 1000) -> DataFrame:
     """PageRank scores (id, score) of a weighted directed graph.
 
     Dangling nodes spread their score evenly over all nodes; the teleport
@@ -50,7 +52,8 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12, max
         updated = F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(n))
         new = rank.join(contrib, rank["id"] == contrib["dst"], "left").select(
             "id", "has_out", updated.alias("score"), F.abs(F.col("score") - updated).alias("_delta")
-        ).checkpoint(eager=True)
+        )
+        new = new.checkpoint(eager=True)
         change = new.agg(F.max("_delta")).first()[0]
         rank = new.drop("_delta")
         if change is None or change < tol:

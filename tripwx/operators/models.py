@@ -189,7 +189,9 @@ def zone_demand_clusters(curated: DataFrame, k: int = 5, seed: int = 7) -> DataF
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    shapes = weekly_shape(curated).withColumn("features", array_to_vector("shape"))
+    # One row per zone: small, and read by every k-means pass, so it is
+    # checkpointed once instead of recomputed from the trips.
+    shapes = weekly_shape(curated).withColumn("features", array_to_vector("shape")).checkpoint(eager=True)
     n_zones = shapes.count()
     kk = max(1, min(k, n_zones))
     fitted = KMeans(k=kk, seed=seed, featuresCol="features", predictionCol="cluster").fit(shapes)

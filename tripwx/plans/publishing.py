@@ -165,7 +165,13 @@ def notebook_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = _staged_path(spark, "curated_" + TABLE)
     sinks.write_dataset(curated, staged)
     table = sinks.publish_table(spark, staged, TABLE, _table_path(spark, TABLE))
-    notebook_export_check(spark, data_dir)
+    # The one-file export copies the published table, so the enrichment is
+    # not computed a second time.
+    target = f"{output_root(spark)}/exports/curated_single"
+    exported_from = sinks.export_files(table, target, 1)
+    check = reconcile(spark, exported_from, table.columns, spark.read.parquet(target)).first()
+    if not check.passed:
+        raise ExportCheckError(f"export at {target} does not match its source")
     return quality.date_coverage(table).select("row_count", "distinct_dates")
 
 
