@@ -36,8 +36,9 @@ class JobSettings:
     unknown_label: str = "Unknown"
     # Last temperature fallback when no reading exists at all.
     fallback_temperature: float = 10.0
-    # Largest lookup (in rows) that is shipped to every task as a broadcast.
-    max_broadcast_rows: int = 2_000_000
+    # Largest lookup (in rows) that is shipped to every task as a broadcast;
+    # half a million hourly readings is about 57 years of one place.
+    max_broadcast_rows: int = 500_000
 
 
 DEFAULTS = JobSettings()

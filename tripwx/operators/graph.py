@@ -24,37 +24,46 @@ def flow_edges(clean: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10, max_iter: int = 1000) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10, max_iter: int = 1000,
+             max_broadcast_rows: int = 500_000) -> DataFrame:
     """PageRank scores (id, score) of a weighted directed graph.
 
     Dangling nodes spread their score evenly over all nodes; the teleport
     term is (1 - damping) / N.  Iterates until the largest change of a score
-    is below ``tol``.
+    is below ``tol``.  The rank vector has exactly N rows, so once N is
+    counted it is broadcast when N is within ``max_broadcast_rows``; the
+    action that checks convergence also returns the next step's dangling
+    mass, one number.
     """
     spark = edges.sparkSession
     edges = edges.checkpoint(eager=True)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("w_out"))
     trans = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")).checkpoint(eager=True)
     nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
+    sources = out_w.select(F.col("src").alias("id"), F.lit(True).alias("_has_out"))
+    nodes = nodes.join(sources, "id", "left").select("id", F.coalesce("_has_out", F.lit(False)).alias("has_out"))
     nodes = nodes.checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "id int, score double")
-    sources = out_w.select(F.col("src").alias("id"), F.lit(True).alias("_has_out"))
-    nodes = nodes.join(sources, "id", "left").select("id", F.coalesce("_has_out", F.lit(False)).alias("has_out"))
-    nodes = nodes.checkpoint(eager=True)
+    small = n <= max_broadcast_rows
+
+    def shipped(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     rank = nodes.select("id", "has_out", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
+    dangling = rank.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
     for _ in range(max_iter):
-        dangling = rank.where(~F.col("has_out")).select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
-        contrib = trans.join(rank.select(F.col("id").alias("src"), "score"), "src").groupBy("dst").agg(
+        contrib = trans.join(shipped(rank.select(F.col("id").alias("src"), "score")), "src").groupBy("dst").agg(
             F.sum(F.col("score") * F.col("p")).alias("c")
         )
-        updated = F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(n))
-        new = rank.join(contrib, rank["id"] == contrib["dst"], "left").select(
+        base = (1 - damping) / n + damping * dangling / n
+        updated = F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))
+        new = rank.join(shipped(contrib), rank["id"] == contrib["dst"], "left").select(
             "id", "has_out", updated.alias("score"), F.abs(F.col("score") - updated).alias("_delta")
-        )
-        new = new.checkpoint(eager=True)
-        change = new.agg(F.max("_delta")).first()[0]
+        ).checkpoint(eager=True)
+        stats = new.agg(F.max("_delta"), F.sum(F.when(~F.col("has_out"), F.col("score")))).first()
+        change, dangling = stats[0], stats[1] or 0.0
         rank = new.drop("_delta")
         if change is None or change < tol:
             break
