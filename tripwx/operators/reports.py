@@ -218,9 +218,12 @@ def rolling_daily_demand(curated: DataFrame) -> DataFrame:
     borough's span (0 when none) with a trailing seven-day mean.
 
     The calendar per borough grows with the number of days in the span, not
-    with the trips, and the window runs per borough.
+    with the trips, and the window runs per borough.  The daily counts are
+    small (boroughs x days) and are checkpointed, so the trips are read once
+    although the spans, the calendar and the join all use the counts.
     """
     daily = curated.groupBy("PU_Borough", "pickup_date").agg(F.count(F.lit(1)).alias("n_trips"))
+    daily = daily.checkpoint(eager=True)
     spans = daily.groupBy("PU_Borough").agg(F.min("pickup_date").alias("_lo"), F.max("pickup_date").alias("_hi"))
     calendar = spans.select(
         F.col("PU_Borough").alias("_b"), F.explode(F.sequence("_lo", "_hi")).alias("_d")
