@@ -53,6 +53,7 @@ CHECK_CASES = {
         "duplicate_weather_hours", "join_fanout_counts", "unmatched_weather_hours", "unknown_zone_trips",
         "out_of_span_trips", "weather_gaps", "profile_coverage", "temperature_source_counts",
         "pickup_not_null_test", "mart_totals_check", "condition_categories", "daily_quality_trend",
+        "fare_component_mismatch", "refund_trips",
     )
 }
 

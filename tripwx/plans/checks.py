@@ -190,3 +190,56 @@ def daily_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.groupBy(F.to_date("tpep_pickup_datetime").alias("pickup_date"), "outcome").agg(
         F.count(F.lit(1)).alias("n_rows")
     )
+
+
+# Money columns that make up a trip's total, in the order they are added.
+FARE_PARTS = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "Airport_fee",
+)
+
+
+def fare_component_mismatch(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
+    """Clean trips whose total differs from the sum of its parts, per vendor
+    and payment type.
+
+    Parts that are NULL or NaN count as 0; a trip mismatches when its total
+    is NULL or NaN or lies more than ``tolerance`` from the sum.  sum_gap adds
+    total minus parts over the mismatching trips.
+    """
+    clean = cleaning.clean_trips(_trips(spark, data_dir))
+    parts = None
+    for name in FARE_PARTS:
+        c = F.col(name)
+        v = F.when(c.isNull() | F.isnan(c), F.lit(0.0)).otherwise(c)
+        parts = v if parts is None else parts + v
+    total = F.col("total_amount")
+    gap = total - parts
+    bad = total.isNull() | F.isnan(total) | (F.abs(gap) > F.lit(tolerance))
+    agg = clean.groupBy("VendorID", "payment_type").agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.count_if(bad).alias("n_mismatch"),
+        F.sum(F.when(bad & total.isNotNull() & ~F.isnan(total), gap)).alias("sum_gap"),
+    )
+    return agg.select(
+        "VendorID", "payment_type", "n_trips", "n_mismatch",
+        (F.col("n_mismatch") / F.col("n_trips")).alias("mismatch_share"), "sum_gap",
+    )
+
+
+def refund_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw refund rows (negative fare) per reported pickup month and vendor,
+    with their number and summed total amount.  Cleaning drops them, so
+    this is where refunds stay visible."""
+    raw = _trips(spark, data_dir)
+    refunds = raw.where(F.col("fare_amount") < 0)
+    month = F.trunc(F.to_date("tpep_pickup_datetime"), "month").alias("month")
+    return refunds.groupBy(month, "VendorID").agg(
+        F.count(F.lit(1)).alias("n_refunds"), F.sum("total_amount").alias("refunded_total")
+    )

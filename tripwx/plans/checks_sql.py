@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what the check jobs return."""
 
-from tripwx.plans.core_sql import ALL_CTES, CLEAN_CTES, WEATHER_ONLY, ZONE_CTES
+from tripwx.plans.core_sql import ALL_CTES, CLEAN_CTES, CLEAN_ONLY, WEATHER_ONLY, ZONE_CTES
 from tripwx.schemas import TRIP_COLUMNS
 
 NULL_PROFILE_SQL = "SELECT " + ", ".join(
@@ -115,3 +115,22 @@ SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, CASE
     WHEN NOT (_dur > 0 AND _dur <= 1440) THEN 'bad_duration' ELSE 'kept' END AS outcome,
   count(*) AS n_rows
 FROM _timed GROUP BY 1, 2"""
+
+_PARTS = " + ".join(
+    f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END"
+    for c in ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+              "improvement_surcharge", "congestion_surcharge", "Airport_fee")
+)
+
+FARE_COMPONENT_MISMATCH_SQL = CLEAN_ONLY + f"""
+, g AS (SELECT VendorID, payment_type, total_amount, total_amount - ({_PARTS}) AS gap FROM clean),
+b AS (SELECT *, total_amount IS NULL OR isnan(total_amount) OR abs(gap) > 0.01 AS bad FROM g)
+SELECT VendorID, payment_type, count(*) AS n_trips, count(*) FILTER (WHERE bad) AS n_mismatch,
+       (count(*) FILTER (WHERE bad)) / count(*) AS mismatch_share,
+       sum(CASE WHEN bad AND total_amount IS NOT NULL AND NOT isnan(total_amount) THEN gap END) AS sum_gap
+FROM b GROUP BY 1, 2"""
+
+REFUND_TRIPS_SQL = """
+SELECT CAST(date_trunc('month', CAST(tpep_pickup_datetime AS DATE)) AS DATE) AS month, VendorID,
+       count(*) AS n_refunds, sum(total_amount) AS refunded_total
+FROM trip_records WHERE fare_amount < 0 GROUP BY 1, 2"""
