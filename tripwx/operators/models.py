@@ -66,6 +66,8 @@ def trip_duration_model(curated: DataFrame, test_start: str = "2024-12-01", year
     overall = total.select("_median").scalar()
     overall_mean = total.select("_mean").scalar()
     n_train = total.select("_n").scalar()
+    # The fitted lookups are bounded by construction: at most 49 distance
+    # bands x 24 hours x 2 weekend flags rows, so they are broadcast.
     scored = (
         test.join(F.broadcast(cell), keys, "left")
         .join(F.broadcast(band), "_band", "left")

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tripwx.config import DEFAULTS, JobSettings
 from tripwx.functions.timefns import duration_minutes, dst_edge
+from tripwx.operators.joins import broadcast_if_small
 from tripwx.operators.zones import zone_id
 from tripwx.schemas import REQUIRED_TRIP_COLUMNS
 
@@ -203,14 +204,15 @@ def unmatched_weather_hours(zoned: DataFrame, hourly: DataFrame, settings: JobSe
     """Pickup date-hours with trips but no reading, with their trip counts."""
     counts = zoned.groupBy("pickup_date", "pickup_hour").agg(F.count(F.lit(1)).alias("n_trips"))
     keys = hourly.select(F.col("weather_date").alias("pickup_date"), F.col("weather_hour").alias("pickup_hour")).distinct()
-    return counts.join(F.broadcast(keys), ["pickup_date", "pickup_hour"], "left_anti")
+    keys = broadcast_if_small(keys, settings.max_broadcast_rows)
+    return counts.join(keys, ["pickup_date", "pickup_hour"], "left_anti")
 
 
-def unknown_zone_trips(clean: DataFrame, zone_lookup: DataFrame) -> DataFrame:
+def unknown_zone_trips(clean: DataFrame, zone_lookup: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
     """Clean trips whose pickup id finds no zone row (NULL one value), by id."""
-    ids = zone_lookup.select("_zone_id").distinct()
+    ids = broadcast_if_small(zone_lookup.select("_zone_id").distinct(), settings.max_broadcast_rows)
     counts = clean.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("n_trips"))
-    return counts.join(F.broadcast(ids), counts["PULocationID"] == ids["_zone_id"], "left_anti")
+    return counts.join(ids, counts["PULocationID"] == ids["_zone_id"], "left_anti")
 
 
 def out_of_span_trips(clean: DataFrame, hourly: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwx.config import DEFAULTS, JobSettings
+from tripwx.operators.joins import broadcast_if_small
 
 ADVERSE = ("Rain", "Snow")
 
@@ -238,7 +239,8 @@ def rolling_daily_demand(curated: DataFrame) -> DataFrame:
     return full.withColumn("avg_7d", F.avg("n_trips").over(w))
 
 
-def top_zones_by_month(curated: DataFrame, zone_lookup: DataFrame, k: int = 10) -> DataFrame:
+def top_zones_by_month(curated: DataFrame, zone_lookup: DataFrame, k: int = 10,
+                       settings: JobSettings = DEFAULTS) -> DataFrame:
     """The k busiest pickup zones of each month, ties to the smaller id, with
     the zone's text when exactly one zone row carries its id."""
     month = F.trunc("pickup_date", "month").alias("month")
@@ -254,7 +256,8 @@ def top_zones_by_month(curated: DataFrame, zone_lookup: DataFrame, k: int = 10)
         F.first("PU_Borough").alias("_b"),
         F.first("Zone").alias("_z"),
     )
-    joined = top.join(F.broadcast(names), top["PULocationID"] == names["_zone_id"], "left")
+    names = broadcast_if_small(names, settings.max_broadcast_rows)
+    joined = top.join(names, top["PULocationID"] == names["_zone_id"], "left")
     single = F.col("_n") == 1
     return joined.select(
         "month",

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripwx.config import DEFAULTS, JobSettings
 from tripwx.operators import cleaning
+from tripwx.operators.joins import broadcast_if_small
 from tripwx.streaming.updates import path_exists
 
 CHUNK_ROWS = 65_536
@@ -45,7 +46,8 @@ def late_in_batch(batch: DataFrame, newest_before: object, delay_minutes: float,
     files = kept.select("_file_time", "arrival_file").distinct().withColumn(
         "_file_rank", F.dense_rank().over(Window.orderBy("_file_time", "arrival_file"))
     )
-    rows = kept.join(F.broadcast(files), ["_file_time", "arrival_file"]).withColumn(
+    files = broadcast_if_small(files, settings.max_broadcast_rows)
+    rows = kept.join(files, ["_file_time", "arrival_file"]).withColumn(
         "_chunk", F.floor(F.col("arrival_row") / CHUNK_ROWS)
     )
     chunk_max = rows.groupBy("_file_rank", "_chunk").agg(F.max("pickup_datetime").alias("_cmax"))
