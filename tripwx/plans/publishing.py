@@ -75,8 +75,13 @@ def publish_table(spark: SparkSession, data_dir: str, name: str = TABLE) -> Data
 
 
 def describe_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column positions, names, types and nullability of the published table."""
-    publish_table(spark, data_dir, TABLE)
+    """Column positions, names, types and nullability of the published table.
+
+    The table is only read, for its schema; it is published first when the
+    catalog does not hold it yet.
+    """
+    if not spark.catalog.tableExists(TABLE):
+        publish_table(spark, data_dir, TABLE)
     return quality.describe_schema(spark, spark.table(TABLE))
 
 
