@@ -14,6 +14,7 @@ fresh run folder and return the final table.
 
 from __future__ import annotations
 
+import dataclasses
 import hashlib
 import uuid
 
@@ -69,7 +70,7 @@ def enrich_stream(trips: DataFrame, zone_rows: DataFrame, weather_docs: DataFram
     clean = cleaning.clean_trips(trips, settings)
     zoned = zones.trips_with_zones(clean, zone_rows, settings)
     overall = weather.global_mean(hourly, settings).first()["global_avg_temp"]
-    fixed = settings.__class__(**{**settings.__dict__, "fallback_temperature": float(overall)})
+    fixed = dataclasses.replace(settings, fallback_temperature=float(overall))
     joined = enrich.join_profile(enrich.join_hourly(zoned, hourly, settings), weather.weather_profile(hourly))
     reading = F.col("temperature")
     out = joined.withColumns(
