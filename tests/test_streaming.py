@@ -51,8 +51,8 @@ def test_enrichment_resumes_exactly_once(spark, sf001, scratch_dir):
         q.awaitTermination()
     for q in jobs.start_enrichment(spark, inbox, paths["taxi_zones"], paths["weather_feed"], sink, quarantine, ckpt):
         q.awaitTermination()
-    assert _multiset(spark.read.parquet(sink)) == _multiset(core.enrich_trips(spark, sf001))
-    assert spark.read.parquet(quarantine).count() == cleaning.rejected_trips(raw).count()
+    assert _multiset(jobs.read_sink(spark, sink)) == _multiset(core.enrich_trips(spark, sf001))
+    assert _multiset(jobs.read_sink(spark, quarantine)) == _multiset(cleaning.rejected_trips(raw))
 
 
 def test_update_log_resumes_exactly_once(spark, sf001, scratch_dir):

@@ -8,7 +8,7 @@ subquery.  Enrichment is therefore one map-only stage over the trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwx.config import DEFAULTS, JobSettings
@@ -21,15 +21,20 @@ WEATHER_COLUMNS = ("weather_date", "weather_hour", "temperature", "conditions",
 HELPER_COLUMNS = ("avg_temp_dow_hour", "pattern_dow", "pattern_hour", "weather_dayofweek", "pickup_dayofweek")
 
 
-def join_hourly(trips: DataFrame, hourly: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
+def readings_lookup(hourly: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """Hourly readings keyed by date and hour, broadcast after a size check."""
+    return broadcast_if_small(hourly.select(*WEATHER_COLUMNS), settings.max_broadcast_rows)
+
+
+def join_hourly(trips: DataFrame, hourly: DataFrame, settings: JobSettings = DEFAULTS,
+                readings: DataFrame | None = None) -> DataFrame:
     """Left join trips to every reading of their pickup date and hour.
 
     A repeated date-hour repeats the trip; a trip without a reading is kept
     once with NULL weather values.  An 08:59 pickup gets the 08:00 reading.
+    ``readings`` is a prepared ``readings_lookup``, built here when absent.
     """
-    readings = broadcast_if_small(
-        hourly.select(*WEATHER_COLUMNS), settings.max_broadcast_rows
-    )
+    readings = readings if readings is not None else readings_lookup(hourly, settings)
     cond = (trips["pickup_date"] == readings["weather_date"]) & (
         trips["pickup_hour"] == readings["weather_hour"]
     )
@@ -48,6 +53,9 @@ def enrich_trips(
     hourly: DataFrame,
     settings: JobSettings = DEFAULTS,
     with_source: bool = False,
+    readings: DataFrame | None = None,
+    profile: DataFrame | None = None,
+    overall: Column | None = None,
 ) -> DataFrame:
     """Trips with hourly weather and an always-filled temperature.
 
@@ -57,9 +65,12 @@ def enrich_trips(
     Unmatched trips take weather_date and weather_hour from the pickup and
     keep NULL conditions and category.  With ``with_source`` a
     ``temperature_source`` column tells which of the three was used.
+    ``readings``, ``profile`` and ``overall`` may be passed in prepared, as a
+    stream does once for all its micro-batches.
     """
-    joined = join_profile(join_hourly(zoned, hourly, settings), weather_profile(hourly))
-    overall = global_mean_value(hourly, settings)
+    profile = profile if profile is not None else weather_profile(hourly)
+    overall = overall if overall is not None else global_mean_value(hourly, settings)
+    joined = join_profile(join_hourly(zoned, hourly, settings, readings), profile)
     reading = F.col("temperature")
     profile_mean = F.col("avg_temp_dow_hour")
     cols = {

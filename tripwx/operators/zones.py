@@ -33,20 +33,27 @@ def zone_lookup(zones: DataFrame, borough_name: str = "PU_Borough") -> DataFrame
     ).where(F.col(ZONE_KEY).isNotNull())
 
 
+def prepared_zone_lookup(zones: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """The zone lookup, broadcast after its size is checked."""
+    return broadcast_if_small(zone_lookup(zones), settings.max_broadcast_rows)
+
+
 def attach_zone(
     trips: DataFrame,
-    zones: DataFrame,
+    zones: DataFrame | None,
     key: str = "PULocationID",
     settings: JobSettings = DEFAULTS,
+    lookup: DataFrame | None = None,
 ) -> DataFrame:
     """Left join trips to the zone lookup on ``key``.
 
     Each trip meets every zone row with its id, so a repeated id repeats the
     trip; a trip with no match or a NULL id is kept once with NULL zone
     columns.  The lookup is broadcast after its size is checked, so the trips
-    are never shuffled.  ``key`` moves to the front.
+    are never shuffled.  ``key`` moves to the front.  ``lookup`` is a
+    prepared ``prepared_zone_lookup``, built from ``zones`` when absent.
     """
-    lookup = broadcast_if_small(zone_lookup(zones), settings.max_broadcast_rows)
+    lookup = lookup if lookup is not None else prepared_zone_lookup(zones, settings)
     joined = trips.join(lookup, trips[key] == lookup[ZONE_KEY], "left").drop(ZONE_KEY)
     rest = [c for c in joined.columns if c != key]
     return joined.select(key, *rest)
@@ -65,9 +72,10 @@ def add_calendar(df: DataFrame, ts: str = "pickup_datetime", prefix: str = "pick
     )
 
 
-def trips_with_zones(clean: DataFrame, zones: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
+def trips_with_zones(clean: DataFrame, zones: DataFrame | None, settings: JobSettings = DEFAULTS,
+                     lookup: DataFrame | None = None) -> DataFrame:
     """Clean trips with pickup borough, zone text and calendar features."""
-    return add_calendar(attach_zone(clean, zones, "PULocationID", settings))
+    return add_calendar(attach_zone(clean, zones, "PULocationID", settings, lookup))
 
 
 def borough_of(

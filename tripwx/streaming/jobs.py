@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripwx.config import DEFAULTS, JobSettings
 from tripwx.operators import cleaning, enrich, weather, zones
+from tripwx.operators.joins import broadcast_if_small
 from tripwx.schemas import TRIP_SCHEMA, WEATHER_SCHEMA
 from tripwx.sources.readers import input_paths, read_weather, read_zones
 from tripwx.sources.storage import checkpoint_root, output_root
@@ -58,30 +59,45 @@ def weather_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def enrich_stream(trips: DataFrame, zone_rows: DataFrame, weather_docs: DataFrame,
-                  settings: JobSettings = DEFAULTS) -> DataFrame:
-    """Streaming enrichment: the batch operators over a stream of trips.
+@dataclasses.dataclass(frozen=True)
+class StaticLookups:
+    """Zone lookup, hourly readings, profile and overall mean, read in full
+    once before the first trip and shared by every micro-batch."""
 
-    The zone lookup, hourly readings and profile are static and broadcast;
-    the overall mean of the static readings is fixed once, when the stream is
-    defined.
-    """
+    zones: DataFrame
+    readings: DataFrame
+    profile: DataFrame
+    overall: float
+
+
+def prepare_lookups(zone_rows: DataFrame, weather_docs: DataFrame, settings: JobSettings = DEFAULTS) -> StaticLookups:
+    """Read the fixed tables once.  Each lookup is checkpointed, so every
+    micro-batch joins against the same rows, then broadcast after its size
+    check; the overall mean becomes one number."""
     hourly = weather.flatten_hourly(weather_docs, settings)
-    clean = cleaning.clean_trips(trips, settings)
-    zoned = zones.trips_with_zones(clean, zone_rows, settings)
+    zone_lookup = zones.zone_lookup(zone_rows).checkpoint(eager=True)
+    readings = hourly.select(*enrich.WEATHER_COLUMNS).checkpoint(eager=True)
+    profile = weather.weather_profile(hourly).checkpoint(eager=True)
     overall = weather.global_mean(hourly, settings).first()["global_avg_temp"]
-    fixed = dataclasses.replace(settings, fallback_temperature=float(overall))
-    joined = enrich.join_profile(enrich.join_hourly(zoned, hourly, settings), weather.weather_profile(hourly))
-    reading = F.col("temperature")
-    out = joined.withColumns(
-        {
-            "temperature": F.coalesce(reading, F.col("avg_temp_dow_hour"), F.lit(fixed.fallback_temperature)),
-            "weather_date": F.coalesce(F.col("weather_date"), F.col("pickup_date")),
-            "weather_hour": F.coalesce(F.col("weather_hour"), F.col("pickup_hour")),
-        }
-    ).drop(*enrich.HELPER_COLUMNS)
-    lead = [c for c in out.columns if c not in enrich.WEATHER_COLUMNS]
-    return out.select(*lead, *enrich.WEATHER_COLUMNS)
+    return StaticLookups(
+        zones=broadcast_if_small(zone_lookup, settings.max_broadcast_rows),
+        readings=broadcast_if_small(readings, settings.max_broadcast_rows),
+        profile=profile,
+        overall=float(overall),
+    )
+
+
+def enrich_stream(trips: DataFrame, lookups: StaticLookups, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """Enrichment of a stream (or of one micro-batch) against fixed lookups."""
+    clean = cleaning.clean_trips(trips, settings)
+    zoned = zones.trips_with_zones(clean, None, settings, lookup=lookups.zones)
+    return enrich.enrich_trips(zoned, None, settings, readings=lookups.readings, profile=lookups.profile,
+                               overall=F.lit(lookups.overall))
+
+
+def read_sink(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of a per-batch sink, without its batch_id folders' column."""
+    return spark.read.parquet(path).drop("batch_id")
 
 
 def start_enrichment(spark: SparkSession, trips_path: str, zones_path: str, weather_path: str,
@@ -89,20 +105,28 @@ def start_enrichment(spark: SparkSession, trips_path: str, zones_path: str, weat
                      max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Enrich trips continuously into the Parquet folder ``sink``.
 
-    Rows cleaning drops go, with their reason, to ``quarantine``.  Both use
-    Spark's file sink, whose commit log makes a restart neither lose nor
-    repeat rows.
+    One streaming query reads each arriving file once: every micro-batch is
+    persisted, its enriched rows are written to ``sink`` and the rows
+    cleaning drops, with their reason, to ``quarantine``, each under
+    ``batch_id=N``.  A restart replays an unfinished batch with the same id
+    and the same files, and the overwrite of its folders makes the result
+    exactly once.
     """
+    checkpoint_root(spark)
+    lookups = prepare_lookups(read_zones(spark, zones_path), read_weather(spark, weather_path))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            enrich_stream(batch, lookups).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+            cleaning.rejected_trips(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
     stream = trip_stream(spark, trips_path, max_files_per_trigger)
-    enriched = enrich_stream(stream, read_zones(spark, zones_path), read_weather(spark, weather_path))
-    rejected = cleaning.rejected_trips(trip_stream(spark, trips_path, max_files_per_trigger))
-    queries = []
-    for df, path, tag in ((enriched, sink, "enriched"), (rejected, quarantine, "quarantine")):
-        writer = df.writeStream.format("parquet").option("path", path).option(
-            "checkpointLocation", f"{checkpoint}/{tag}").outputMode("append")
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        queries.append(writer.start())
-    return queries
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return [writer.start()]
 
 
 def hourly_demand_aggregate(trips: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
@@ -177,7 +201,7 @@ def streaming_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     home, ckpt = _run_home(spark, "enrichment", data_dir)
     _finish(start_enrichment(spark, paths["trip_records"], paths["taxi_zones"], paths["weather_feed"],
                              f"{home}/enriched", f"{home}/quarantine", ckpt))
-    return spark.read.parquet(f"{home}/enriched")
+    return read_sink(spark, f"{home}/enriched")
 
 
 def _aggregate_job(spark: SparkSession, name: str, data_dir: str, aggregate: DataFrame, keys: list[str]) -> DataFrame:
@@ -213,8 +237,9 @@ def weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-pickup-location mart kept current from the enriched trip stream."""
     paths = input_paths(data_dir)
-    enriched = enrich_stream(trip_stream(spark, paths["trip_records"]), read_zones(spark, paths["taxi_zones"]),
-                             read_weather(spark, paths["weather_feed"]))
+    checkpoint_root(spark)
+    lookups = prepare_lookups(read_zones(spark, paths["taxi_zones"]), read_weather(spark, paths["weather_feed"]))
+    enriched = enrich_stream(trip_stream(spark, paths["trip_records"]), lookups)
     return _aggregate_job(spark, "location_summary", data_dir, summary_aggregate(enriched), ["PULocationID"])
 
 
