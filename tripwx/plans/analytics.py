@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwx.operators import approx, cleaning, graph, models
-from tripwx.plans.core import _trips, curate_trips
+from tripwx.plans.core import raw_trips, curate_trips
 from tripwx.sources.storage import checkpoint_root
 
 
@@ -21,18 +21,18 @@ def fare_percentiles_by_borough(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_active_periods_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct active days and clock hours per pickup zone."""
-    return approx.approx_active_periods_by_zone(cleaning.clean_trips(_trips(spark, data_dir)))
+    return approx.approx_active_periods_by_zone(cleaning.clean_trips(raw_trips(spark, data_dir)))
 
 
 def approx_top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup zones with at least one percent of clean trips."""
-    return approx.approx_top_pickup_zones(cleaning.clean_trips(_trips(spark, data_dir)))
+    return approx.approx_top_pickup_zones(cleaning.clean_trips(raw_trips(spark, data_dir)))
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted PageRank of zones over pickup-to-dropoff trips."""
     checkpoint_root(spark)
-    return graph.zone_flow_rank(cleaning.clean_trips(_trips(spark, data_dir)))
+    return graph.zone_flow_rank(cleaning.clean_trips(raw_trips(spark, data_dir)))
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

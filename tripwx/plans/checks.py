@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwx.operators import cleaning, enrich, quality, weather, zones
-from tripwx.plans.core import _trips, _weather, _zones, curate_from, enrich_from
+from tripwx.plans.core import raw_trips, raw_weather, raw_zones, curate_from, enrich_from
 
 
 def check_trip_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each required trip column: present with the expected type, missing or mistyped."""
-    return quality.check_trip_schema(spark, _trips(spark, data_dir))
+    return quality.check_trip_schema(spark, raw_trips(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL count of every raw trip column, in one row."""
-    return quality.null_profile(_trips(spark, data_dir))
+    return quality.null_profile(raw_trips(spark, data_dir))
 
 
 def critical_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of the five late-filled columns on curated trips."""
-    curated = curate_from(_trips(spark, data_dir), _zones(spark, data_dir), _weather(spark, data_dir))
+    curated = curate_from(raw_trips(spark, data_dir), raw_zones(spark, data_dir), raw_weather(spark, data_dir))
     cols = ["RatecodeID", "store_and_fwd_flag", "Airport_fee", "conditions", "weather_category"]
     return quality.null_profile(curated, cols)
 
@@ -30,86 +30,86 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of each raw input."""
     return quality.union_all(
         [
-            quality.table_shape(_trips(spark, data_dir), "trip_records"),
-            quality.table_shape(_zones(spark, data_dir), "taxi_zones"),
-            quality.table_shape(_weather(spark, data_dir), "weather_feed"),
+            quality.table_shape(raw_trips(spark, data_dir), "trip_records"),
+            quality.table_shape(raw_zones(spark, data_dir), "taxi_zones"),
+            quality.table_shape(raw_weather(spark, data_dir), "weather_feed"),
         ]
     )
 
 
 def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, exact distinct pickup dates and the date range of enriched trips."""
-    return quality.date_coverage(enrich_from(_trips(spark, data_dir), _zones(spark, data_dir), _weather(spark, data_dir)))
+    return quality.date_coverage(enrich_from(raw_trips(spark, data_dir), raw_zones(spark, data_dir), raw_weather(spark, data_dir)))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five rows of enriched trips."""
-    return quality.preview(enrich_from(_trips(spark, data_dir), _zones(spark, data_dir), _weather(spark, data_dir)))
+    return quality.preview(enrich_from(raw_trips(spark, data_dir), raw_zones(spark, data_dir), raw_weather(spark, data_dir)))
 
 
 def duplicate_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trip rows that occur more than once, with their copies."""
-    return quality.duplicate_rows(_trips(spark, data_dir))
+    return quality.duplicate_rows(raw_trips(spark, data_dir))
 
 
 def duplicate_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather date-hours read more than once."""
-    hourly = weather.flatten_hourly(_weather(spark, data_dir), keep=("doc_id",))
+    hourly = weather.flatten_hourly(raw_weather(spark, data_dir), keep=("doc_id",))
     return quality.duplicate_weather_hours(hourly)
 
 
 def zone_id_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone ids that are padded, not integers, or repeated."""
-    return quality.zone_id_issues(_zones(spark, data_dir))
+    return quality.zone_id_issues(raw_zones(spark, data_dir))
 
 
 def join_fanout_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts before and after the zone and weather joins."""
-    clean = cleaning.clean_trips(_trips(spark, data_dir))
-    zoned = zones.trips_with_zones(clean, _zones(spark, data_dir))
-    enriched = enrich.enrich_trips(zoned, weather.flatten_hourly(_weather(spark, data_dir)))
+    clean = cleaning.clean_trips(raw_trips(spark, data_dir))
+    zoned = zones.trips_with_zones(clean, raw_zones(spark, data_dir))
+    enriched = enrich.enrich_trips(zoned, weather.flatten_hourly(raw_weather(spark, data_dir)))
     return quality.join_fanout_counts(spark, clean, zoned, enriched)
 
 
 def unmatched_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup date-hours with trips but no weather reading."""
-    zoned = zones.trips_with_zones(cleaning.clean_trips(_trips(spark, data_dir)), _zones(spark, data_dir))
-    return quality.unmatched_weather_hours(zoned, weather.flatten_hourly(_weather(spark, data_dir)))
+    zoned = zones.trips_with_zones(cleaning.clean_trips(raw_trips(spark, data_dir)), raw_zones(spark, data_dir))
+    return quality.unmatched_weather_hours(zoned, weather.flatten_hourly(raw_weather(spark, data_dir)))
 
 
 def unknown_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips whose pickup id has no zone row, counted by id."""
     return quality.unknown_zone_trips(
-        cleaning.clean_trips(_trips(spark, data_dir)), zones.zone_lookup(_zones(spark, data_dir))
+        cleaning.clean_trips(raw_trips(spark, data_dir)), zones.zone_lookup(raw_zones(spark, data_dir))
     )
 
 
 def out_of_span_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips dated outside the weather span, per year and month."""
     return quality.out_of_span_trips(
-        cleaning.clean_trips(_trips(spark, data_dir)), weather.flatten_hourly(_weather(spark, data_dir))
+        cleaning.clean_trips(raw_trips(spark, data_dir)), weather.flatten_hourly(raw_weather(spark, data_dir))
     )
 
 
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in the weather span with no reading or only NULL temperatures."""
-    return quality.weather_gaps(weather.flatten_hourly(_weather(spark, data_dir)))
+    return quality.weather_gaps(weather.flatten_hourly(raw_weather(spark, data_dir)))
 
 
 def profile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday-hour profile cells and whether they have a usable reading."""
-    return quality.profile_coverage(spark, weather.flatten_hourly(_weather(spark, data_dir)))
+    return quality.profile_coverage(spark, weather.flatten_hourly(raw_weather(spark, data_dir)))
 
 
 def temperature_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched trips by where their temperature came from."""
-    enriched = enrich_from(_trips(spark, data_dir), _zones(spark, data_dir), _weather(spark, data_dir), with_source=True)
+    enriched = enrich_from(raw_trips(spark, data_dir), raw_zones(spark, data_dir), raw_weather(spark, data_dir), with_source=True)
     return enriched.groupBy(F.col("temperature_source").alias("source")).agg(F.count(F.lit(1)).alias("n_trips"))
 
 
 def dst_edge_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips touching the skipped or repeated daylight-saving hour."""
-    return quality.dst_edge_trips(_trips(spark, data_dir))
+    return quality.dst_edge_trips(raw_trips(spark, data_dir))
 
 
 def stage_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def stage_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     and curated stages share the last (curated values are expressions of the
     enriched ones).
     """
-    raw = _trips(spark, data_dir)
+    raw = raw_trips(spark, data_dir)
     raw_cols = raw.columns
     keep = [F.col(c).alias(f"_raw{i}") for i, c in enumerate(raw_cols)]
     prepared = cleaning.with_duration(cleaning.fill_early_defaults(raw.select("*", *keep)))
@@ -135,9 +135,9 @@ def stage_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
     )
     clean = cleaning.clean_trips(raw)
-    zoned = zones.trips_with_zones(clean, _zones(spark, data_dir))
+    zoned = zones.trips_with_zones(clean, raw_zones(spark, data_dir))
     second = quality.stage_nulls(zoned, "zones")
-    enriched = enrich.enrich_trips(zoned, weather.flatten_hourly(_weather(spark, data_dir)))
+    enriched = enrich.enrich_trips(zoned, weather.flatten_hourly(raw_weather(spark, data_dir)))
     copies = [F.col(c).alias(f"_enr{i}") for i, c in enumerate(enriched.columns)]
     both = enrich.curate(enriched.select("*", *copies))
     third = quality.multi_stage_nulls(
@@ -152,13 +152,13 @@ def stage_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickup_not_null_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared data test: staging rows whose pickup location is NULL."""
-    staging = enrich.staging_view(enrich_from(_trips(spark, data_dir), _zones(spark, data_dir), _weather(spark, data_dir)))
+    staging = enrich.staging_view(enrich_from(raw_trips(spark, data_dir), raw_zones(spark, data_dir), raw_weather(spark, data_dir)))
     return staging.where(F.col("PULocationID").isNull())
 
 
 def mart_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Does the location mart account for every staging row?"""
-    staging = enrich.staging_view(enrich_from(_trips(spark, data_dir), _zones(spark, data_dir), _weather(spark, data_dir)))
+    staging = enrich.staging_view(enrich_from(raw_trips(spark, data_dir), raw_zones(spark, data_dir), raw_weather(spark, data_dir)))
     return quality.mart_totals_check(spark, staging, enrich.location_summary(staging))
 
 
@@ -166,7 +166,7 @@ def condition_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct conditions text with its readings and categories."""
     from tripwx.config import DEFAULTS
 
-    hourly = weather.flatten_hourly(_weather(spark, data_dir))
+    hourly = weather.flatten_hourly(raw_weather(spark, data_dir))
     agg = hourly.groupBy("conditions").agg(
         F.count(F.lit(1)).alias("n_readings"), F.first("weather_category").alias("flow_category")
     )
@@ -186,7 +186,7 @@ def daily_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     date is the wall-clock date of the raw pickup time (NULL when missing).
     A day whose rejected share jumps points at a bad upstream delivery.
     """
-    tagged = cleaning.with_outcome(_trips(spark, data_dir))
+    tagged = cleaning.with_outcome(raw_trips(spark, data_dir))
     return tagged.groupBy(F.to_date("tpep_pickup_datetime").alias("pickup_date"), "outcome").agg(
         F.count(F.lit(1)).alias("n_rows")
     )
@@ -213,7 +213,7 @@ def fare_component_mismatch(spark: SparkSession, data_dir: str, tolerance: float
     is NULL or NaN or lies more than ``tolerance`` from the sum.  sum_gap adds
     total minus parts over the mismatching trips.
     """
-    clean = cleaning.clean_trips(_trips(spark, data_dir))
+    clean = cleaning.clean_trips(raw_trips(spark, data_dir))
     parts = None
     for name in FARE_PARTS:
         c = F.col(name)
@@ -237,7 +237,7 @@ def refund_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw refund rows (negative fare) per reported pickup month and vendor,
     with their number and summed total amount.  Cleaning drops them, so
     this is where refunds stay visible."""
-    raw = _trips(spark, data_dir)
+    raw = raw_trips(spark, data_dir)
     refunds = raw.where(F.col("fare_amount") < 0)
     month = F.trunc(F.to_date("tpep_pickup_datetime"), "month").alias("month")
     return refunds.groupBy(month, "VendorID").agg(

@@ -14,15 +14,18 @@ from tripwx.operators import cleaning, enrich, weather, zones
 from tripwx.sources.readers import input_paths, read_trips, read_weather, read_zones
 
 
-def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips of an input folder, with the files' own schema."""
     return read_trips(spark, input_paths(data_dir)["trip_records"])
 
 
-def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup of an input folder."""
     return read_zones(spark, input_paths(data_dir)["taxi_zones"])
 
 
-def _weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather documents of an input folder."""
     return read_weather(spark, input_paths(data_dir)["weather_feed"])
 
 
@@ -49,23 +52,23 @@ def curate_from(
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid raw trips with local instants, three defaults and duration."""
-    return cleaning.clean_trips(_trips(spark, data_dir))
+    return cleaning.clean_trips(raw_trips(spark, data_dir))
 
 
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw trips cleaning drops, each with the first rule it fails."""
-    return cleaning.rejected_trips(_trips(spark, data_dir))
+    return cleaning.rejected_trips(raw_trips(spark, data_dir))
 
 
 def trips_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips with pickup borough and zone text and calendar features."""
-    clean = cleaning.clean_trips(_trips(spark, data_dir))
-    return zones.trips_with_zones(clean, _zones(spark, data_dir))
+    clean = cleaning.clean_trips(raw_trips(spark, data_dir))
+    return zones.trips_with_zones(clean, raw_zones(spark, data_dir))
 
 
 def weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per hourly weather reading."""
-    return weather.flatten_hourly(_weather(spark, data_dir))
+    return weather.flatten_hourly(raw_weather(spark, data_dir))
 
 
 def weather_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +83,12 @@ def global_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips with zone, calendar, hourly weather and a filled temperature."""
-    return enrich_from(_trips(spark, data_dir), _zones(spark, data_dir), _weather(spark, data_dir))
+    return enrich_from(raw_trips(spark, data_dir), raw_zones(spark, data_dir), raw_weather(spark, data_dir))
 
 
 def curate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched trips with late defaults and 'Unknown' for missing weather."""
-    return curate_from(_trips(spark, data_dir), _zones(spark, data_dir), _weather(spark, data_dir))
+    return curate_from(raw_trips(spark, data_dir), raw_zones(spark, data_dir), raw_weather(spark, data_dir))
 
 
 def staging_model(spark: SparkSession, data_dir: str) -> DataFrame:

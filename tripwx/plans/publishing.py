@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripwx.operators import cleaning, enrich, quality, weather, zones
-from tripwx.plans.core import _trips, _weather, _zones, curate_from, enrich_from
+from tripwx.plans.core import raw_trips, raw_weather, raw_zones, curate_from, enrich_from
 from tripwx.schemas import TRIP_SCHEMA
 from tripwx.sources import sinks
 from tripwx.sources.readers import input_paths, read_trips, read_weather, read_zones
@@ -68,7 +68,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_table(spark: SparkSession, data_dir: str, name: str = TABLE) -> DataFrame:
     """Stage enriched trips and create or replace table ``name`` from them."""
     staged = _staged_path(spark, name)
-    sinks.write_dataset(enrich_from(_trips(spark, data_dir), _zones(spark, data_dir), _weather(spark, data_dir)), staged)
+    sinks.write_dataset(enrich_from(raw_trips(spark, data_dir), raw_zones(spark, data_dir), raw_weather(spark, data_dir)), staged)
     table = sinks.publish_table(spark, staged, name, _table_path(spark, name))
     sinks.show_sample(table)
     return _one_row(spark, (name, table.count(), len(table.columns)), "table_name string, row_count bigint, column_count int")
@@ -93,7 +93,7 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     staging rows with a NULL pickup location are registered as the view
     ``pickup_not_null_failures`` and their number is logged.
     """
-    enriched = enrich_from(_trips(spark, data_dir), _zones(spark, data_dir), _weather(spark, data_dir))
+    enriched = enrich_from(raw_trips(spark, data_dir), raw_zones(spark, data_dir), raw_weather(spark, data_dir))
     staging = enrich.staging_view(enriched)
     staging.createOrReplaceTempView(STAGING_VIEW)
     mart = enrich.location_summary(spark.table(STAGING_VIEW))
@@ -111,7 +111,7 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_compacted(spark: SparkSession, data_dir: str, n_files: int = 1) -> DataFrame:
     """Rewrite enriched trips as exactly ``n_files`` Parquet files and verify the copy."""
-    enriched = enrich_from(_trips(spark, data_dir), _zones(spark, data_dir), _weather(spark, data_dir))
+    enriched = enrich_from(raw_trips(spark, data_dir), raw_zones(spark, data_dir), raw_weather(spark, data_dir))
     target = fresh_path(f"{output_root(spark)}/exports", "enriched")
     source_rows = sinks.export_files(enriched, target, n_files)
     files = len(sinks.data_files(spark, target))
@@ -139,7 +139,7 @@ def notebook_export_check(spark: SparkSession, data_dir: str) -> DataFrame:
     The export replaces the previous one; the run fails when the copy does
     not reconcile.
     """
-    curated = curate_from(_trips(spark, data_dir), _zones(spark, data_dir), _weather(spark, data_dir))
+    curated = curate_from(raw_trips(spark, data_dir), raw_zones(spark, data_dir), raw_weather(spark, data_dir))
     target = f"{output_root(spark)}/exports/curated_single"
     source_rows = sinks.export_files(curated, target, 1)
     result = reconcile(spark, source_rows, curated.columns, spark.read.parquet(target))
@@ -160,7 +160,7 @@ def notebook_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     for row in checks.table_shape(spark, data_dir).collect():
         log.info("input shape: %s", row)
-    trips, zone_rows, docs = _trips(spark, data_dir), _zones(spark, data_dir), _weather(spark, data_dir)
+    trips, zone_rows, docs = raw_trips(spark, data_dir), raw_zones(spark, data_dir), raw_weather(spark, data_dir)
     for df in (trips, zone_rows, docs):
         sinks.show_sample(df)
     report = checks.stage_null_report(spark, data_dir)
@@ -196,14 +196,14 @@ def partitioned_refresh(spark: SparkSession, data_dir: str, dates=None, table_pa
     overwrite makes a rerun, or a rerun after a stop, give the same table.
     """
     target = table_path or _table_path(spark, "taxi_weather_by_date")
-    raw = _trips(spark, data_dir)
+    raw = raw_trips(spark, data_dir)
     if dates is not None:
         days, exact = _dates_filter(dates)
         lo = (days[0] - dt.timedelta(days=1)).isoformat() + " 00:00:00"
         hi = (days[-1] + dt.timedelta(days=2)).isoformat() + " 00:00:00"
         pickup = F.col("tpep_pickup_datetime")
         raw = raw.where((pickup >= F.lit(lo).cast("timestamp_ntz")) & (pickup < F.lit(hi).cast("timestamp_ntz")))
-    enriched = enrich_from(raw, _zones(spark, data_dir), _weather(spark, data_dir))
+    enriched = enrich_from(raw, raw_zones(spark, data_dir), raw_weather(spark, data_dir))
     if dates is not None:
         enriched = enriched.where(exact)
     columns = enriched.columns

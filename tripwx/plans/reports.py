@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwx.operators import cleaning, reports, weather, zones
-from tripwx.plans.core import _trips, _weather, _zones, curate_trips, enrich_trips
+from tripwx.plans.core import raw_trips, raw_weather, raw_zones, curate_trips, enrich_trips
 from tripwx.sources.storage import checkpoint_root
 
 
@@ -14,7 +14,7 @@ def _curated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather.flatten_hourly(_weather(spark, data_dir))
+    return weather.flatten_hourly(raw_weather(spark, data_dir))
 
 
 def demand_by_hour_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +59,8 @@ def demand_per_weather_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, mean fare and duration between pickup and dropoff boroughs."""
-    clean = cleaning.clean_trips(_trips(spark, data_dir))
-    zone_rows = _zones(spark, data_dir)
+    clean = cleaning.clean_trips(raw_trips(spark, data_dir))
+    zone_rows = raw_zones(spark, data_dir)
     both = zones.borough_of(clean, zone_rows, "PULocationID", "pu_borough")
     both = zones.borough_of(both, zone_rows, "DOLocationID", "do_borough")
     return reports.borough_flow_matrix(both)
@@ -104,12 +104,12 @@ def rolling_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_zones_by_month(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The busiest pickup zones of each month."""
-    return reports.top_zones_by_month(_curated(spark, data_dir), zones.zone_lookup(_zones(spark, data_dir)), k)
+    return reports.top_zones_by_month(_curated(spark, data_dir), zones.zone_lookup(raw_zones(spark, data_dir)), k)
 
 
 def top_routes(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The busiest pickup-to-dropoff zone pairs."""
-    return reports.top_routes(cleaning.clean_trips(_trips(spark, data_dir)), k)
+    return reports.top_routes(cleaning.clean_trips(raw_trips(spark, data_dir)), k)
 
 
 def demand_temperature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
