@@ -117,14 +117,34 @@ def borough_flow_matrix(with_boroughs: DataFrame) -> DataFrame:
     )
 
 
-def zone_hour_demand(curated: DataFrame) -> DataFrame:
-    """Hourly demand per pickup zone with the weather of those trips."""
-    return curated.groupBy("PULocationID", "pickup_date", "pickup_hour").agg(
+def category_labels(settings: JobSettings = DEFAULTS) -> list[str]:
+    """Every weather category a curated trip can carry, sorted."""
+    labels = {label for _, label in settings.category_rules}
+    return sorted(labels | {settings.default_category, settings.unknown_label})
+
+
+def zone_hour_demand(curated: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """Hourly demand per pickup zone with the weather of those trips.
+
+    The sorted list of categories is built from one presence flag per known
+    category, plain maxima that stay in the hash aggregate; collecting a set
+    per group would fall back to a sort-based aggregate once a task holds
+    more than a hundred or so groups.
+    """
+    labels = category_labels(settings)
+    cat = F.col("weather_category")
+    flags = [F.max((cat == F.lit(label)).cast("int")).alias(f"_has{i}") for i, label in enumerate(labels)]
+    agg = curated.groupBy("PULocationID", "pickup_date", "pickup_hour").agg(
         F.count(F.lit(1)).alias("n_trips"),
         F.avg("trip_duration_min").alias("avg_duration_min"),
         F.avg("fare_amount").alias("avg_fare"),
         F.avg("temperature").alias("avg_temperature"),
-        F.sort_array(F.collect_set("weather_category")).alias("weather_categories"),
+        *flags,
+    )
+    present = F.array(*[F.when(F.col(f"_has{i}") == 1, F.lit(label)) for i, label in enumerate(labels)])
+    return agg.select(
+        "PULocationID", "pickup_date", "pickup_hour", "n_trips", "avg_duration_min", "avg_fare", "avg_temperature",
+        F.filter(present, lambda x: x.isNotNull()).alias("weather_categories"),
     )
 
 
