@@ -146,3 +146,13 @@ def test_staging_and_mart_laws(spark, odd_dir):
     assert fan.clean_rows <= fan.zone_rows <= fan.weather_rows
     assert_same(checks.critical_null_profile(spark, odd_dir),
                 spark.createDataFrame([(0, 0, 0, 0, 0)], "RatecodeID long, store_and_fwd_flag long, Airport_fee long, conditions long, weather_category long").toPandas())
+
+
+def test_daily_refresh_stops_on_a_bad_trip_file(spark, sf001, scratch_dir):
+    bad_dir = os.path.join(scratch_dir, "bad_inputs")
+    raw = spark.read.parquet(os.path.join(sf001, "trip_records.parquet"))
+    raw.drop("fare_amount").write.parquet(os.path.join(bad_dir, "trip_records.parquet"))
+    for name in ("taxi_zones", "weather_feed"):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).write.parquet(os.path.join(bad_dir, f"{name}.parquet"))
+    with pytest.raises(quality.SchemaCheckError):
+        publishing.daily_refresh(spark, bad_dir)

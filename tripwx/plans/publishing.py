@@ -50,7 +50,10 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     single pass over the raw trips.
     """
     paths = input_paths(data_dir)
-    raw = quality.require_trip_schema(read_trips(spark, paths["trip_records"], TRIP_SCHEMA))
+    # The files' own schema comes from their footers; no row is read before
+    # the required columns are known to be there with usable types.
+    quality.require_trip_schema(read_trips(spark, paths["trip_records"]))
+    raw = read_trips(spark, paths["trip_records"], TRIP_SCHEMA)
     raw_seen, clean_seen = Observation("raw"), Observation("clean")
     raw = raw.observe(raw_seen, F.count(F.lit(1)).alias("n"))
     clean = cleaning.clean_trips(raw).observe(clean_seen, F.count(F.lit(1)).alias("n"))
