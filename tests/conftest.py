@@ -22,7 +22,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("tripwx.output.dir", os.path.join(scratch, "out"))
+        .config("spark.tripwx.output.dir", os.path.join(scratch, "out"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -2,8 +2,8 @@
 
 On a cluster these locations must be shared storage.  Checkpoints go to the
 folder the cluster names in ``spark.checkpoint.dir``; published datasets and
-tables go under ``tripwx.output.dir`` when it is set, else under the session's
-warehouse folder.  Nothing here ever falls back to a machine-local temp folder.
+tables go under ``spark.tripwx.output.dir`` when it is set, else under the
+session's warehouse folder.  Nothing here ever falls back to a machine-local temp folder.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_CONF = "tripwx.output.dir"
+OUTPUT_CONF = "spark.tripwx.output.dir"
 
 
 def output_root(spark: SparkSession) -> str:
