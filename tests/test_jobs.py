@@ -156,3 +156,20 @@ def test_daily_refresh_stops_on_a_bad_trip_file(spark, sf001, scratch_dir):
         spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).write.parquet(os.path.join(bad_dir, f"{name}.parquet"))
     with pytest.raises(quality.SchemaCheckError):
         publishing.daily_refresh(spark, bad_dir)
+
+
+def test_partitioned_refresh_empties_a_date_without_trips(spark, sf001, scratch_dir):
+    target = os.path.join(scratch_dir, "by_date_empty")
+    enriched = core.enrich_trips(spark, sf001)
+    day = enriched.groupBy("pickup_date").count().orderBy(F.desc("count")).first().pickup_date
+    publishing.partitioned_refresh(spark, sf001, [day], table_path=target)
+    # The same inputs, but the trips of that day are gone upstream.
+    changed = os.path.join(scratch_dir, "changed_inputs")
+    raw = spark.read.parquet(os.path.join(sf001, "trip_records.parquet"))
+    raw.where(F.to_date("tpep_pickup_datetime") != F.lit(day)).write.parquet(os.path.join(changed, "trip_records.parquet"))
+    for name in ("taxi_zones", "weather_feed"):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).write.parquet(os.path.join(changed, f"{name}.parquet"))
+    expected = core.enrich_trips(spark, changed).where(F.col("pickup_date") == day)
+    got = publishing.partitioned_refresh(spark, changed, [day], table_path=target)
+    assert _multiset(got) == _multiset(expected)
+    assert spark.read.parquet(target).where(F.col("pickup_date") == day).count() == expected.count()

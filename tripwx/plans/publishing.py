@@ -196,7 +196,8 @@ def partitioned_refresh(spark: SparkSession, data_dir: str, dates=None, table_pa
     still use every weather reading.  Raw trips are first narrowed by a
     conservative range on the raw pickup time, which lets the Parquet scan
     skip row groups, then filtered exactly on pickup_date.  Dynamic partition
-    overwrite makes a rerun, or a rerun after a stop, give the same table.
+    overwrite makes a rerun, or a rerun after a stop, give the same table; a
+    requested date that no longer has trips is emptied.
     """
     target = table_path or _table_path(spark, "taxi_weather_by_date")
     raw = raw_trips(spark, data_dir)
@@ -218,8 +219,19 @@ def partitioned_refresh(spark: SparkSession, data_dir: str, dates=None, table_pa
     # Given dates replace only their partitions; rebuilding every date
     # replaces the whole table, so dates no longer in the input disappear.
     mode = "dynamic" if dates is not None else "static"
+    written = Observation("dates")
+    if dates is not None:
+        out = out.observe(written, F.collect_set("pickup_date").alias("dates"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", mode)
         .partitionBy("pickup_date").parquet(target))
+    if dates is not None:
+        # A requested date without any trips now gets an empty partition, so
+        # rows an earlier run wrote for it do not survive.
+        present = set(written.get["dates"] or [])
+        empty = spark.createDataFrame([], enriched.drop("pickup_date").schema)
+        for day in days:
+            if day not in present:
+                empty.write.mode("overwrite").parquet(f"{target}/pickup_date={day.isoformat()}")
     table = spark.read.schema(schema).parquet(target).select(*columns)
     if dates is not None:
         table = table.where(exact)
