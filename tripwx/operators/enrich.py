@@ -8,7 +8,7 @@ subquery.  Enrichment is therefore one map-only stage over the trips.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwx.config import DEFAULTS, JobSettings
@@ -21,9 +21,23 @@ WEATHER_COLUMNS = ("weather_date", "weather_hour", "temperature", "conditions",
 HELPER_COLUMNS = ("avg_temp_dow_hour", "pattern_dow", "pattern_hour", "weather_dayofweek", "pickup_dayofweek")
 
 
-def readings_lookup(hourly: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
-    """Hourly readings keyed by date and hour, broadcast after a size check."""
-    return broadcast_if_small(hourly.select(*WEATHER_COLUMNS), settings.max_broadcast_rows)
+READING_RANK = "reading_rank"
+
+
+def readings_lookup(hourly: DataFrame, settings: JobSettings = DEFAULTS, with_rank: bool = False) -> DataFrame:
+    """Hourly readings keyed by date and hour, broadcast after a size check.
+
+    With ``with_rank`` each reading also gets its position 1..k among the k
+    readings of its date-hour, so the copies a repeated hour makes of a trip
+    can be told apart (exactly one copy has rank 1).
+    """
+    readings = hourly.select(*WEATHER_COLUMNS)
+    if with_rank:
+        order = Window.partitionBy("weather_date", "weather_hour").orderBy(
+            "temperature", "conditions", "weather_category"
+        )
+        readings = readings.withColumn(READING_RANK, F.row_number().over(order))
+    return broadcast_if_small(readings, settings.max_broadcast_rows)
 
 
 def join_hourly(trips: DataFrame, hourly: DataFrame, settings: JobSettings = DEFAULTS,
@@ -85,8 +99,9 @@ def enrich_trips(
             .otherwise(F.lit("global"))
         )
     out = joined.withColumns(cols).drop(*HELPER_COLUMNS)
-    lead = [c for c in out.columns if c not in WEATHER_COLUMNS and c != "temperature_source"]
-    tail = ["temperature_source"] if with_source else []
+    extra = ("temperature_source", READING_RANK)
+    lead = [c for c in out.columns if c not in WEATHER_COLUMNS and c not in extra]
+    tail = [c for c in extra if c in out.columns]
     return out.select(*lead, *WEATHER_COLUMNS, *tail)
 
 

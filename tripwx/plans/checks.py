@@ -115,39 +115,49 @@ def dst_edge_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and NULL counts of every column after each stage of the job.
 
-    Three passes over the trips instead of five: raw and clean stages share
-    one (clean rows are raw rows that pass the rules, with values that are
-    expressions of the raw ones), the zone stage has its own, and the weather
-    and curated stages share the last (curated values are expressions of the
-    enriched ones).
+    Two passes over the trips instead of five.  Raw and clean stages share
+    one: clean rows are the raw rows that pass the rules, with values that
+    are expressions of the raw ones.  The zone, weather and curated stages
+    share the other: curated values are expressions of the enriched ones, and
+    a zone-stage row appears among the enriched rows once per reading of its
+    date-hour, so it is counted on the copy whose reading ranks first (or on
+    its only row when no reading matched).
     """
     raw = raw_trips(spark, data_dir)
     raw_cols = raw.columns
     keep = [F.col(c).alias(f"_raw{i}") for i, c in enumerate(raw_cols)]
     prepared = cleaning.with_duration(cleaning.fill_early_defaults(raw.select("*", *keep)))
     kept = cleaning.valid_measures(raw) & cleaning.duration_in_range()
-    clean_cols = cleaning.clean_trips(raw).columns
+    clean = cleaning.clean_trips(raw)
     first = quality.multi_stage_nulls(
         prepared,
         [
             ("raw", None, [(c, F.col(f"_raw{i}")) for i, c in enumerate(raw_cols)]),
-            ("clean", kept, [(c, F.col(c)) for c in clean_cols]),
+            ("clean", kept, [(c, F.col(c)) for c in clean.columns]),
         ],
     )
-    clean = cleaning.clean_trips(raw)
     zoned = zones.trips_with_zones(clean, raw_zones(spark, data_dir))
-    second = quality.stage_nulls(zoned, "zones")
-    enriched = enrich.enrich_trips(zoned, weather.flatten_hourly(raw_weather(spark, data_dir)))
-    copies = [F.col(c).alias(f"_enr{i}") for i, c in enumerate(enriched.columns)]
+    hourly = weather.flatten_hourly(raw_weather(spark, data_dir))
+    readings = enrich.readings_lookup(hourly, with_rank=True)
+    enriched = enrich.enrich_trips(zoned, hourly, readings=readings)
+    enriched_cols = [c for c in enriched.columns if c != enrich.READING_RANK]
+    copies = [F.col(c).alias(f"_enr{i}") for i, c in enumerate(enriched_cols)]
     both = enrich.curate(enriched.select("*", *copies))
-    third = quality.multi_stage_nulls(
+    rank = F.col(enrich.READING_RANK)
+    once = rank.isNull() | (rank == 1)
+    # Zone-stage values: every zone-stage column survives enrichment except
+    # the weekday, which is the weekday of the pickup date.
+    zone_values = {c: F.col(f"_enr{enriched_cols.index(c)}") for c in zoned.columns if c in enriched_cols}
+    zone_values["pickup_dayofweek"] = F.dayofweek(F.col(f"_enr{enriched_cols.index('pickup_date')}"))
+    second = quality.multi_stage_nulls(
         both,
         [
-            ("weather", None, [(c, F.col(f"_enr{i}")) for i, c in enumerate(enriched.columns)]),
-            ("curated", None, [(c, F.col(c)) for c in enriched.columns]),
+            ("zones", once, [(c, zone_values[c]) for c in zoned.columns]),
+            ("weather", None, [(c, F.col(f"_enr{i}")) for i, c in enumerate(enriched_cols)]),
+            ("curated", None, [(c, F.col(c)) for c in enriched_cols]),
         ],
     )
-    return quality.union_all([first, second, third])
+    return quality.union_all([first, second])
 
 
 def pickup_not_null_test(spark: SparkSession, data_dir: str) -> DataFrame:
