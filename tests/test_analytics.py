@@ -108,3 +108,12 @@ def test_clusters_cover_every_zone(spark, sf001):
     curated = core.curate_trips(spark, sf001).where(F.col("PULocationID").isNotNull())
     assert clusters.count() == curated.select("PULocationID").distinct().count()
     assert clusters.agg(F.sum("n_trips")).first()[0] == curated.count()
+
+
+def test_correlation_without_temperatures_is_null(spark, sf001):
+    from tripwx.operators import reports, weather
+    from tripwx.plans.core import curate_trips, raw_weather
+
+    hourly = weather.flatten_hourly(raw_weather(spark, sf001)).withColumn("temperature", F.lit(None).cast("double"))
+    rows = reports.demand_temperature_correlation(curate_trips(spark, sf001), hourly).collect()
+    assert rows and all(r.n_hours == 0 and r.pearson_r is None for r in rows)

@@ -343,7 +343,9 @@ def demand_temperature_correlation(curated: DataFrame, hourly: DataFrame) -> Dat
     sy = F.coalesce(F.col("sy"), F.lit(0.0))
     syy = F.coalesce(F.col("syy"), F.lit(0.0))
     syt = F.coalesce(F.col("syt"), F.lit(0.0))
-    s_yy = syy - sy * sy / n
+    # try_divide: with no temperature hours at all, n is 0 and there is no
+    # correlation to report.
+    s_yy = syy - F.try_divide(sy * sy, n)
     denom = F.sqrt(s_yy * s_tt)
     r = F.when((s_yy > F.lit(1e-9) * F.greatest(syy, F.lit(1.0))) & (denom > 0), syt / denom)
     return joined.select("PU_Borough", n.cast("long").alias("n_hours"), r.alias("pearson_r"))
