@@ -110,6 +110,30 @@ def test_clusters_cover_every_zone(spark, sf001):
     assert clusters.agg(F.sum("n_trips")).first()[0] == curated.count()
 
 
+def _within_cluster_spread(points: np.ndarray, labels: np.ndarray) -> float:
+    total = 0.0
+    for label in np.unique(labels):
+        members = points[labels == label]
+        total += float(((members - members.mean(axis=0)) ** 2).sum())
+    return total
+
+
+def test_clusters_tighter_than_random_groups(spark, sf001):
+    from tripwx.operators import models
+
+    shapes = models.weekly_shape(core.curate_trips(spark, sf001))
+    clusters = analytics.zone_demand_clusters(spark, sf001)
+    rows = clusters.join(shapes, clusters.zone_id == shapes.PULocationID).select("cluster", "shape").collect()
+    points = np.array([r.shape for r in rows])
+    labels = np.array([r.cluster for r in rows])
+    fitted = _within_cluster_spread(points, labels)
+    # Random groups of the same sizes: k-means must leave less spread inside
+    # its clusters than every one of them.
+    rng = np.random.default_rng(11)
+    random_spreads = [_within_cluster_spread(points, rng.permutation(labels)) for _ in range(20)]
+    assert fitted < min(random_spreads)
+
+
 def test_correlation_without_temperatures_is_null(spark, sf001):
     from tripwx.operators import reports, weather
     from tripwx.plans.core import curate_trips, raw_weather
