@@ -49,3 +49,18 @@ def test_clean_and_rejected_partition_raw(spark, sf001):
 
     raw = read_trips(spark, input_paths(sf001)["trip_records"])
     assert cleaning.clean_trips(raw).count() + cleaning.rejected_trips(raw).count() == raw.count()
+
+
+@pytest.mark.parametrize("limit", [0.0, 0.01, 0.02, 1.0, 180.5, 1439.99, 1440.0])
+def test_whole_second_range_equals_rounded_minutes(spark, limit):
+    from pyspark.sql import functions as F
+
+    from tripwx.functions.timefns import max_seconds_within, seconds_between
+
+    secs = F.col("id")
+    rounded = F.round(secs / F.lit(60.0), 2)
+    checked = spark.range(-200, 90_000).select(
+        ((rounded > 0) & (rounded <= F.lit(limit))).alias("by_minutes"),
+        seconds_between(secs, 1, max_seconds_within(limit)).alias("by_seconds"),
+    )
+    assert checked.where(F.col("by_minutes") != F.col("by_seconds")).count() == 0

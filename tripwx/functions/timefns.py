@@ -11,6 +11,9 @@ results are the same wherever the job runs.
 
 from __future__ import annotations
 
+import math
+from decimal import ROUND_HALF_UP, Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,14 +77,45 @@ def local_instant(col: Column, tz: str) -> Column:
     return F.when(shift == 0, col).otherwise(F.timestamp_add("SECOND", shift, col))
 
 
-def duration_minutes(start: Column, end: Column, tz: str) -> Column:
-    """Minutes between two local wall-clock times, rounded half up to 2 places.
+def duration_seconds(start: Column, end: Column, tz: str) -> Column:
+    """Whole seconds between two local wall-clock times.
 
     Each end is cut to whole seconds first, then the two instants are
     subtracted, so a trip over a daylight-saving change gets its real length.
     """
-    seconds = epoch_seconds(end, tz) - epoch_seconds(start, tz)
-    return F.round(seconds / F.lit(60.0), 2)
+    return epoch_seconds(end, tz) - epoch_seconds(start, tz)
+
+
+def duration_minutes(start: Column, end: Column, tz: str) -> Column:
+    """Minutes between two local wall-clock times, rounded half up to 2 places."""
+    return F.round(duration_seconds(start, end, tz) / F.lit(60.0), 2)
+
+
+def rounded_minutes(seconds: int) -> Decimal:
+    """``duration_minutes`` of a whole number of seconds, computed in Python."""
+    return Decimal(repr(seconds / 60.0)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+def max_seconds_within(limit_min: float) -> int:
+    """The largest whole number of seconds whose rounded minutes are at most
+    ``limit_min`` (-1 when even 0 seconds are over it).
+
+    Rounded minutes grow with the seconds, so a bound on the rounded value is
+    a bound on the whole seconds, which avoids rounding every row.
+    """
+    limit = Decimal(repr(float(limit_min)))
+    s = max(math.floor(float(limit_min) * 60) + 2, -1)
+    while s >= 0 and rounded_minutes(s) > limit:
+        s -= 1
+    return s
+
+
+def seconds_between(seconds: Column, low: int, high: int) -> Column:
+    """``low <= seconds <= high`` with ``seconds`` read once: the distance
+    from the middle of the range is at most half its width.  A filter does
+    not share repeated subexpressions, so an expensive ``seconds`` expression
+    is then computed once per row instead of twice."""
+    return F.abs(seconds * 2 - F.lit(low + high)) <= F.lit(high - low)
 
 
 def day_of_week(col: Column) -> Column:

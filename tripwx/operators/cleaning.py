@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwx.config import DEFAULTS, JobSettings
-from tripwx.functions.timefns import duration_minutes, local_instant, to_wall_clock
+from tripwx.functions.timefns import (
+    duration_minutes,
+    duration_seconds,
+    local_instant,
+    max_seconds_within,
+    seconds_between,
+    to_wall_clock,
+)
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -52,9 +59,18 @@ def valid_measures(trips: DataFrame, settings: JobSettings = DEFAULTS) -> Column
     )
 
 
-def duration_in_range(settings: JobSettings = DEFAULTS) -> Column:
-    d = F.col("trip_duration_min")
-    return (d > 0) & (d <= F.lit(settings.max_duration_min))
+def duration_in_range(trips: DataFrame, settings: JobSettings = DEFAULTS) -> Column:
+    """Rounded duration in (0, max_duration_min], over the raw time columns.
+
+    The duration is a whole number of seconds before rounding, so the test
+    runs on the seconds: a rounded duration above 0 means at least one
+    second, and the upper bound becomes the largest whole number of seconds
+    that rounds to at most the limit.  No row is rounded, and the seconds
+    are computed once per row.
+    """
+    tz = settings.local_tz
+    seconds = duration_seconds(_wall_clock(trips, PICKUP, tz), _wall_clock(trips, DROPOFF, tz), tz)
+    return seconds_between(seconds, 1, max_seconds_within(settings.max_duration_min))
 
 
 def fill_early_defaults(trips: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
@@ -79,7 +95,7 @@ def clean_trips(trips: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame
     """
     kept = trips.where(valid_measures(trips, settings))
     kept = fill_early_defaults(kept, settings)
-    return with_duration(kept, settings).where(duration_in_range(settings))
+    return with_duration(kept, settings).where(duration_in_range(trips, settings))
 
 
 def outcome(trips: DataFrame, settings: JobSettings = DEFAULTS) -> Column:
@@ -92,7 +108,7 @@ def outcome(trips: DataFrame, settings: JobSettings = DEFAULTS) -> Column:
         .when(_wall_clock(trips, DROPOFF, tz).isNull(), F.lit("no_dropoff"))
         .when(dist.isNull() | (dist <= 0), F.lit("bad_distance"))
         .when(fare.isNull() | (fare <= 0), F.lit("bad_fare"))
-        .when(~duration_in_range(settings), F.lit("bad_duration"))
+        .when(~duration_in_range(trips, settings), F.lit("bad_duration"))
         .otherwise(F.lit(KEPT))
     )
 

@@ -127,7 +127,7 @@ def stage_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_cols = raw.columns
     keep = [F.col(c).alias(f"_raw{i}") for i, c in enumerate(raw_cols)]
     prepared = cleaning.with_duration(cleaning.fill_early_defaults(raw.select("*", *keep)))
-    kept = cleaning.valid_measures(raw) & cleaning.duration_in_range()
+    kept = cleaning.valid_measures(raw) & cleaning.duration_in_range(raw)
     clean = cleaning.clean_trips(raw)
     first = quality.multi_stage_nulls(
         prepared,
