@@ -41,3 +41,12 @@ def test_reports_aggregate_before_the_shuffle(spark, sf001):
     plan = _plan(reports.zone_hour_demand(spark, sf001))
     assert "partial_count" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_cleaning_filter_converts_each_time_once(spark, sf001):
+    text = _formatted(core.clean_trips(spark, sf001))
+    block = next(b for b in text.split("\n\n") if ") Filter" in b and "tpep_dropoff_datetime" in b)
+    condition = next(line for line in block.split("\n") if line.startswith("Condition"))
+    # One zone conversion per trip end, and no per-row rounding in the filter.
+    assert condition.count("to_utc_timestamp") == 2
+    assert "round(" not in condition
