@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwx.llm import bpe, language, secret_scan, toxicity
+from tripwx.llm import bpe, decontamination, language, line_dedup, secret_scan, toxicity
 from tripwx.llm.common import read_table
 
 
@@ -66,3 +66,25 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     guess = documents.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), dictionaries).alias("guess"))
     certainty = 1 - F.exp(-F.col("guess.margin") * 50)
     return guess.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), certainty.alias("score"))
+
+
+def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines before and after dropping those that other documents repeat."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = line_dedup.drop_repeated_lines(documents, line_dedup.LineIndex.of(documents))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest(F.col("text")).alias("kept_sha256"))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that repeat a passage of the benchmark."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.match(documents, read_table(spark, data_dir, "benchmark")).select("doc_id", "match.*")
+    n_hit = decontamination.marked_words(F.col("spans"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        digest(F.array_join(F.array_sort("items"), ",")).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
