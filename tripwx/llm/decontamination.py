@@ -25,12 +25,11 @@ COVERAGE = 0.5
 AUTOMATON_WORDS = 200_000
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-_LOWER = str.maketrans({chr(65 + k): chr(97 + k) for k in range(26)})
 
 
 def words(text: str | None) -> list[str]:
     """Words with A-Z in lower case."""
-    return _WORD.findall(text.translate(_LOWER)) if text else []
+    return _WORD.findall(text.encode().lower().decode()) if text else []
 
 
 class SuffixAutomaton:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwx.llm import bpe, decontamination, language, line_dedup, secret_scan, toxicity
+from tripwx.llm import bpe, decontamination, language, line_dedup, secret_scan, sharding, simhash, toxicity
 from tripwx.llm.common import read_table
 
 
@@ -88,3 +88,24 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         digest(F.array_join(F.array_sort("items"), ",")).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash of every document and the group of near-duplicates it belongs to."""
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+SHARDS = 40
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard and place in it; equal texts stay together and shards are even in rows."""
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    documents = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.length(content) + 16).cast("long").alias("size"), F.crc32(content).alias("text_crc32"), F.sha2(content, 256).alias("hub")
+    )
+    placed = sharding.balanced_shards(documents, SHARDS)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
