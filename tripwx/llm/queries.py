@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwx.llm import bpe, decontamination, language, line_dedup, secret_scan, sharding, simhash, toxicity
+from tripwx.llm import bpe, decontamination, language, line_dedup, main_text, neighbours, secret_scan, sharding, simhash, toxicity
 from tripwx.llm.common import read_table
 
 
@@ -109,3 +109,14 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth embedding."""
+    return neighbours.nearest(read_table(spark, data_dir, "embeddings"))
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    texts = main_text.main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
