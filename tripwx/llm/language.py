@@ -26,7 +26,10 @@ DICTIONARY_BYTES, PIECE = 20_000, 1024
 #: Texts that each language is learnt from, at most.
 TRAINING_ROWS = 256
 #: Share of the size by which the best language must beat the second.
-MARGIN = 0.001
+MARGIN = 0.005
+
+#: A compressor stores what it can hardly shrink as it is, which hides small differences; zeros at the end make every piece shrink.
+FILLER = bytes(64)
 
 _WORD = re.compile(r"[^\W\d_]+")
 _SETTINGS = {"strategy": zstandard.STRATEGY_GREEDY, "min_match": 4, "window_log": 15, "hash_log": 13, "chain_log": 13, "search_log": 2}
@@ -79,7 +82,7 @@ def _guess(text: str | None, names: list[str], compressors: list[zstandard.ZstdC
         return UNKNOWN, 0.0
     data = (" " + " ".join(words) + " ").encode()
     pieces = [data[k : k + PIECE] for k in range(0, len(data), PIECE)]
-    sizes = np.array([sum(len(c.compress(p)) for p in pieces) for c in compressors], float)
+    sizes = np.array([sum(len(c.compress(p + FILLER)) for p in pieces) for c in compressors], float)
     best = int(sizes.argmin())
     rest = np.delete(sizes, best)
     return names[best], float(1 - sizes[best] / rest.min()) if len(rest) else 1.0
