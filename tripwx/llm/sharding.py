@@ -20,26 +20,30 @@ ROUNDS = 3
 SLACK = 0.05
 
 
-def propagate(documents: DataFrame, shards: int, quota: float, rounds: int = ROUNDS) -> DataFrame:
-    """Shard labels of linked ``documents`` (key, hub): (key, hub, label), at most about ``quota`` to a shard."""
-    start = F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")
-    now = saved(documents.withColumn("label", start), "labels")
+def propagate(cells: DataFrame, shards: int, quota: float, rounds: int = ROUNDS) -> DataFrame:
+    """Shard labels of ``cells`` (hub, start, n): n documents of a hub that start in one shard.
+
+    The documents of a cell move together, so a hub of any size counts as
+    ``shards`` rows at most.  Returns (hub, start, label), with at most about
+    ``quota`` documents to a shard.
+    """
+    now = saved(cells.withColumn("label", F.col("start")), "labels")
     for _ in range(rounds):
-        votes = now.groupBy("hub", "label").agg(F.count("*").alias("n"))
-        wishes = votes.groupBy("hub").agg(F.max_by("label", F.struct("n", -F.col("label"))).alias("wish"), F.sum("n").alias("total"))
+        votes = now.groupBy("hub", "label").agg(F.sum("n").alias("n"))
+        wishes = votes.groupBy("hub").agg(F.max_by("label", F.struct("n", -F.col("label"))).alias("wish"))
         asking = votes.join(wishes, "hub").filter(F.col("label") != F.col("wish"))
-        out = {r[0]: r[1] for r in asking.groupBy("label").agg(F.sum("n")).collect()}
         into = {r[0]: r[1] for r in asking.groupBy("wish").agg(F.sum("n")).collect()}
         if not into:
             break
-        sizes = {r[0]: r[1] for r in now.groupBy("label").count().collect()}
+        out = {r[0]: r[1] for r in asking.groupBy("label").agg(F.sum("n")).collect()}
+        sizes = {r[0]: r[1] for r in now.groupBy("label").agg(F.sum("n")).collect()}
         room = [max(0, quota - sizes.get(k, 0) + out.get(k, 0)) / into.get(k, 1) for k in range(shards)]
         chance = F.lit([float(x) for x in room])[F.col("wish")]
         drawn = F.pmod(F.xxhash64("hub", F.lit("admission")), F.lit(1 << 20)) / F.lit(1 << 20)
-        admitted = wishes.filter(drawn < chance).select("hub", "wish")
-        moved = now.join(admitted, "hub", "left").select("key", "hub", F.coalesce("wish", "label").alias("label"))
+        admitted = wishes.filter(drawn < chance)
+        moved = now.join(admitted, "hub", "left").withColumn("label", F.coalesce("wish", "label")).drop("wish")
         now = saved(moved, "labels")
-    return now
+    return now.drop("n")
 
 
 def balanced_shards(documents: DataFrame, shards: int, key: str = "doc_id", hub: str = "hub") -> DataFrame:
@@ -48,14 +52,18 @@ def balanced_shards(documents: DataFrame, shards: int, key: str = "doc_id", hub:
     Shard sizes differ by one row at most.  ``key`` must be unique; documents
     of one ``hub`` are linked, and those with a null hub stand alone.
     """
-    light = documents.select(F.col(key).alias("key"), F.col(hub).alias("hub"))
-    shared = light.filter(F.col("hub").isNotNull()).groupBy("hub").agg(F.count("*").alias("n")).filter(F.col("n") > 1).select("hub")
-    total = max(1, light.count())
-    labels = propagate(light.join(shared, "hub", "left_semi"), shards, total / shards * (1 + SLACK)).select("key", "label")
-    alone = F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")
-    end = F.when(F.col("label").isNotNull(), 1).otherwise(2 * F.pmod(F.xxhash64("key", F.lit("end")), F.lit(2)))
-    marked = documents.withColumn("key", F.col(key)).join(labels, "key", "left").withColumn("_end", end)
-    ranked = with_rank(marked.withColumn("label", F.coalesce("label", alone)), ["label", "_end", hub, "key"], "_rank")
+    start = F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")
+    started = documents.withColumn("_start", start)
+    cells = started.groupBy(F.col(hub).alias("hub"), F.col("_start").alias("start")).agg(F.count("*").alias("n"))
+    cells = saved(cells, "cells")
+    total = max(1, cells.agg(F.sum("n")).first()[0] or 0)
+    linked = cells.filter(F.col("hub").isNotNull()).groupBy("hub").agg(F.sum("n").alias("members")).filter(F.col("members") > 1)
+    labels = propagate(cells.join(linked.select("hub"), "hub", "left_semi"), shards, total / shards * (1 + SLACK))
+    labels = labels.select(F.col("hub").alias("_hub"), F.col("start").alias("_from"), F.col("label").alias("_label"))
+    marked = started.join(labels, (F.col(hub) == F.col("_hub")) & (F.col("_start") == F.col("_from")), "left")
+    end = F.when(F.col("_label").isNotNull(), 1).otherwise(2 * F.pmod(F.xxhash64(key, F.lit("end")), F.lit(2)))
+    marked = marked.withColumn("_end", end).withColumn("_label", F.coalesce("_label", "_start"))
+    ranked = with_rank(marked.drop("_hub", "_from", "_start"), ["_label", "_end", hub, key], "_rank")
     shard = F.expr(f"_rank * {shards} div {total}")
-    start = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    return ranked.withColumn("shard", shard).withColumn("slot", F.col("_rank") - start).withColumn("shard", F.col("shard").cast("int")).drop("label", "key", "_end", "_rank")
+    first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
+    return ranked.withColumn("shard", shard).withColumn("slot", F.col("_rank") - first).withColumn("shard", F.col("shard").cast("int")).drop("_label", "_end", "_rank")
