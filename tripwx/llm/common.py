@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,10 @@ from pyspark.sql import functions as F
 from tripwx.sources.storage import checkpoint_root, fresh_path
 
 
+#: Characters of text that a task works on at once.
+BLOCK = 1 << 20
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -25,6 +31,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def blocks(texts: list[str | None]) -> Iterator[tuple[int, int]]:
+    """Ranges of texts with about BLOCK bytes each; a longer text stands alone."""
+    first, size = 0, 0
+    for k, text in enumerate(texts):
+        size += len(text or "")
+        if size >= BLOCK:
+            yield first, k + 1
+            first, size = k + 1, 0
+    if first < len(texts):
+        yield first, len(texts)
+
+
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions start, start+1, ... of every (start, length) piece, in one array."""
     before = np.cumsum(lengths) - lengths

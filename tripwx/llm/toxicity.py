@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import functools
 import pickle
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripwx.llm.common import blocks
+
 BUCKETS, DEPTH, FILTERS, WIDTHS = 1 << 16, 12, 4, (1, 2, 3)
 #: Labelled rows that the classifier learns from, at most.
-TRAINING_ROWS = 8000
+TRAINING_ROWS = 6000
 THRESHOLD = 0.7
-#: Bytes of text hashed at once.
-BLOCK = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _IS_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
@@ -62,16 +61,11 @@ def hashed_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(columns, axis=1), np.searchsorted(ends, start, side="right")
 
 
-def blocks(texts: list[str | None]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts with about BLOCK bytes each; a longer text stands alone."""
-    first, size = 0, 0
-    for k, text in enumerate(texts):
-        size += len(text or "")
-        if size >= BLOCK:
-            yield first, k + 1
-            first, size = k + 1, 0
-    if first < len(texts):
-        yield first, len(texts)
+def _all_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """As ``hashed_words``, block by block and in small numbers, for many texts at once."""
+    found = [(a, *hashed_words(texts[a:b])) for a, b in blocks(texts)]
+    none = [np.zeros((0, 3), np.uint16)], [np.zeros(0, np.int32)]
+    return np.concatenate(none[0] + [w.astype(np.uint16) for _, w, _ in found]), np.concatenate(none[1] + [(a + t).astype(np.int32) for a, _, t in found])
 
 
 @dataclass
@@ -153,7 +147,7 @@ def fit(texts: list[str | None], toxic: list[int], langs: list[str | None], pass
     rng = np.random.default_rng(seed)
     toxic = np.array(toxic, np.int64)
     names = sorted({x for x in langs if x}) or [""]
-    words, text = hashed_words(texts) if texts else (np.zeros((0, 3), np.int64), np.zeros(0, np.int64))
+    words, text = _all_words(texts)
     language = np.array([names.index(x) if x else 0 for x in langs], np.int64)
     counts = np.full((BUCKETS, len(names)), 0.1)
     np.add.at(counts, (words[:, 0], language[text]), 1)
@@ -183,7 +177,7 @@ def fit(texts: list[str | None], toxic: list[int], langs: list[str | None], pass
             pieces = np.concatenate([np.arange(first[i], first[i + 1]) for i in batch])
             own, at = words[pieces], np.repeat(np.arange(len(batch)), first[batch + 1] - first[batch])
             kernel = np.concatenate([f[j] for f in model.filters for j in range(len(f))], axis=1)
-            used, inverse = np.unique(own + np.arange(3) * BUCKETS, return_inverse=True)
+            used, inverse = np.unique(own + np.arange(3, dtype=np.int64) * BUCKETS, return_inverse=True)
             rows = model.embeddings.reshape(-1, DEPTH)[used]
             local = (rows @ kernel).astype(np.float32)
             hidden, place = model.pooled(np.stack([local] * 3), inverse.reshape(own.shape), at, len(batch))
