@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripwx.llm.common import ragged
+from tripwx.llm.common import blocks, ragged
 
 #: How byte-level tokenizers cut a text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -264,8 +264,13 @@ def token_ids(text: Column, spec: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids, ends = encoder(spec).encode(texts.to_pylist())
-        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids, pa.int32()))
+        own, ids, ends = texts.to_pylist(), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        for a, b in blocks(own):
+            some, stops = encoder(spec).encode(own[a:b])
+            ids.append(some)
+            ends.append(ends[-1][-1] + stops)
+        ids, ends = np.concatenate(ids), np.concatenate(ends)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
     return encode(text)
 
