@@ -30,10 +30,13 @@ def to_wall_clock(col: Column, data_type: T.DataType, tz: str) -> Column:
     if isinstance(data_type, T.TimestampNTZType):
         return col
     if isinstance(data_type, T.TimestampType):
-        return F.convert_timezone(F.lit(tz), col)
+        # The shifted instant, read as UTC, shows the wall clock of ``tz``
+        # whatever the session zone is.
+        shown = F.unix_micros(F.from_utc_timestamp(col, tz))
+        return F.timestamp_add("MICROSECOND", shown, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     if isinstance(data_type, T.DateType):
         return col.cast("timestamp_ntz")
-    return F.try_to_timestamp(col.cast("string")).cast("timestamp_ntz")
+    return col.cast("string").try_cast("timestamp_ntz")
 
 
 def wall_seconds(col: Column) -> Column:
@@ -88,7 +91,12 @@ def duration_seconds(start: Column, end: Column, tz: str) -> Column:
 
 def duration_minutes(start: Column, end: Column, tz: str) -> Column:
     """Minutes between two local wall-clock times, rounded half up to 2 places."""
-    return F.round(duration_seconds(start, end, tz) / F.lit(60.0), 2)
+    return minutes_of(duration_seconds(start, end, tz))
+
+
+def minutes_of(seconds: Column) -> Column:
+    """Whole seconds as minutes, rounded half up to 2 places."""
+    return F.round(seconds / F.lit(60.0), 2)
 
 
 def rounded_minutes(seconds: int) -> Decimal:

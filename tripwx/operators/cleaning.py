@@ -14,10 +14,10 @@ from pyspark.sql import types as T
 
 from tripwx.config import DEFAULTS, JobSettings
 from tripwx.functions.timefns import (
-    duration_minutes,
     duration_seconds,
     local_instant,
     max_seconds_within,
+    minutes_of,
     seconds_between,
     to_wall_clock,
 )
@@ -34,6 +34,22 @@ def _wall_clock(trips: DataFrame, name: str, tz: str) -> Column:
     return to_wall_clock(F.col(name), trips.schema[name].dataType, tz)
 
 
+def pickup_time(trips: DataFrame, settings: JobSettings = DEFAULTS) -> Column:
+    """The raw pickup time as a local wall-clock time."""
+    return _wall_clock(trips, PICKUP, settings.local_tz)
+
+
+def _seconds(trips: DataFrame, tz: str) -> Column:
+    """Whole seconds of a trip.
+
+    Zoned times are instants already; taking them as such keeps the second
+    pass of the hour that the clocks repeat apart from the first.
+    """
+    if all(isinstance(trips.schema[c].dataType, T.TimestampType) for c in (PICKUP, DROPOFF)):
+        return F.unix_seconds(F.col(DROPOFF)) - F.unix_seconds(F.col(PICKUP))
+    return duration_seconds(_wall_clock(trips, PICKUP, tz), _wall_clock(trips, DROPOFF, tz), tz)
+
+
 def with_duration(trips: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
     """Add pickup_datetime, dropoff_datetime and trip_duration_min."""
     tz = settings.local_tz
@@ -43,7 +59,7 @@ def with_duration(trips: DataFrame, settings: JobSettings = DEFAULTS) -> DataFra
         {
             "pickup_datetime": local_instant(start, tz),
             "dropoff_datetime": local_instant(end, tz),
-            "trip_duration_min": duration_minutes(start, end, tz),
+            "trip_duration_min": minutes_of(_seconds(trips, tz)),
         }
     )
 
@@ -69,7 +85,7 @@ def duration_in_range(trips: DataFrame, settings: JobSettings = DEFAULTS) -> Col
     are computed once per row.
     """
     tz = settings.local_tz
-    seconds = duration_seconds(_wall_clock(trips, PICKUP, tz), _wall_clock(trips, DROPOFF, tz), tz)
+    seconds = _seconds(trips, tz)
     return seconds_between(seconds, 1, max_seconds_within(settings.max_duration_min))
 
 
@@ -116,9 +132,7 @@ def outcome(trips: DataFrame, settings: JobSettings = DEFAULTS) -> Column:
 def with_outcome(trips: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
     """Raw rows with an ``outcome`` column and the rounded duration."""
     tz = settings.local_tz
-    start = _wall_clock(trips, PICKUP, tz)
-    end = _wall_clock(trips, DROPOFF, tz)
-    timed = trips.withColumn("trip_duration_min", duration_minutes(start, end, tz))
+    timed = trips.withColumn("trip_duration_min", minutes_of(_seconds(trips, tz)))
     return timed.withColumn("outcome", outcome(trips, settings))
 
 

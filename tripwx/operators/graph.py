@@ -30,7 +30,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10, max
 
     Dangling nodes spread their score evenly over all nodes; the teleport
     term is (1 - damping) / N.  Iterates until the largest change of a score
-    is below ``tol``.  The rank vector has exactly N rows, so once N is
+    is below ``tol`` and raises if ``max_iter`` steps don't get there.  The rank vector has exactly N rows, so once N is
     counted it is broadcast when N is within ``max_broadcast_rows``; the
     action that checks convergence also returns the next step's dangling
     mass, one number.
@@ -67,6 +67,8 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10, max
         rank = new.drop("_delta")
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank still changes by {change:g} after {max_iter} steps")
     return rank.select("id", "score")
 
 

@@ -112,11 +112,11 @@ def hourly_counts(counts: DataFrame, key: str, start: str, end: str) -> DataFram
     return full.withColumn("dow", F.dayofweek("pickup_date"))
 
 
-def demand_forecast(curated: DataFrame, key: str = "PU_Borough", year: int = 2024, weeks: int = 12) -> DataFrame:
+def demand_forecast(curated: DataFrame, key: str = "PU_Borough", year: int = 2024) -> DataFrame:
     """Forecast hourly trips per ``key`` for December from earlier months.
 
     The forecast of an hour is the median count of the same weekday and hour
-    over the last ``weeks`` weeks before December.  The median is the point
+    over all earlier months of the year.  The median is the point
     forecast with the least absolute error, it ignores single unusual weeks,
     and for a sparse series it predicts the usual zero instead of chasing
     last week's rare trip.  The naive baseline repeats the last week of
@@ -126,7 +126,7 @@ def demand_forecast(curated: DataFrame, key: str = "PU_Borough", year: int = 202
     small (keys x hours) and are checkpointed for the steps that follow.
     """
     dec = dt.date(year, 12, 1)
-    hist_start = dec - dt.timedelta(weeks=weeks)
+    hist_start = dt.date(year, 1, 1)
     naive_start = dec - dt.timedelta(days=7)
     counts = (
         curated.where(F.year("pickup_date") == year)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripwx.operators import cleaning, enrich, quality, weather, zones
 from tripwx.plans.core import raw_trips, raw_weather, raw_zones, curate_from, enrich_from
+from tripwx.sources.readers import input_paths
 
 
 def check_trip_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +28,13 @@ def critical_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and columns of each raw input."""
+    """Rows and columns of each raw input, as the files hold them."""
+    paths = input_paths(data_dir)
     return quality.union_all(
         [
             quality.table_shape(raw_trips(spark, data_dir), "trip_records"),
-            quality.table_shape(raw_zones(spark, data_dir), "taxi_zones"),
-            quality.table_shape(raw_weather(spark, data_dir), "weather_feed"),
+            quality.table_shape(spark.read.parquet(paths["taxi_zones"]), "taxi_zones"),
+            quality.table_shape(spark.read.parquet(paths["weather_feed"]), "weather_feed"),
         ]
     )
 
@@ -167,9 +169,15 @@ def pickup_not_null_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Does the location mart account for every staging row?"""
+    """Does the published location mart account for every staging row?
+
+    The mart is published from the same inputs first and then read back.
+    """
+    from tripwx.plans.publishing import build_models
+
+    mart = build_models(spark, data_dir)
     staging = enrich.staging_view(enrich_from(raw_trips(spark, data_dir), raw_zones(spark, data_dir), raw_weather(spark, data_dir)))
-    return quality.mart_totals_check(spark, staging, enrich.location_summary(staging))
+    return quality.mart_totals_check(spark, staging, mart)
 
 
 def condition_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tripwx.operators import cleaning, enrich, quality, weather, zones
 from tripwx.plans.core import raw_trips, raw_weather, raw_zones, curate_from, enrich_from
-from tripwx.schemas import TRIP_SCHEMA
 from tripwx.sources import sinks
 from tripwx.sources.readers import input_paths, read_trips, read_weather, read_zones
 from tripwx.sources.storage import fresh_path, output_root
@@ -43,19 +42,17 @@ def _one_row(spark: SparkSession, values: tuple, schema: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled full refresh: read, check, enrich, stage, publish, report.
 
-    The three inputs are read with declared schemas and the required trip
-    columns are checked before any row is read.  Enriched trips replace the
-    staged dataset, which then replaces table ``taxi_weather``.  Raw and clean
-    row counts are observed during the staging write, so the refresh makes a
-    single pass over the raw trips.
+    The required trip columns are checked before any row is read; all other
+    columns of the trip files pass through.  Enriched trips replace the staged
+    dataset, which then replaces table ``taxi_weather``.  Raw rows are counted
+    from the files' footers, so filters still reach the scan; clean rows are
+    observed during the staging write.
     """
     paths = input_paths(data_dir)
     # The files' own schema comes from their footers; no row is read before
     # the required columns are known to be there with usable types.
-    quality.require_trip_schema(read_trips(spark, paths["trip_records"]))
-    raw = read_trips(spark, paths["trip_records"], TRIP_SCHEMA)
-    raw_seen, clean_seen = Observation("raw"), Observation("clean")
-    raw = raw.observe(raw_seen, F.count(F.lit(1)).alias("n"))
+    raw = quality.require_trip_schema(read_trips(spark, paths["trip_records"]))
+    clean_seen = Observation("clean")
     clean = cleaning.clean_trips(raw).observe(clean_seen, F.count(F.lit(1)).alias("n"))
     zoned = zones.trips_with_zones(clean, read_zones(spark, paths["taxi_zones"]))
     enriched = enrich.enrich_trips(zoned, weather.flatten_hourly(read_weather(spark, paths["weather_feed"])))
@@ -64,7 +61,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     table = sinks.publish_table(spark, staged, TABLE, _table_path(spark, TABLE))
     sinks.show_sample(table)
     row_count = table.count()
-    values = (int(raw_seen.get["n"]), int(clean_seen.get["n"]), row_count, len(table.columns))
+    values = (raw.count(), int(clean_seen.get["n"]), row_count, len(table.columns))
     return _one_row(spark, values, "rows_read bigint, rows_clean bigint, row_count bigint, column_count int")
 
 
@@ -80,10 +77,11 @@ def publish_table(spark: SparkSession, data_dir: str, name: str = TABLE) -> Data
 def describe_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column positions, names, types and nullability of the published table.
 
-    The table is only read, for its schema; it is published first when the
-    catalog does not hold it yet.
+    The table is published first when the catalog does not hold it yet, or
+    when its columns differ from those the inputs in ``data_dir`` give.
     """
-    if not spark.catalog.tableExists(TABLE):
+    wanted = enrich_from(raw_trips(spark, data_dir), raw_zones(spark, data_dir), raw_weather(spark, data_dir)).dtypes
+    if not spark.catalog.tableExists(TABLE) or spark.table(TABLE).dtypes != wanted:
         publish_table(spark, data_dir, TABLE)
     return quality.describe_schema(spark, spark.table(TABLE))
 
@@ -197,15 +195,18 @@ def partitioned_refresh(spark: SparkSession, data_dir: str, dates=None, table_pa
     conservative range on the raw pickup time, which lets the Parquet scan
     skip row groups, then filtered exactly on pickup_date.  Dynamic partition
     overwrite makes a rerun, or a rerun after a stop, give the same table; a
-    requested date that no longer has trips is emptied.
+    requested date that no longer has trips is emptied.  An empty list of
+    dates changes nothing and returns no rows.
     """
     target = table_path or _table_path(spark, "taxi_weather_by_date")
     raw = raw_trips(spark, data_dir)
     if dates is not None:
         days, exact = _dates_filter(dates)
+        if not days:
+            return enrich_from(raw, raw_zones(spark, data_dir), raw_weather(spark, data_dir)).limit(0)
         lo = (days[0] - dt.timedelta(days=1)).isoformat() + " 00:00:00"
         hi = (days[-1] + dt.timedelta(days=2)).isoformat() + " 00:00:00"
-        pickup = F.col("tpep_pickup_datetime")
+        pickup = cleaning.pickup_time(raw)
         raw = raw.where((pickup >= F.lit(lo).cast("timestamp_ntz")) & (pickup < F.lit(hi).cast("timestamp_ntz")))
     enriched = enrich_from(raw, raw_zones(spark, data_dir), raw_weather(spark, data_dir))
     if dates is not None:

@@ -58,7 +58,9 @@ def read_zones(spark: SparkSession, path: str, fmt: str | None = None) -> DataFr
     """Scan the zone lookup; every column is text, as in the hand-kept file."""
     kind = _format_of(path, fmt)
     if kind == "csv":
-        return spark.read.schema(ZONE_SCHEMA).option("header", True).csv(path)
+        # Columns are matched with the header, so a reordered file fails
+        # instead of swapping its values.
+        return spark.read.schema(ZONE_SCHEMA).option("header", True).option("enforceSchema", False).csv(path)
     return spark.read.schema(ZONE_SCHEMA).parquet(path)
 
 

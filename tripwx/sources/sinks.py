@@ -63,10 +63,10 @@ def export_files(df: DataFrame, path: str, n_files: int = 1) -> int:
 
     Round-robin repartitioning keeps the upstream work fully parallel and
     gives every file an equal share of rows; only the final write runs as
-    ``n_files`` tasks.  Returns the number of rows written, counted while
-    writing.
+    ``n_files`` tasks.  Returns the number of rows written.  They are counted
+    after the shuffle, where a rerun of an upstream task cannot count twice.
     """
     seen = Observation("export")
-    observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    observed.repartition(n_files).write.mode("overwrite").parquet(path)
+    observed = df.repartition(n_files).observe(seen, F.count(F.lit(1)).alias("rows"))
+    observed.write.mode("overwrite").parquet(path)
     return int(seen.get["rows"])

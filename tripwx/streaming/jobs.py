@@ -18,6 +18,7 @@ import dataclasses
 import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,10 +42,22 @@ def stream_path(path: str) -> str:
     return base
 
 
-def trip_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Trip files arriving under ``path`` (a folder or a file pattern)."""
+#: Files that one micro-batch takes at most, so a backlog is worked off in parts.
+FILES_PER_BATCH = 1000
+
+
+def _arrived_schema(spark: SparkSession, path: str):
+    """Schema of the trip files that are there already; before the first one, the declared schema."""
+    try:
+        return spark.read.parquet(path).schema
+    except AnalysisException:
+        return TRIP_SCHEMA
+
+
+def trip_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Trip files arriving under ``path`` (a folder or a file pattern), with all their columns."""
     path = stream_path(path)
-    reader = spark.readStream.schema(TRIP_SCHEMA)
+    reader = spark.readStream.schema(_arrived_schema(spark, path))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
@@ -102,7 +115,7 @@ def read_sink(spark: SparkSession, path: str) -> DataFrame:
 
 def start_enrichment(spark: SparkSession, trips_path: str, zones_path: str, weather_path: str,
                      sink: str, quarantine: str, checkpoint: str, available_now: bool = True,
-                     max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+                     max_files_per_trigger: int | None = FILES_PER_BATCH) -> list[StreamingQuery]:
     """Enrich trips continuously into the Parquet folder ``sink``.
 
     One streaming query reads each arriving file once: every micro-batch is
