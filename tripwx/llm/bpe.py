@@ -32,7 +32,7 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: The same for texts of ASCII characters alone, where the standard module is faster.
 ASCII_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
 #: Words whose tokens a worker keeps; when full it starts afresh.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 #: Words up to this many bytes are merged together in numpy, longer ones alone.
 SHORT = 48
 #: Stands between words where many are matched at once; no byte maps to it.
@@ -260,7 +260,11 @@ def encoder(spec: str) -> Encoder:
 
 
 def token_ids(text: Column, spec: str) -> Column:
-    """Token ids (array<int>) of a text column; a null or empty text has none."""
+    """Token ids (array<int>) of a text column; a null or empty text has none.
+
+    Marked as nondeterministic, though it isn't, so that Spark encodes once
+    where several expressions read the ids, instead of once for each.
+    """
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
@@ -272,7 +276,7 @@ def token_ids(text: Column, spec: str) -> Column:
         ids, ends = np.concatenate(ids), np.concatenate(ends)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
-    return encode(text)
+    return encode.asNondeterministic()(text)
 
 
 def text_of(ids: Column, spec: str) -> Column:
