@@ -259,24 +259,27 @@ def encoder(spec: str) -> Encoder:
     return Encoder(spec)
 
 
-def token_ids(text: Column, spec: str) -> Column:
-    """Token ids (array<int>) of a text column; a null or empty text has none.
+def _encoded(texts: pa.Array, own: Encoder) -> pa.ListArray:
+    whole, ids, ends = texts.to_pylist(), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for a, b in blocks(whole):
+        some, stops = own.encode(whole[a:b])
+        ids.append(some)
+        ends.append(ends[-1][-1] + stops)
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
 
-    Marked as nondeterministic, though it isn't, so that Spark encodes once
-    where several expressions read the ids, instead of once for each.
-    """
+
+def _decoded(arrays: pa.ListArray, own: Encoder) -> pa.Array:
+    return pa.array([own.decode(x.values.to_numpy()) if x.is_valid else "" for x in arrays], pa.string())
+
+
+def token_ids(text: Column, spec: str) -> Column:
+    """Token ids (array<int>) of a text column; a null or empty text has none."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        own, ids, ends = texts.to_pylist(), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for a, b in blocks(own):
-            some, stops = encoder(spec).encode(own[a:b])
-            ids.append(some)
-            ends.append(ends[-1][-1] + stops)
-        ids, ends = np.concatenate(ids), np.concatenate(ends)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+        return _encoded(texts, encoder(spec))
 
-    return encode.asNondeterministic()(text)
+    return encode(text)
 
 
 def text_of(ids: Column, spec: str) -> Column:
@@ -287,7 +290,21 @@ def text_of(ids: Column, spec: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
-        own = encoder(spec)
-        return pa.array([own.decode(x.values.to_numpy()) if x.is_valid else "" for x in arrays], pa.string())
+        return _decoded(arrays, encoder(spec))
 
     return decode(ids)
+
+
+def round_trip(text: Column, spec: str) -> Column:
+    """struct<ids, text>: the token ids of a text, and the text decoded from them.
+
+    Does both in one pass, which reads each text once and keeps one Python
+    worker to a core.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, encoder(spec))
+        return pa.StructArray.from_arrays([ids, _decoded(ids, encoder(spec))], ["ids", "text"])
+
+    return both(text)

@@ -165,21 +165,26 @@ def _blocks(benchmark: DataFrame, text: str, key: str) -> list[bytes]:
     return [*blocks, pickle.dumps(SuffixAutomaton(items))]
 
 
-MATCH = "struct<n_words: long, spans: array<int>, items: array<string>>"
+def _scan(text: Column, packed: bytes, cut: bool) -> Column:
+    """struct<n_words, spans, items, rest>; ``rest`` is the text without the spans if ``cut``, else null.
 
+    Cutting in the same pass keeps one Python worker to a core instead of two.
+    """
 
-def _scan(text: Column, packed: bytes) -> Column:
-    @F.arrow_udf(MATCH)
+    @F.arrow_udf("struct<n_words: long, spans: array<int>, items: array<string>, rest: string>")
     def scan(texts: pa.Array) -> pa.Array:
         own = _loaded(packed)
-        found = [own.scan(t) for t in texts.to_pylist()]
+        whole = texts.to_pylist()
+        found = [own.scan(t) for t in whole]
+        rest = [_cut(t, f[1]) for t, f in zip(whole, found)] if cut else [None] * len(found)
         return pa.StructArray.from_arrays(
             [
                 pa.array([f[0] for f in found], pa.int64()),
                 pa.array([f[1] for f in found], pa.list_(pa.int32())),
                 pa.array([[own.ids[k] for k in f[2]] for f in found], pa.list_(pa.string())),
+                pa.array(rest, pa.string()),
             ],
-            ["n_words", "spans", "items"],
+            ["n_words", "spans", "items", "rest"],
         )
 
     return scan(text)
@@ -199,43 +204,50 @@ def _union(spans: pa.Array) -> pa.Array:
     return pa.array([_merged(s) for s in spans.to_pylist()], pa.list_(pa.int32()))
 
 
-def match(documents: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
+def match(documents: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text", cut: bool = False) -> DataFrame:
     """``documents`` with a struct ``match``: n_words, spans of marked words and ids of matching items.
 
     Spans are word positions, first and end in turn.  A null or empty text has
     no words; an item without words matches nothing; an item id that occurs
-    twice is listed for each row that matches.  A column ``match`` is replaced.
+    twice is listed for each row that matches.  With ``cut``, the struct's rest
+    is the text without marked words.  A column ``match`` is replaced.
     """
-    parts = [_scan(F.col(text), packed) for packed in _blocks(benchmark, item_text, item)]
+    blocks = _blocks(benchmark, item_text, item)
+    parts = [_scan(F.col(text), packed, cut and len(blocks) == 1) for packed in blocks]
     if len(parts) == 1:
         return documents.withColumn("match", parts[0])
     names = [f"_match{k}" for k in range(len(parts))]
     found = documents.withColumns(dict(zip(names, parts)))
     every = lambda field: F.concat(*(F.col(n)[field] for n in names))
-    joined = F.struct(F.col(names[0])["n_words"].alias("n_words"), F.arrow_udf(_union, "array<int>")(every("spans")).alias("spans"), every("items").alias("items"))
+    spans = F.arrow_udf(_union, "array<int>")(every("spans"))
+    rest = F.arrow_udf(_without, "string")(F.col(text), spans) if cut else F.lit(None).cast("string")
+    joined = F.struct(F.col(names[0])["n_words"].alias("n_words"), spans.alias("spans"), every("items").alias("items"), rest.alias("rest"))
     return found.withColumn("match", joined).drop(*names)
 
 
+def _cut(text: str | None, spans: list[int]) -> str | None:
+    """The text without the words in ``spans`` and what stands between them."""
+    if not spans:
+        return text
+    places = [m.span() for m in _WORD.finditer(text)]
+    kept, at = [], 0
+    for first, end in zip(spans[::2], spans[1::2]):
+        kept.append(text[at : places[first][0]])
+        at = places[end - 1][1]
+    return "".join([*kept, text[at:]])
+
+
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    out = texts.to_pylist()
-    for k, own in enumerate(spans.to_pylist()):
-        if own:
-            places = [m.span() for m in _WORD.finditer(out[k])]
-            kept, at = [], 0
-            for first, end in zip(own[::2], own[1::2]):
-                kept.append(out[k][at : places[first][0]])
-                at = places[end - 1][1]
-            out[k] = "".join([*kept, out[k][at:]])
-    return pa.array(out, pa.string())
+    return pa.array([_cut(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, text: str = "text", coverage: float = COVERAGE) -> DataFrame:
     """``documents`` without marked spans; those covered to ``coverage`` or more go as a whole."""
-    found = match(documents, benchmark, text)
+    found = match(documents, benchmark, text, cut=True)
     spans = F.col("match.spans")
     hit = marked_words(spans)
     kept = found.filter((hit == 0) | (hit < coverage * F.col("match.n_words")))
-    return kept.withColumn(text, F.arrow_udf(_without, "string")(F.col(text), spans)).select(documents.columns)
+    return kept.withColumn(text, F.col("match.rest")).select(documents.columns)
 
 
 def marked_words(spans: Column) -> Column:

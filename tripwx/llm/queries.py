@@ -49,12 +49,13 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoded(documents: DataFrame, vocabulary: str) -> DataFrame:
-    ids = documents.select("doc_id", bpe.token_ids(F.col("text"), vocabulary).alias("ids"))
-    return ids.select(
+    both = documents.select("doc_id", bpe.round_trip(F.col("text"), vocabulary).alias("both"))
+    ids = F.col("both.ids")
+    return both.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        digest(F.concat_ws(",", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
-        digest(bpe.text_of(F.col("ids"), vocabulary)).alias("decoded_sha256"),
+        F.size(ids).cast("long").alias("n_tokens"),
+        digest(F.concat_ws(",", ids.cast("array<string>"))).alias("ids_sha256"),
+        digest(F.col("both.text")).alias("decoded_sha256"),
     )
 
 
