@@ -223,8 +223,8 @@ def test_benchmark_passages_by_brute_force(spark, monkeypatch):
             assert set(row["match"]["items"]) == found and row["match"]["n_words"] == len(own)
     long_item = next(t for _, t in items if t and len(t.split()) > 12)
     clean, mixed = "nothing of the kind", " ".join(invented(5, 3)) + " x" * 40
-    kept = decontamination.decontaminate(texts(spark, [clean, long_item, f"{mixed}; {long_item}!"]), benchmark).collect()
-    assert {r["doc_id"]: r["text"] for r in kept} == {0: clean, 2: f"{mixed}; !"}
+    kept = decontamination.decontaminate(texts(spark, [clean, long_item, f"Some Capitals: {mixed}; {long_item.title()}!"]), benchmark).collect()
+    assert {r["doc_id"]: r["text"] for r in kept} == {0: clean, 2: f"Some Capitals: {mixed}; !"}
 
 
 def test_main_text_of_pages(spark):

@@ -27,9 +27,14 @@ AUTOMATON_WORDS = 200_000
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
+def _lowered(text: str) -> str:
+    """The text with A-Z in lower case, every character in its place."""
+    return text.encode().lower().decode()
+
+
 def words(text: str | None) -> list[str]:
     """Words with A-Z in lower case."""
-    return _WORD.findall(text.encode().lower().decode()) if text else []
+    return _WORD.findall(_lowered(text)) if text else []
 
 
 class SuffixAutomaton:
@@ -187,7 +192,8 @@ def _scan(text: Column, packed: bytes, cut: bool) -> Column:
             ["n_words", "spans", "items", "rest"],
         )
 
-    return scan(text)
+    # So marked, filters on the result are not pushed below it, where they would scan every text again.
+    return scan.asNondeterministic()(text)
 
 
 def _merged(spans: list[int]) -> list[int]:
@@ -229,7 +235,7 @@ def _cut(text: str | None, spans: list[int]) -> str | None:
     """The text without the words in ``spans`` and what stands between them."""
     if not spans:
         return text
-    places = [m.span() for m in _WORD.finditer(text)]
+    places = [m.span() for m in _WORD.finditer(_lowered(text))]
     kept, at = [], 0
     for first, end in zip(spans[::2], spans[1::2]):
         kept.append(text[at : places[first][0]])

@@ -106,4 +106,5 @@ def identify(text: Column, dictionaries: dict[str, bytes]) -> Column:
             [pa.array(langs, pa.string()), pa.array(margins), pa.array(margins < MARGIN)], ["lang", "margin", "rejected"]
         )
 
-    return guess(text)
+    # So marked, filters on the result are not pushed below it, where they would compress every text again.
+    return guess.asNondeterministic()(text)
