@@ -69,6 +69,12 @@ def epoch_seconds(col: Column, tz: str) -> Column:
     return F.unix_seconds(_instant(wall_seconds(col), tz))
 
 
+def instant_micros(col: Column, tz: str) -> Column:
+    """As ``epoch_seconds``, in microseconds and with the fraction of a second."""
+    fraction = (F.extract(F.lit("SECOND"), col) * 1_000_000).cast("long") % 1_000_000
+    return epoch_seconds(col, tz) * 1_000_000 + fraction
+
+
 def local_instant(col: Column, tz: str) -> Column:
     """The instant a local wall-clock time denotes, shown again in ``tz``.
 

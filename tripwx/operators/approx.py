@@ -9,7 +9,7 @@ where per-task partial aggregation already gives exact answers cheaply.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Sketch accuracy: the rank error of a quantile is at most n / ACCURACY.
@@ -63,12 +63,10 @@ def approx_top_pickup_zones(clean: DataFrame, share: float = 0.01) -> DataFrame:
     Zone ids form a small key space, so per-task partial counts are already
     a complete and exact frequency sketch: each task sends one row per zone
     it saw, whatever the number of trips.  The cut-off sits at 95% of
-    ``share`` so that a zone right at the threshold is never lost.
+    ``share`` so that a zone right at the threshold is never lost.  The total
+    is the sum of the counts, one row per zone, so the trips are read once.
     """
-    total = clean.select(F.count(F.lit(1))).scalar()
-    counts = (
-        clean.where(F.col("PULocationID").isNotNull())
-        .groupBy("PULocationID")
-        .agg(F.count(F.lit(1)).alias("est_trips"))
-    )
-    return counts.where(F.col("est_trips") >= F.lit(share * 0.95) * total)
+    counts = clean.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("est_trips"))
+    counts = counts.withColumn("_total", F.sum("est_trips").over(Window.partitionBy()))
+    frequent = F.col("PULocationID").isNotNull() & (F.col("est_trips") >= F.lit(share * 0.95) * F.col("_total"))
+    return counts.where(frequent).drop("_total")

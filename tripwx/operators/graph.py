@@ -30,13 +30,13 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10, max
 
     Dangling nodes spread their score evenly over all nodes; the teleport
     term is (1 - damping) / N.  Iterates until the largest change of a score
-    is below ``tol`` and raises if ``max_iter`` steps don't get there.  The rank vector has exactly N rows, so once N is
-    counted it is broadcast when N is within ``max_broadcast_rows``; the
-    action that checks convergence also returns the next step's dangling
-    mass, one number.
+    is below ``tol`` and raises if ``max_iter`` steps don't get there.  The
+    rank vector has exactly N rows, so once N is counted it is broadcast when
+    N is within ``max_broadcast_rows``; the action that checks convergence also returns the next step's dangling
+    mass, one number.  ``edges`` is read several times; pass it checkpointed
+    when it is costly to compute.
     """
     spark = edges.sparkSession
-    edges = edges.checkpoint(eager=True)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("w_out"))
     trans = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")).checkpoint(eager=True)
     nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
@@ -74,7 +74,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10, max
 
 def zone_flow_rank(clean: DataFrame, damping: float = DAMPING) -> DataFrame:
     """Zones with PageRank score and exact weighted out- and in-degree."""
-    edges = flow_edges(clean)
+    edges = flow_edges(clean).checkpoint(eager=True)
     scores = pagerank(edges, damping)
     out_deg = edges.groupBy(F.col("src").alias("id")).agg(F.sum("w").alias("out_trips"))
     in_deg = edges.groupBy(F.col("dst").alias("id")).agg(F.sum("w").alias("in_trips"))

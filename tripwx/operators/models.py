@@ -39,22 +39,25 @@ def trip_duration_model(curated: DataFrame, test_start: str = "2024-12-01", year
     prediction.  Medians minimise absolute error, the measure reported.  The
     baseline predicts the training mean of the trip's pickup hour.
 
-    Fitting is one grouping-sets aggregate over the training trips; its
-    result is small (bands x hours x 2) and is checkpointed, so the trips are
-    read once for fitting and once for scoring.
+    Training trips are first counted per cell and duration, of which there are
+    a bounded number; the grouping sets and exact medians work on those counts.
+    The fitted table is small (bands x hours x 2) and is checkpointed, so the
+    trips are read once for fitting and once for scoring.
     """
     start = dt.date.fromisoformat(test_start)
     rows = curated.where(F.year("pickup_date") == year).withColumn("_band", distance_band(F.col("trip_distance")))
     train = rows.where(F.col("pickup_date") < F.lit(start))
     test = rows.where(F.col("pickup_date") >= F.lit(start))
     keys = ["_band", "pickup_hour", "is_weekend"]
+    counted = train.groupBy(*keys, "trip_duration_min").agg(F.count(F.lit(1)).alias("_trips"))
+    trips = F.sum("_trips")
     fitted = (
-        train.groupingSets([keys, ["_band"], ["pickup_hour"], []], *keys)
+        counted.groupingSets([keys, ["_band"], ["pickup_hour"], []], *keys)
         .agg(
             F.grouping_id().alias("_gid"),
-            _median("trip_duration_min").alias("_median"),
-            F.avg("trip_duration_min").alias("_mean"),
-            F.count(F.lit(1)).alias("_n"),
+            F.percentile("trip_duration_min", 0.5, F.col("_trips")).alias("_median"),
+            (F.sum(F.col("trip_duration_min") * F.col("_trips")) / trips).alias("_mean"),
+            trips.alias("_n"),
         )
         .checkpoint(eager=True)
     )
@@ -165,6 +168,47 @@ def demand_forecast(curated: DataFrame, key: str = "PU_Borough", year: int = 202
     )
 
 
+def demand_forecast_by_zone(clean: DataFrame, year: int = 2024) -> DataFrame:
+    """Hourly trips per pickup zone in December: forecast, real count and last week's.
+
+    The forecast is the zone's mean count at the same weekday and hour from
+    January to November, the estimate with the least squared error.  The
+    trips are read once, into counts per zone and hour.
+    """
+    december, naive_start = dt.date(year, 12, 1), dt.date(year, 11, 24)
+    day = F.to_date("pickup_datetime")
+    counts = (
+        clean.where(F.year("pickup_datetime") == year)
+        .groupBy(F.col("PULocationID").alias("_zone"), day.alias("_date"), F.hour("pickup_datetime").alias("_hour"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .checkpoint(eager=True)
+    )
+    past = [dt.date(year, 1, 1) + dt.timedelta(days=k) for k in range((december - dt.date(year, 1, 1)).days)]
+    # Days of each weekday in the months learned from; Spark's weekdays begin with Sunday = 1.
+    days = F.lit([float(sum(d.isoweekday() % 7 == k for d in past)) for k in range(7)])
+    last_week = (F.col("_date") >= F.lit(naive_start)) & (F.col("_date") < F.lit(naive_start + dt.timedelta(days=7)))
+    learnt = (
+        counts.where(F.col("_date") < F.lit(december))
+        .groupBy(F.col("_zone").alias("_z"), F.dayofweek("_date").alias("_w"), F.col("_hour").alias("_h"))
+        .agg(F.sum("_n").alias("_sum"), F.sum(F.when(last_week, F.col("_n"))).alias("_naive"))
+    )
+    first, last = (F.lit(f"{year}-12-{d}:00:00").cast("timestamp_ntz") for d in ("01 00", "31 23"))
+    grid = counts.select(F.col("_zone").alias("PULocationID")).distinct().select(
+        "PULocationID", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
+    )
+    hour = F.hour("hour_start")
+    real = F.col("PULocationID").eqNullSafe(F.col("_zone")) & (F.to_date("hour_start") == F.col("_date")) & (hour == F.col("_hour"))
+    alike = F.col("PULocationID").eqNullSafe(F.col("_z")) & (F.dayofweek("hour_start") == F.col("_w")) & (hour == F.col("_h"))
+    joined = grid.join(counts, real, "left").join(learnt, alike, "left")
+    return joined.select(
+        "PULocationID",
+        "hour_start",
+        F.coalesce("_n", F.lit(0)).cast("long").alias("n_trips"),
+        F.coalesce("_naive", F.lit(0)).cast("long").alias("naive_trips"),
+        (F.coalesce("_sum", F.lit(0)) / days[F.dayofweek("hour_start") - 1]).alias("forecast"),
+    )
+
+
 def weekly_shape(curated: DataFrame) -> DataFrame:
     """Per pickup zone: trips and its share of trips in each of the 168
     weekday-hours, as a 168-long array."""

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tripwx.config import DEFAULTS, JobSettings
 from tripwx.functions.timefns import duration_minutes, dst_edge
 from tripwx.operators.joins import broadcast_if_small
-from tripwx.operators.zones import zone_id
+from tripwx.operators.zones import ZONE_KEY, add_calendar, zone_id
 from tripwx.schemas import REQUIRED_TRIP_COLUMNS
 
 
@@ -191,12 +191,24 @@ def count_of(df: DataFrame):
     return df.select(F.count(F.lit(1))).scalar()
 
 
-def join_fanout_counts(spark: SparkSession, clean: DataFrame, zoned: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Rows before and after the zone and weather joins, in one row."""
-    return spark.range(1).select(
-        count_of(clean).alias("clean_rows"),
-        count_of(zoned).alias("zone_rows"),
-        count_of(enriched).alias("weather_rows"),
+def join_fanout_counts(clean: DataFrame, zone_lookup: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Rows before and after the zone and weather joins, in one row.
+
+    A trip meets every row with its zone id, then every reading of its hour.
+    Trips are counted once per zone and hour, and each count is multiplied by
+    the rows it meets, so the joins themselves never run.
+    """
+    trips = add_calendar(clean).groupBy("PULocationID", "pickup_date", "pickup_hour").agg(F.count(F.lit(1)).alias("_n"))
+    zone_rows = zone_lookup.groupBy(ZONE_KEY).agg(F.count(F.lit(1)).alias("_zones"))
+    readings = hourly.groupBy("weather_date", "weather_hour").agg(F.count(F.lit(1)).alias("_readings"))
+    met = trips.join(zone_rows, trips["PULocationID"] == zone_rows[ZONE_KEY], "left").join(
+        readings, (trips["pickup_date"] == readings["weather_date"]) & (trips["pickup_hour"] == readings["weather_hour"]), "left"
+    )
+    after_zones = F.col("_n") * F.coalesce("_zones", F.lit(1))
+    after_weather = after_zones * F.coalesce("_readings", F.lit(1))
+    total = lambda rows: F.coalesce(F.sum(rows), F.lit(0))
+    return met.agg(
+        total(F.col("_n")).alias("clean_rows"), total(after_zones).alias("zone_rows"), total(after_weather).alias("weather_rows")
     )
 
 
@@ -262,17 +274,16 @@ def profile_coverage(spark: SparkSession, hourly: DataFrame) -> DataFrame:
     )
 
 
-def mart_totals_check(spark: SparkSession, staging: DataFrame, mart: DataFrame) -> DataFrame:
-    """Does the location mart account for every staging row?"""
-    staging_rows = count_of(staging)
+def mart_totals_check(staging: DataFrame, mart: DataFrame) -> DataFrame:
+    """Does the location mart account for every staging row?  Reads the staging rows once."""
+    per_location = staging.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("_n"))
+    found = per_location.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("staging_rows"), F.count(F.lit(1)).alias("distinct_locations"))
     mart_trips = mart.select(F.sum("total_trips")).scalar()
-    mart_rows = count_of(mart)
-    distinct_locations = count_of(staging.select("PULocationID").distinct())
-    out = spark.range(1).select(
-        staging_rows.alias("staging_rows"),
+    out = found.select(
+        "staging_rows",
         mart_trips.cast("long").alias("mart_trips"),
-        mart_rows.alias("mart_rows"),
-        distinct_locations.alias("distinct_locations"),
+        count_of(mart).alias("mart_rows"),
+        "distinct_locations",
     )
     return out.withColumn(
         "passed",

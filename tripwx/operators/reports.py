@@ -222,16 +222,12 @@ def monthly_zone_trend(curated: DataFrame) -> DataFrame:
     """Trips per pickup zone and month with the change from the month before."""
     month = F.trunc("pickup_date", "month").alias("month")
     counts = curated.groupBy("PULocationID", month).agg(F.count(F.lit(1)).alias("n_trips"))
-    prev = counts.select(
-        F.col("PULocationID").alias("_pz"),
-        F.add_months(F.col("month"), 1).alias("_pm"),
-        F.col("n_trips").alias("_prev"),
-    )
-    cond = counts["PULocationID"].eqNullSafe(prev["_pz"]) & (counts["month"] == prev["_pm"])
-    joined = counts.join(prev, cond, "left")
+    zone = Window.partitionBy("PULocationID").orderBy("month")
+    adjacent = F.lag("month").over(zone) == F.add_months("month", -1)
+    with_prev = counts.withColumn("_prev", F.when(adjacent, F.lag("n_trips").over(zone)))
     prev_n = F.coalesce(F.col("_prev"), F.lit(0)).cast("long")
     change = F.when(prev_n != 0, F.lit(100.0) * (F.col("n_trips") - prev_n) / prev_n)
-    return joined.select("PULocationID", "month", "n_trips", prev_n.alias("prev_n_trips"), change.alias("change_pct"))
+    return with_prev.select("PULocationID", "month", "n_trips", prev_n.alias("prev_n_trips"), change.alias("change_pct"))
 
 
 def rolling_daily_demand(curated: DataFrame) -> DataFrame:
@@ -329,16 +325,10 @@ def demand_temperature_correlation(curated: DataFrame, hourly: DataFrame) -> Dat
     s_tt = stats.select(F.col("stt") - F.col("n") * F.col("t_mean") * F.col("t_mean")).scalar()
     counts = curated.groupBy("PU_Borough", "pickup_date", "pickup_hour").agg(F.count(F.lit(1)).alias("y"))
     cond = (counts["pickup_date"] == hours["weather_date"]) & (counts["pickup_hour"] == hours["weather_hour"])
-    matched = counts.join(hours, cond, "inner")
-    sums = matched.groupBy("PU_Borough").agg(
-        F.sum("y").cast("double").alias("sy"),
-        F.sum(F.col("y").cast("double") * F.col("y")).alias("syy"),
-        F.sum(F.col("y") * (F.col("t") - t_mean)).alias("syt"),
-    )
-    # Boroughs come from the hourly counts, so the trips are aggregated once.
-    boroughs = counts.select("PU_Borough").distinct()
-    joined = boroughs.join(sums, boroughs["PU_Borough"].eqNullSafe(sums["PU_Borough"]), "left").select(
-        boroughs["PU_Borough"], "sy", "syy", "syt"
+    # Trips in hours without a reading keep their borough but add nothing.
+    y = F.when(F.col("t").isNotNull(), F.col("y").cast("double"))
+    joined = counts.join(hours, cond, "left").groupBy("PU_Borough").agg(
+        F.sum(y).alias("sy"), F.sum(y * y).alias("syy"), F.sum(y * (F.col("t") - t_mean)).alias("syt")
     )
     sy = F.coalesce(F.col("sy"), F.lit(0.0))
     syy = F.coalesce(F.col("syy"), F.lit(0.0))

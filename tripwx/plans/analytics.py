@@ -51,3 +51,9 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """December hourly demand forecast per borough against a last-week baseline."""
     checkpoint_root(spark)
     return models.demand_forecast(curate_trips(spark, data_dir))
+
+
+def demand_forecast_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """December forecast of every pickup zone's hourly trips, beside the real and last week's counts."""
+    checkpoint_root(spark)
+    return models.demand_forecast_by_zone(cleaning.clean_trips(raw_trips(spark, data_dir)))

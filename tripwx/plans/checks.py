@@ -68,9 +68,8 @@ def zone_id_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_fanout_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts before and after the zone and weather joins."""
     clean = cleaning.clean_trips(raw_trips(spark, data_dir))
-    zoned = zones.trips_with_zones(clean, raw_zones(spark, data_dir))
-    enriched = enrich.enrich_trips(zoned, weather.flatten_hourly(raw_weather(spark, data_dir)))
-    return quality.join_fanout_counts(spark, clean, zoned, enriched)
+    lookup = zones.zone_lookup(raw_zones(spark, data_dir))
+    return quality.join_fanout_counts(clean, lookup, weather.flatten_hourly(raw_weather(spark, data_dir)))
 
 
 def unmatched_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +176,7 @@ def mart_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     mart = build_models(spark, data_dir)
     staging = enrich.staging_view(enrich_from(raw_trips(spark, data_dir), raw_zones(spark, data_dir), raw_weather(spark, data_dir)))
-    return quality.mart_totals_check(spark, staging, mart)
+    return quality.mart_totals_check(staging, mart)
 
 
 def condition_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,24 +13,21 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripwx.operators import cleaning, enrich, quality, weather, zones
+from tripwx.operators import cleaning, enrich, feed, quality, weather, zones
 from tripwx.plans.core import raw_trips, raw_weather, raw_zones, curate_from, enrich_from
 from tripwx.sources import sinks
-from tripwx.sources.readers import input_paths, read_trips, read_weather, read_zones
+from tripwx.sources.readers import input_paths, read_reports, read_trips, read_weather, read_zones
 from tripwx.sources.storage import fresh_path, output_root
 
 log = logging.getLogger(__name__)
 
 TABLE = "taxi_weather"
+ALL_TABLE = "taxi_weather_all_sources"
 STAGING_VIEW = "stg_taxi_weather"
 MART_TABLE = "mart_trips_summary"
 NOT_NULL_FAILURES = "pickup_not_null_failures"
 
 
-def _staged_path(spark: SparkSession, name: str) -> str:
-    return f"{output_root(spark)}/staging/{name}"
-
-
 def _table_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/tables/{name}"
 
@@ -43,10 +40,10 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled full refresh: read, check, enrich, stage, publish, report.
 
     The required trip columns are checked before any row is read; all other
-    columns of the trip files pass through.  Enriched trips replace the staged
-    dataset, which then replaces table ``taxi_weather``.  Raw rows are counted
+    columns of the trip files pass through.  Enriched trips are written once,
+    as the dataset that table ``taxi_weather`` then shows.  Raw rows are counted
     from the files' footers, so filters still reach the scan; clean rows are
-    observed during the staging write.
+    observed during the write.
     """
     paths = input_paths(data_dir)
     # The files' own schema comes from their footers; no row is read before
@@ -56,9 +53,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = cleaning.clean_trips(raw).observe(clean_seen, F.count(F.lit(1)).alias("n"))
     zoned = zones.trips_with_zones(clean, read_zones(spark, paths["taxi_zones"]))
     enriched = enrich.enrich_trips(zoned, weather.flatten_hourly(read_weather(spark, paths["weather_feed"])))
-    staged = _staged_path(spark, TABLE)
-    sinks.write_dataset(enriched, staged)
-    table = sinks.publish_table(spark, staged, TABLE, _table_path(spark, TABLE))
+    table = sinks.publish_table(enriched, TABLE, _table_path(spark, TABLE))
     sinks.show_sample(table)
     row_count = table.count()
     values = (raw.count(), int(clean_seen.get["n"]), row_count, len(table.columns))
@@ -66,14 +61,29 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_table(spark: SparkSession, data_dir: str, name: str = TABLE) -> DataFrame:
-    """Stage enriched trips and create or replace table ``name`` from them."""
-    staged = _staged_path(spark, name)
-    sinks.write_dataset(enrich_from(raw_trips(spark, data_dir), raw_zones(spark, data_dir), raw_weather(spark, data_dir)), staged)
-    table = sinks.publish_table(spark, staged, name, _table_path(spark, name))
+    """Write enriched trips and create or replace table ``name`` from them."""
+    enriched = enrich_from(raw_trips(spark, data_dir), raw_zones(spark, data_dir), raw_weather(spark, data_dir))
+    table = sinks.publish_table(enriched, name, _table_path(spark, name))
     sinks.show_sample(table)
     return _one_row(spark, (name, table.count(), len(table.columns)), "table_name string, row_count bigint, column_count int")
 
 
+def multi_source_refresh(spark: SparkSession, data_dir: str, name: str = ALL_TABLE) -> DataFrame:
+    """Publish enriched trips of the trip files and of the live reports as one table.
+
+    Reports count once per trip, as last received.  The columns are those of
+    enriched trips, then trip_id, zone_entry_fee and source ('file' or 'feed');
+    columns that a source lacks are NULL in its rows.
+    """
+    filed = cleaning.in_wall_clock(cleaning.clean_trips(raw_trips(spark, data_dir))).withColumn("source", F.lit("file"))
+    reported = feed.clean_reports(read_reports(spark, data_dir)).withColumn("source", F.lit("feed"))
+    both = filed.unionByName(reported, allowMissingColumns=True)
+    enriched = enrich.enrich_trips(zones.trips_with_zones(both, raw_zones(spark, data_dir)), weather.flatten_hourly(raw_weather(spark, data_dir)))
+    added = ["trip_id", "zone_entry_fee", "source"]
+    ordered = enriched.select(*[c for c in enriched.columns if c not in added], *added)
+    return sinks.publish_table(ordered, name, _table_path(spark, name))
+
+
 def describe_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column positions, names, types and nullability of the published table.
 
@@ -168,9 +178,7 @@ def notebook_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     report.write.mode("overwrite").format("parquet").option(
         "path", _table_path(spark, "stage_null_report")).saveAsTable("stage_null_report")
     curated = curate_from(trips, zone_rows, docs)
-    staged = _staged_path(spark, "curated_" + TABLE)
-    sinks.write_dataset(curated, staged)
-    table = sinks.publish_table(spark, staged, TABLE, _table_path(spark, TABLE))
+    table = sinks.publish_table(curated, TABLE, _table_path(spark, TABLE))
     # The one-file export copies the published table, so the enrichment is
     # not computed a second time.
     target = f"{output_root(spark)}/exports/curated_single"

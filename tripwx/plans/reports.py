@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwx.operators import cleaning, reports, weather, zones
+from tripwx.operators import activity, cleaning, reports, weather, zones
 from tripwx.plans.core import raw_trips, raw_weather, raw_zones, curate_trips, enrich_trips
 from tripwx.sources.storage import checkpoint_root
 
@@ -112,6 +112,17 @@ def top_routes(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return reports.top_routes(cleaning.clean_trips(raw_trips(spark, data_dir)), k)
 
 
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak and mean number of taxis carrying passengers, per clock hour."""
+    return activity.trips_under_way(cleaning.clean_trips(raw_trips(spark, data_dir)))
+
+
+def route_outlier_trips(spark: SparkSession, data_dir: str, factor: float = 5.0) -> DataFrame:
+    """Trips far longer, slower or dearer than usual on their route."""
+    checkpoint_root(spark)
+    return activity.route_outlier_trips(cleaning.clean_trips(raw_trips(spark, data_dir)), factor)
+
+
 def demand_temperature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of hourly trip counts with temperature per borough."""
     return reports.demand_temperature_correlation(_curated(spark, data_dir), _hourly(spark, data_dir))

@@ -18,6 +18,8 @@ from tripwx.schemas import TRIP_SCHEMA, WEATHER_SCHEMA, ZONE_SCHEMA
 TRIP_FILE = "trip_records.parquet"
 ZONE_FILE = "taxi_zones.parquet"
 WEATHER_FILE = "weather_feed.parquet"
+# Live trip reports, which only some folders hold.
+FEED_FILE = "trip_feed.parquet"
 
 
 def input_paths(data_dir: str) -> dict[str, str]:
@@ -54,6 +56,11 @@ def read_trips_declared(spark: SparkSession, path: str) -> DataFrame:
     return read_trips(spark, path, TRIP_SCHEMA)
 
 
+def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan the live trip reports of an input folder, with the files' own schema."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{FEED_FILE}")
+
+
 def read_zones(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Scan the zone lookup; every column is text, as in the hand-kept file."""
     kind = _format_of(path, fmt)

@@ -12,23 +12,29 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
+from tripwx.sources.storage import fresh_path
 
-def write_dataset(df: DataFrame, path: str) -> None:
-    """Replace an unpartitioned Parquet dataset with the rows of ``df``."""
-    df.write.mode("overwrite").parquet(path)
+log = logging.getLogger(__name__)
 
 
-def publish_table(spark: SparkSession, dataset_path: str, name: str, table_path: str) -> DataFrame:
-    """Create or replace catalog table ``name`` from a staged Parquet dataset.
+def publish_table(df: DataFrame, name: str, folder: str) -> DataFrame:
+    """Write ``df`` once as a new dataset in ``folder`` and make it table ``name``.
 
-    The table is an external Parquet table at ``table_path`` holding exactly
-    the dataset's rows, column names and types; publishing the same dataset
-    twice gives the same table.
+    The table moves to the new dataset when that is complete, so a run that
+    stops earlier leaves the old table readable.  Earlier datasets stay in
+    ``folder`` for readers still at work, until the storage's retention rule
+    removes them.
     """
-    staged = spark.read.parquet(dataset_path)
-    staged.write.mode("overwrite").format("parquet").option("path", table_path).saveAsTable(name)
+    spark = df.sparkSession
+    path = fresh_path(folder, "version")
+    df.write.parquet(path)
+    if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(path).schema:
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path, "parquet")
     return spark.table(name)
 
 
