@@ -3,7 +3,9 @@ join, filters and column pruning reach the scan, and no Python runs per row."""
 
 from __future__ import annotations
 
-from tripwx.plans import core, reports
+import pytest
+
+from tripwx.plans import analytics, checks, core, reports
 
 
 def _plan(df) -> str:
@@ -50,3 +52,11 @@ def test_cleaning_filter_converts_each_time_once(spark, sf001):
     # One zone conversion per trip end, and no per-row rounding in the filter.
     assert condition.count("to_utc_timestamp") == 2
     assert "round(" not in condition
+
+
+@pytest.mark.parametrize(
+    "job", [analytics.approx_top_pickup_zones, checks.join_fanout_counts, reports.monthly_zone_trend, reports.demand_temperature_correlation]
+)
+def test_trips_are_scanned_once(spark, sf001, job):
+    scans = [b for b in _formatted(job(spark, sf001)).split("\n\n") if "Scan parquet" in b and "trip_records" in b]
+    assert len(scans) == 1
