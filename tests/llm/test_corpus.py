@@ -106,6 +106,20 @@ def test_secrets_and_the_blob_ledger(spark):
     assert secret_scan.scan_unseen(more, ["doc_id"], "text", ledger).count() == 1
 
 
+def test_null_and_repeated_keys(spark):
+    # A made-up credential.
+    secret, other = "token = abcdefgh", "some other words"
+    rows = [(1, secret), (1, secret), (1, other), (None, "token = zzzzzzzz"), (None, secret), (2, other)]
+    df = spark.createDataFrame(rows, TEXT)
+    found, ledger = secret_scan.findings(df, ["doc_id"], "text")
+    assert sorted(len(r["spans"]) for r in found.collect()) == [0, 0, 1, 1, 1, 1]
+    assert ledger.count() == 3
+    kept = simhash.keep_first(spark.createDataFrame([(3, secret), (3, secret), (4, secret), (None, other), (None, other), (5, "apart from those")], TEXT))
+    assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 0, 3, 5]
+    pages = spark.createDataFrame([(k, None, f"<p>page {t}") for k, t in ((1, "a"), (1, "b"), (None, "c"))], "page_id long, url string, html string")
+    assert sorted((r["page_id"] or 0, r["text"]) for r in main_text.main_text(pages).collect()) == [(0, "page c"), (1, "page a"), (1, "page b")]
+
+
 def test_language_of_held_out_texts(spark):
     words = {"aa": ["the", "and", "with", "from", "that"], "bb": ["der", "und", "mit", "nicht", "dass"], "cc": ["les", "dans", "avec", "pour", "elle"]}
     rng = random.Random(5)

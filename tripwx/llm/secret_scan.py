@@ -79,17 +79,20 @@ def address(versions: DataFrame, content: str) -> DataFrame:
 def scan_unseen(versions: DataFrame, keys: list[str], content: str, ledger: DataFrame | None = None) -> DataFrame:
     """New ledger rows (blob, rules, spans) for blobs that ``ledger`` lacks under the present rules.
 
-    ``keys`` identify a row of ``versions``.  One row per blob is chosen by its
-    keys alone, so contents are dealt out once and never grouped.
+    One version per blob is chosen by its ``keys`` alone, so contents are dealt
+    out once and never grouped.  Keys may be null or repeated: the blob is
+    compared too, and of rows that agree in all of it one is recorded.
     """
     light = address(versions, content).select("blob", F.struct(*keys).alias("version"))
     if ledger is not None:
         light = light.join(ledger.filter(F.col("rules") == VERSION), "blob", "left_anti")
-    chosen = light.groupBy("blob").agg(F.min("version").alias("version")).select("blob", "version.*")
-    texts = versions.select(*keys, F.coalesce(content, F.lit("")).alias("_content"))
+    chosen = light.groupBy("blob").agg(F.min("version").alias("_version")).withColumnRenamed("blob", "_blob")
+    texts = address(versions, content).select("blob", F.struct(*keys).alias("version"), F.coalesce(content, F.lit("")).alias("_content"))
+    same = (F.col("blob") == F.col("_blob")) & F.col("version").eqNullSafe(F.col("_version"))
     return (
-        texts.join(chosen.hint("shuffle_hash"), keys)
+        texts.join(chosen.hint("shuffle_hash"), same)
         .select("blob", F.lit(VERSION).alias("rules"), secrets_in(F.col("_content")).alias("spans"))
+        .dropDuplicates(["blob"])
     )
 
 

@@ -185,7 +185,16 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
 
 
 def keep_first(documents: DataFrame, text: str = "text", key: str = "doc_id", size: int = WORDS, radius: int = RADIUS) -> DataFrame:
-    """``documents`` with only the first document of every near-duplicate group."""
-    found = near_duplicates(documents, text, key, size, radius)
-    first = found.filter(F.col(key) == F.col("component_id")).select(key)
-    return documents.join(first.hint("shuffle_hash"), key, "left_semi")
+    """``documents`` with only the first document of every near-duplicate group.
+
+    Rows that repeat an id count as one document, of which one row stays.  Rows
+    without an id cannot be told apart and all stay.
+    """
+    found = near_duplicates(documents, text, key, size, radius).filter(F.col(key).isNotNull())
+    later = F.every(F.col(key) != F.col("component_id"))
+    gone = saved(found.groupBy(key).agg(later.alias("later"), F.count("*").alias("rows")).filter("later or rows > 1"), "near-duplicates")
+    kept = documents.join(gone.select(key).hint("shuffle_hash"), key, "left_anti")
+    repeated = gone.filter("not later").select(key)
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(documents.join(repeated.hint("shuffle_hash"), key, "left_semi").dropDuplicates([key]))
