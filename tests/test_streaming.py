@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from tripwx.operators import cleaning
 from tripwx.plans import core
 from tripwx.sources.readers import input_paths
 from tripwx.streaming import jobs
-from tripwx.streaming.updates import current_table, start_update_log
+from tripwx.streaming.updates import batches, start_table
 
 
 def _multiset(df):
@@ -55,19 +56,29 @@ def test_enrichment_resumes_exactly_once(spark, sf001, scratch_dir):
     assert _multiset(jobs.read_sink(spark, quarantine)) == _multiset(cleaning.rejected_trips(raw))
 
 
-def test_update_log_resumes_exactly_once(spark, sf001, scratch_dir):
+def test_table_is_current_after_every_restart(spark, sf001, scratch_dir):
     raw, parts = _split_trips(spark, sf001, scratch_dir)
     inbox = os.path.join(scratch_dir, "inbox")
     os.makedirs(inbox)
-    log, ckpt = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "ckpt")
+    folder, ckpt, table = os.path.join(scratch_dir, "counts"), os.path.join(scratch_dir, "ckpt"), f"counts_{uuid.uuid4().hex}"
     for i, part in enumerate(parts):
         _land(spark, part, inbox, f"p{i}")
         agg = jobs.quality_aggregate(jobs.trip_stream(spark, inbox, max_files_per_trigger=1))
-        start_update_log(agg, log, ckpt).awaitTermination()
-    got = current_table(spark, log, ["outcome"], agg.schema)
-    expected = cleaning.with_outcome(raw).groupBy("outcome").agg(F.count(F.lit(1)).alias("n_rows"))
-    assert _multiset(got) == _multiset(expected)
-    assert got.agg(F.sum("n_rows")).first()[0] == raw.count()
+        start_table(agg, table, folder, ckpt).awaitTermination()
+        expected = cleaning.with_outcome(spark.read.parquet(inbox)).groupBy("outcome").agg(F.count(F.lit(1)).alias("n_rows"))
+        assert _multiset(spark.table(table)) == _multiset(expected)
+    assert spark.table(table).agg(F.sum("n_rows")).first()[0] == raw.count()
+
+
+def test_named_run_goes_on_where_it_stopped(spark, sf001):
+    run = uuid.uuid4().hex
+    first = _multiset(jobs.weather_upsert(spark, sf001, run=run))
+    home, _ = jobs._run_home(spark, "weather_upsert", sf001, run)
+    done = batches(spark, home)
+    spark.sql(f"DROP TABLE `streamed_weather_upsert_{run}`")
+    assert _multiset(jobs.weather_upsert(spark, sf001, run=run)) == first
+    assert batches(spark, home) == done
+    assert _multiset(spark.table(f"`streamed_weather_upsert_{run}`")) == first
 
 
 def test_streaming_jobs_equal_batch(spark, sf001):

@@ -11,6 +11,7 @@ cluster configuration.  Sample rows and other reports of a job are logged.
 
     python -m tripwx partitioned_refresh /data/taxi/2024 --dates 2024-03-01,2024-03-02
     python -m tripwx export_compacted /data/taxi/2024 --n-files 4
+    python -m tripwx streaming_location_summary /data/taxi/2024 --run nightly
 """
 
 from __future__ import annotations
@@ -49,13 +50,14 @@ def main(argv=None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing (default 20)")
     parser.add_argument("--dates", help="comma-separated pickup dates, for jobs that rebuild single dates")
     parser.add_argument("--n-files", type=int, help="number of files, for jobs that export")
+    parser.add_argument("--run", help="name of a streaming run, which goes on where its last call stopped")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tripwx").setLevel(logging.INFO)
     job = find_job(args.job)
     if job is None:
         parser.error(f"unknown job {args.job!r}")
-    options = {"dates": args.dates.split(",") if args.dates else None, "n_files": args.n_files}
+    options = {"dates": args.dates.split(",") if args.dates else None, "n_files": args.n_files, "run": args.run}
     options = {name: value for name, value in options.items() if value is not None}
     if unknown := options.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{args.job} has no option {', '.join(sorted(unknown))}")

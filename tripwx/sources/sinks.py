@@ -25,9 +25,13 @@ def publish_table(df: DataFrame, name: str, folder: str) -> DataFrame:
     ``folder`` for readers still at work, until the storage's retention rule
     removes them.
     """
-    spark = df.sparkSession
     path = fresh_path(folder, "version")
     df.write.parquet(path)
+    return point_table(df.sparkSession, name, path)
+
+
+def point_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Make table ``name`` show the dataset at ``path``."""
     if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(path).schema:
         location = path.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")

@@ -3,13 +3,15 @@
 Trip files are read as a stream with the declared schema; the zone lookup and
 the weather readings are fixed tables read in full before the first trip.
 No watermark is set: trips arrive hours to weeks late and every one must
-count, so aggregates keep their keys in Spark's state store and publish
-changed keys through an update log (see ``tripwx.streaming.updates``).
+count, so aggregates keep their keys in Spark's state store and publish a
+current table after every batch (see ``tripwx.streaming.updates``).
 
 Each ``start_*`` function takes explicit sink and checkpoint folders, which
 is how a deployment resumes exactly once after a stop.  The ``(spark,
-data_dir)`` jobs run a stream to completion over the current files into a
-fresh run folder and return the final table.
+data_dir)`` jobs run a stream to completion over the current files and return
+the final table.  Given a ``run`` name they keep sink, checkpoint and table
+under it, and go on where the last call of that name stopped; without one they
+start afresh.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from tripwx.operators.joins import broadcast_if_small
 from tripwx.schemas import TRIP_SCHEMA, WEATHER_SCHEMA
 from tripwx.sources.readers import input_paths, read_weather, read_zones
 from tripwx.sources.storage import checkpoint_root, output_root
-from tripwx.streaming.updates import current_table, start_update_log
+from tripwx.streaming.updates import current_table, start_table
 
 
 def stream_path(path: str) -> str:
@@ -196,8 +198,9 @@ def summary_aggregate(enriched: DataFrame) -> DataFrame:
     return enrich.location_summary(enrich.staging_view(enriched))
 
 
-def _run_home(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
-    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:8] + "-" + uuid.uuid4().hex[:8]
+def _run_home(spark: SparkSession, name: str, data_dir: str, run: str | None) -> tuple[str, str]:
+    """Sink and checkpoint folder of a named run, or of a new one."""
+    tag = run or hashlib.sha1(data_dir.encode()).hexdigest()[:8] + "-" + uuid.uuid4().hex[:8]
     return f"{output_root(spark)}/streams/{name}/{tag}", f"{checkpoint_root(spark)}/streams/{name}/{tag}"
 
 
@@ -208,59 +211,61 @@ def _finish(queries) -> None:
             raise q.exception()
 
 
-def streaming_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_enrichment(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Enriched trips produced by the streaming job over the current trip files."""
     paths = input_paths(data_dir)
-    home, ckpt = _run_home(spark, "enrichment", data_dir)
+    home, ckpt = _run_home(spark, "enrichment", data_dir, run)
     _finish(start_enrichment(spark, paths["trip_records"], paths["taxi_zones"], paths["weather_feed"],
                              f"{home}/enriched", f"{home}/quarantine", ckpt))
     return read_sink(spark, f"{home}/enriched")
 
 
-def _aggregate_job(spark: SparkSession, name: str, data_dir: str, aggregate: DataFrame, keys: list[str]) -> DataFrame:
-    home, ckpt = _run_home(spark, name, data_dir)
-    _finish([start_update_log(aggregate, f"{home}/log", ckpt)])
-    return current_table(spark, f"{home}/log", keys, aggregate.schema)
+def _aggregate_job(spark: SparkSession, name: str, data_dir: str, aggregate: DataFrame, run: str | None) -> DataFrame:
+    """Keeps table ``streamed_<name>`` (of a named run: ``streamed_<name>_<run>``) current and returns it."""
+    home, ckpt = _run_home(spark, name, data_dir, run)
+    table = f"`streamed_{name}_{run}`" if run else f"streamed_{name}"
+    _finish([start_table(aggregate, table, home, ckpt)])
+    return current_table(spark, table, home, aggregate.schema)
 
 
-def streaming_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_hourly_demand(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Trips per pickup zone per clock hour, kept current from the trip stream."""
     agg = hourly_demand_aggregate(trip_stream(spark, input_paths(data_dir)["trip_records"]))
-    return _aggregate_job(spark, "hourly_demand", data_dir, agg, ["PULocationID", "window_start"])
+    return _aggregate_job(spark, "hourly_demand", data_dir, agg, run)
 
 
-def streaming_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_quality_counts(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Running counts of kept and rejected trips by reason."""
     agg = quality_aggregate(trip_stream(spark, input_paths(data_dir)["trip_records"]))
-    return _aggregate_job(spark, "quality_counts", data_dir, agg, ["outcome"])
+    return _aggregate_job(spark, "quality_counts", data_dir, agg, run)
 
 
-def streaming_weather_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_weather_profile(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """The weekday-hour temperature profile kept current as documents arrive."""
     agg = profile_aggregate(weather_stream(spark, input_paths(data_dir)["weather_feed"]))
-    return _aggregate_job(spark, "weather_profile", data_dir, agg, ["pattern_dow", "pattern_hour"])
+    return _aggregate_job(spark, "weather_profile", data_dir, agg, run)
 
 
-def weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_upsert(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """One current reading per hour, merged from the weather documents."""
     agg = readings_aggregate(weather_stream(spark, input_paths(data_dir)["weather_feed"]))
-    return _aggregate_job(spark, "weather_upsert", data_dir, agg, ["datetime_epoch"])
+    return _aggregate_job(spark, "weather_upsert", data_dir, agg, run)
 
 
-def streaming_location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_location_summary(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """The per-pickup-location mart kept current from the enriched trip stream."""
     paths = input_paths(data_dir)
     checkpoint_root(spark)
     lookups = prepare_lookups(read_zones(spark, paths["taxi_zones"]), read_weather(spark, paths["weather_feed"]))
     enriched = enrich_stream(trip_stream(spark, paths["trip_records"]), lookups)
-    return _aggregate_job(spark, "location_summary", data_dir, summary_aggregate(enriched), ["PULocationID"])
+    return _aggregate_job(spark, "location_summary", data_dir, summary_aggregate(enriched), run)
 
 
-def streaming_late_trip_alerts(spark: SparkSession, data_dir: str, delay_minutes: float = 60.0) -> DataFrame:
+def streaming_late_trip_alerts(spark: SparkSession, data_dir: str, delay_minutes: float = 60.0, run: str | None = None) -> DataFrame:
     """Clean trips that arrived more than ``delay_minutes`` after a newer trip."""
     from tripwx.streaming.alerts import start_late_alerts
 
-    home, ckpt = _run_home(spark, "late_alerts", data_dir)
+    home, ckpt = _run_home(spark, "late_alerts", data_dir, run)
     stream = trip_stream(spark, input_paths(data_dir)["trip_records"])
     _finish([start_late_alerts(spark, stream, f"{home}/alerts", f"{home}/marks", ckpt, delay_minutes)])
     return spark.read.parquet(f"{home}/alerts").drop("batch_id")

@@ -1,56 +1,68 @@
-"""Exactly-once upkeep of streaming aggregates as an update log.
-
-A streaming aggregate in update mode emits, per micro-batch, only the keys
-whose values changed, with their new totals.  Each micro-batch is written to
-its own ``batch_id=N`` folder, replacing whatever an interrupted attempt of
-the same batch left there, so a restart that replays a batch writes the same
-files again.  The current table is the newest row per key over the log,
-computed by a distributed aggregate; writes per batch grow with the changed
-keys, not with the table.
+"""Exactly-once upkeep of streaming aggregates as current tables.
+
+After every micro-batch the whole aggregate, taken from Spark's state store,
+becomes a new dataset in its own ``batch_id=N`` folder, and the catalog table
+moves to it.  So the table is current after each batch, and reading it never
+depends on how many batches there were.  A restart that replays a batch
+replaces the same folder.  Writes per batch grow with the table, which is why
+this suits aggregates whose keys are bounded by zones and calendar.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-BATCH = "batch_id"
+from tripwx.sources.sinks import point_table
 
+BATCH = "batch_id"
 
-def log_writer(log_path: str):
-    """A foreachBatch function appending a micro-batch's updates idempotently."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_path}/{BATCH}={batch_id}")
+def start_table(aggregate: DataFrame, table: str, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start a streaming aggregate that keeps ``table`` current, with its data in ``folder``.
 
-    return write
+    The session that starts it always sees the newest data; sessions that have
+    read the table before must refresh it.
+    """
+    spark = aggregate.sparkSession
 
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        path = f"{folder}/{BATCH}={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        point_table(spark, table, path)
 
-def start_update_log(aggregate: DataFrame, log_path: str, checkpoint: str, name: str | None = None,
-                     available_now: bool = True) -> StreamingQuery:
-    """Start a streaming aggregate that keeps its update log at ``log_path``."""
-    writer = aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
+    writer = aggregate.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.foreachBatch(log_writer(log_path)).start()
+    return writer.foreachBatch(publish).start()
+
+
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath)
+
+
+def batches(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the batches written to ``folder``."""
+    if not path_exists(spark, folder):
+        return []
+    fs, hpath = _file_system(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{BATCH}="))
 
 
-def current_table(spark: SparkSession, log_path: str, keys: list[str], schema) -> DataFrame:
-    """The newest row per key over an update log (NULL keys are a value).
+def current_table(spark: SparkSession, table: str, folder: str, schema) -> DataFrame:
+    """The aggregate after the last batch, also where a new session's catalog lacks ``table``.
 
-    ``schema`` is the aggregate's schema; an empty log gives an empty table.
+    ``schema`` is the aggregate's schema; without any batch the result is empty.
     """
-    if not path_exists(spark, log_path):
+    done = batches(spark, folder)
+    if not done:
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(log_path)
-    values = [c for c in schema.fieldNames() if c not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    path = f"{folder}/{BATCH}={done[-1]}"
+    point_table(spark, table, path)
+    return spark.read.parquet(path)
