@@ -206,6 +206,22 @@ def test_neighbours_against_all_pairs(spark):
     assert hits / len(got) >= 0.9
 
 
+def test_neighbours_among_many_equal_vectors(spark):
+    rng = np.random.default_rng(7)
+    points = rng.normal(size=(1200, 16)).round(2)
+    points[rng.permutation(1200)[:400]] = points[5]
+    got = neighbours.nearest(spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>"), k=10).toPandas()
+    hits = {True: [], False: []}
+    for query in range(0, 1200, 20):
+        _, group = np.unique(points, axis=0, return_inverse=True)
+        scores = np.unique(points, axis=0) @ points[query]
+        best = sorted((k for k in range(1200) if k != query), key=lambda k: (-scores[group[k]], k))[:10]
+        own = got[got["query_id"] == query].sort_values("rank")
+        assert own["rank"].tolist() == list(range(1, 11)) and query not in set(own["vec_id"])
+        hits[bool((points[query] == points[5]).all())].append(len(set(best) & set(own["vec_id"])) / 10)
+    assert np.mean(hits[True]) >= 0.9 and np.mean(hits[False]) >= 0.9
+
+
 def test_benchmark_passages_by_brute_force(spark, monkeypatch):
     items = [(k, t) for k, t in enumerate([*invented(3, 12, 30), "only four words here", None, "", "-- !"])]
     rng = random.Random(7)

@@ -9,6 +9,9 @@ so a neighbour missed by one is found by another.
 The blocks a query visits are a share of each curve, not a number of rows:
 recall then stays the same as the table grows.  Vectors with clear clusters
 need a smaller share.
+
+Equal vectors take one place on the curves, however many there are, and are
+told apart again in the answers.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwx.llm.common import with_rank
+from tripwx.llm.common import saved, with_rank
 
 CURVES, DIRECTIONS, BITS = 8, 6, 5
 #: Share of a curve that a query sees on either side of its block, and blocks per curve at least.
@@ -54,7 +57,17 @@ def hilbert(cells: np.ndarray, bits: int) -> np.ndarray:
 def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     own = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return own.filter(F.col("id").isNotNull() & F.col("vector").isNotNull() & sound & F.exists("vector", lambda x: x != 0))
+    own = own.filter(F.col("id").isNotNull() & F.col("vector").isNotNull() & sound & F.exists("vector", lambda x: x != 0))
+    # Adding zero turns -0.0 into 0.0, so that equal vectors are equal in every comparison.
+    return own.withColumn("vector", F.transform("vector", lambda x: x + F.lit(0.0)))
+
+
+def _distinct(sound: DataFrame, most: int) -> DataFrame:
+    """(seat, vector, ids): every distinct vector under a number of its own, with its ``most`` smallest ids."""
+    nth = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
+    few = sound.withColumn("_nth", nth).filter(F.col("_nth") <= most)
+    found = few.groupBy("vector").agg(F.sort_array(F.collect_set("id")).alias("ids"))
+    return saved(found.select(F.monotonically_increasing_id().alias("seat"), "vector", "ids"), "vectors")
 
 
 def _rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -81,42 +94,54 @@ def nearest(vectors: DataFrame, k: int = 20, every: int = 20, key: str = "vec_id
     centre = seen.mean(axis=0) if len(seen) else np.zeros(width)
     spread = np.maximum(((seen - centre) @ directions).std(axis=1), 1e-12) if len(seen) else np.ones((CURVES, DIRECTIONS))
 
+    # No answer needs more than k + 1 ids of one vector: k, and the query's own.
+    distinct = _distinct(sound, k + 1)
+    queries = sound.filter(F.col("id") % every == 0).join(distinct.select("vector", "seat"), "vector")
+    queries = saved(queries.select(F.col("id").alias("query_id"), F.col("seat").alias("asked")).distinct(), "queries")
+    asked = queries.select(F.col("asked").alias("seat"), F.lit(True).alias("asked")).distinct()
+    seats = distinct.join(asked, "seat", "left").select("seat", F.col("ids")[0].alias("id"), F.col("asked").isNotNull().alias("asked"), "vector")
+
     def place(batches):
         for batch in batches:
-            own = _rows(batch.column(1))
+            own = _rows(batch.column(3))
             for curve in range(CURVES):
                 at = (own - centre) @ directions[curve] / spread[curve] + shifts[curve]
                 cells = np.clip((at + 3.5) / 7 * (1 << BITS), 0, (1 << BITS) - 1).astype(np.int64)
                 curves = pa.array(np.full(len(own), curve, np.int32))
-                yield pa.RecordBatch.from_arrays([curves, pa.array(hilbert(cells, BITS)), *batch.columns], ["curve", "place", "id", "vector"])
+                yield pa.RecordBatch.from_arrays([curves, pa.array(hilbert(cells, BITS)), *batch.columns], ["curve", "place", "seat", "id", "asked", "vector"])
 
-    placed = sound.mapInArrow(place, "curve int, place long, id long, vector array<double>")
-    ranked = with_rank(placed, ["curve", "place", "id"], "_rank")
+    placed = seats.mapInArrow(place, "curve int, place long, seat long, id long, asked boolean, vector array<double>")
+    ranked = with_rank(placed, ["curve", "place", "seat"], "_rank")
     total = max(1, ranked.count() // CURVES)
     blocks = max(BLOCKS, -(-total // BLOCK_ROWS))
     reach = int(np.ceil(REACH * blocks))
     block = F.expr(f"cast((_rank % {total}) * {blocks} div {total} as int)")
-    dealt = ranked.select("curve", block.alias("block"), "id", "vector")
+    dealt = ranked.select("curve", block.alias("block"), "seat", "id", "asked", "vector")
     around = F.sequence(F.greatest(F.lit(0), F.col("block") - reach), F.least(F.lit(blocks - 1), F.col("block") + reach))
-    queries = dealt.filter(F.col("id") % every == 0).select("curve", F.explode(around).alias("block"), "id", "vector", F.lit(True).alias("asks"))
+    asking = dealt.filter("asked").select("curve", F.explode(around).alias("block"), "seat", "id", "asked", "vector")
 
     def compare(block: pa.Table) -> pa.Table:
-        asks = block["asks"].to_numpy()
+        asks = block["asked"].to_numpy()
         stored, asking = block.filter(pa.array(~asks)).sort_by("id"), block.filter(pa.array(asks))
-        ids, own, wanted = stored["id"].to_numpy(), _rows(stored["vector"]), asking["id"].to_numpy()
+        seats, ids, own, wanted = stored["seat"].to_numpy(), stored["id"].to_numpy(), _rows(stored["vector"]), asking["seat"].to_numpy()
         out = []
         for first in range(0, len(asking) if len(ids) else 0, 512):
-            some = wanted[first : first + 512]
             scores = _rows(asking["vector"].slice(first, 512)) @ own.T
-            scores[some[:, None] == ids] = -np.inf
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
             found = np.take_along_axis(scores, best, axis=1)
-            real = found > -np.inf
-            out.append((np.repeat(some, real.sum(axis=1)), ids[best][real], found[real]))
-        columns = [np.concatenate(c) for c in zip(*out)] or [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
-
-    met = dealt.withColumn("asks", F.lit(False)).unionByName(queries).groupBy("curve", "block").applyInArrow(compare, "query_id long, vec_id long, score double")
-    merged = met.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return merged.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+            out.append((np.repeat(wanted[first : first + 512], best.shape[1]), seats[best].ravel(), ids[best].ravel(), found.ravel()))
+        columns = [np.concatenate(c) for c in zip(*out)] or [np.zeros(0, np.int64)] * 3 + [np.zeros(0)]
+        return pa.table(dict(zip(("asked", "seat", "id", "score"), columns)))
+
+    def best(found: DataFrame, query: str, key: str, most: int) -> DataFrame:
+        order = Window.partitionBy(query).orderBy(F.desc("score"), key)
+        return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= most)
+
+    met = dealt.withColumn("asked", F.lit(False)).unionByName(asking).groupBy("curve", "block").applyInArrow(compare, "asked long, seat long, id long, score double")
+    # The query's own vector is among them, because copies of it are neighbours too.
+    merged = best(met.groupBy("asked", "seat", "id").agg(F.max("score").alias("score")), "asked", "id", k + 1)
+    copies = merged.join(distinct.select("seat", "ids"), "seat").select("asked", F.explode("ids").alias("vec_id"), "score")
+    answers = best(copies.groupBy("asked", "vec_id").agg(F.max("score").alias("score")), "asked", "vec_id", k + 1)
+    own = queries.join(answers, "asked").filter(F.col("query_id") != F.col("vec_id"))
+    own = own.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return best(own, "query_id", "vec_id", k).select("query_id", "rank", "vec_id", "score")
