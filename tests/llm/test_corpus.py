@@ -222,6 +222,16 @@ def test_neighbours_among_many_equal_vectors(spark):
     assert np.mean(hits[True]) >= 0.9 and np.mean(hits[False]) >= 0.9
 
 
+@pytest.mark.parametrize("size", [2, 9, 21])
+def test_neighbours_in_small_tables(spark, size):
+    points = np.random.default_rng(size).normal(size=(size, 8))
+    got = neighbours.nearest(spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")).collect()
+    for query in range(0, size, 20):
+        scores = points @ points[query]
+        best = sorted((k for k in range(size) if k != query), key=lambda k: -scores[k])
+        assert [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == query] == best
+
+
 def test_benchmark_passages_by_brute_force(spark, monkeypatch):
     items = [(k, t) for k, t in enumerate([*invented(3, 12, 30), "only four words here", None, "", "-- !"])]
     rng = random.Random(7)

@@ -113,8 +113,9 @@ def nearest(vectors: DataFrame, k: int = 20, every: int = 20, key: str = "vec_id
     placed = seats.mapInArrow(place, "curve int, place long, seat long, id long, asked boolean, vector array<double>")
     ranked = with_rank(placed, ["curve", "place", "seat"], "_rank")
     total = max(1, ranked.count() // CURVES)
-    blocks = max(BLOCKS, -(-total // BLOCK_ROWS))
-    reach = int(np.ceil(REACH * blocks))
+    blocks = min(total, max(BLOCKS, -(-total // BLOCK_ROWS)))
+    # In a small table the share may hold fewer than k vectors; the blocks on either side always hold k, or all there are.
+    reach = max(int(np.ceil(REACH * blocks)), -(-k // (total // blocks)))
     block = F.expr(f"cast((_rank % {total}) * {blocks} div {total} as int)")
     dealt = ranked.select("curve", block.alias("block"), "seat", "id", "asked", "vector")
     around = F.sequence(F.greatest(F.lit(0), F.col("block") - reach), F.least(F.lit(blocks - 1), F.col("block") + reach))
