@@ -278,6 +278,15 @@ def test_main_text_of_pages(spark):
     assert got[203].startswith("a < b and")
 
 
+def test_articles_keep_elements_named_after_their_subject():
+    page = (
+        '<div id="site-menu">Menu</div><article><h2 id="Social_history">Past</h2><section id="related-work"><p id="search-results">Found</section>'
+        '<p class="story-share data">Shares<p class="wide ad">Buy<p>One<p role="search">Find<h3>Two</h3>'
+        '<ul><li class="promo">Buy<li>Three<ul><li>Four<li class="share">Send</ul><li>Five</ul><table><tr><td class="ad">Buy<td>Six</table></article>'
+    )
+    assert main_text.page_lines(page) == (True, ["Past", "Found", "Shares", "One", "Two", "Three", "Four", "Five", "Six"])
+
+
 def test_shards_are_even_and_keep_groups_together(spark):
     hubs = [None if k % 3 == 0 else f"h{k % 40}" if k % 3 == 1 else f"own{k}" for k in range(900)]
     df = spark.createDataFrame(list(enumerate(hubs)), "doc_id long, hub string").withColumn("size", F.lit(1))
