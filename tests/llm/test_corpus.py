@@ -278,6 +278,14 @@ def test_main_text_of_pages(spark):
     assert got[203].startswith("a < b and")
 
 
+def test_main_text_of_exact_copies(spark):
+    page = "<div>Site</div><p>Story {}</p><div>About</div>"
+    rows = [(k, f"http://host.example/{k:03}", page.format("A" if k < 90 else "B")) for k in range(92)]
+    rows += [(k, f"http://copies.example/{k}", page.format("C")) for k in (200, 201)]
+    got = {r["page_id"]: r["text"] for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: "Story A" if k < 90 else "Story B" for k in range(92)} | dict.fromkeys((200, 201), "Site Story C About")
+
+
 def test_articles_keep_elements_named_after_their_subject():
     page = (
         '<div id="site-menu">Menu</div><article><h2 id="Social_history">Past</h2><section id="related-work"><p id="search-results">Found</section>'
