@@ -307,6 +307,14 @@ def test_shards_are_even_and_keep_groups_together(spark):
     assert sharding.balanced_shards(df.limit(0), 7).count() == 0
 
 
+def test_shards_with_one_very_frequent_hub(spark):
+    hubs = ["frequent" if k % 3 == 0 else f"pair{k // 6}" if k % 3 == 1 else None for k in range(12_000)]
+    got = sharding.balanced_shards(spark.createDataFrame(list(enumerate(hubs)), "doc_id long, hub string"), 40).toPandas()
+    assert got.groupby("shard").size().tolist() == [300] * 40
+    spread = got.dropna(subset="hub").groupby("hub")["shard"].nunique()
+    assert spread.pop("frequent") == 14 and (spread > 1).sum() <= 5
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
