@@ -222,6 +222,15 @@ def test_neighbours_among_many_equal_vectors(spark):
     assert np.mean(hits[True]) >= 0.9 and np.mean(hits[False]) >= 0.9
 
 
+def test_queries_meet_a_block_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 100)
+    ranked = spark.range(2000).selectExpr("0 as curve", "id as _rank", "id as seat", "id", "id % 2 = 0 as asked", "array(1D) as vector")
+    met = neighbours._meetings(ranked, 10).toPandas()
+    groups = met.groupby(["curve", "block", "part"])["asked"].agg(["sum", "size"])
+    assert groups["sum"].max() <= 150 and (groups["size"] - groups["sum"] == 50).all()
+    assert met[met["asked"]].groupby("seat")["block"].nunique().between(5, 9).all()
+
+
 @pytest.mark.parametrize("size", [2, 9, 21])
 def test_neighbours_in_small_tables(spark, size):
     points = np.random.default_rng(size).normal(size=(size, 8))

@@ -27,6 +27,8 @@ CURVES, DIRECTIONS, BITS = 8, 6, 5
 #: Share of a curve that a query sees on either side of its block, and blocks per curve at least.
 REACH, BLOCKS = 0.1, 40
 BLOCK_ROWS = 20_000
+#: Queries that are compared with a block at once, about; more are dealt to several tasks.
+QUERY_ROWS = 20_000
 #: Vectors from which centre and spread of the projections are taken, at most.
 SAMPLE = 10_000
 
@@ -75,6 +77,24 @@ def _rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
 
 
+def _meetings(ranked: DataFrame, k: int) -> DataFrame:
+    """Stored vectors and the queries (``asked``) that meet them, by curve, block and part of the queries."""
+    total = max(1, ranked.filter("curve = 0").count())
+    blocks = min(total, max(BLOCKS, -(-total // BLOCK_ROWS)))
+    # In a small table the share may hold fewer than k vectors; the blocks on either side always hold k, or all there are.
+    reach = max(int(np.ceil(REACH * blocks)), -(-k // (total // blocks)))
+    block = F.expr(f"cast((_rank % {total}) * {blocks} div {total} as int)")
+    dealt = ranked.select("curve", block.alias("block"), "seat", "id", "asked", "vector")
+    around = F.sequence(F.greatest(F.lit(0), F.col("block") - reach), F.least(F.lit(blocks - 1), F.col("block") + reach))
+    # A query visits 2 * reach + 1 blocks, so a block is visited by the queries of as many.
+    most = dealt.filter("asked").groupBy("curve", "block").count().agg(F.max("count")).first()[0] or 0
+    parts = max(1, -(-most * (2 * reach + 1) // QUERY_ROWS))
+    columns = ["seat", "id", "asked", "vector"]
+    asking = dealt.filter("asked").select("curve", F.explode(around).alias("block"), F.pmod(F.xxhash64("seat"), F.lit(parts)).cast("int").alias("part"), *columns)
+    stored = dealt.withColumn("asked", F.lit(False)).select("curve", "block", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), *columns)
+    return stored.unionByName(asking)
+
+
 def nearest(vectors: DataFrame, k: int = 20, every: int = 20, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``k`` largest inner products found for each query: (query_id, rank, vec_id, score).
 
@@ -112,15 +132,6 @@ def nearest(vectors: DataFrame, k: int = 20, every: int = 20, key: str = "vec_id
 
     placed = seats.mapInArrow(place, "curve int, place long, seat long, id long, asked boolean, vector array<double>")
     ranked = with_rank(placed, ["curve", "place", "seat"], "_rank")
-    total = max(1, ranked.count() // CURVES)
-    blocks = min(total, max(BLOCKS, -(-total // BLOCK_ROWS)))
-    # In a small table the share may hold fewer than k vectors; the blocks on either side always hold k, or all there are.
-    reach = max(int(np.ceil(REACH * blocks)), -(-k // (total // blocks)))
-    block = F.expr(f"cast((_rank % {total}) * {blocks} div {total} as int)")
-    dealt = ranked.select("curve", block.alias("block"), "seat", "id", "asked", "vector")
-    around = F.sequence(F.greatest(F.lit(0), F.col("block") - reach), F.least(F.lit(blocks - 1), F.col("block") + reach))
-    asking = dealt.filter("asked").select("curve", F.explode(around).alias("block"), "seat", "id", "asked", "vector")
-
     def compare(block: pa.Table) -> pa.Table:
         asks = block["asked"].to_numpy()
         stored, asking = block.filter(pa.array(~asks)).sort_by("id"), block.filter(pa.array(asks))
@@ -138,7 +149,7 @@ def nearest(vectors: DataFrame, k: int = 20, every: int = 20, key: str = "vec_id
         order = Window.partitionBy(query).orderBy(F.desc("score"), key)
         return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= most)
 
-    met = dealt.withColumn("asked", F.lit(False)).unionByName(asking).groupBy("curve", "block").applyInArrow(compare, "asked long, seat long, id long, score double")
+    met = _meetings(ranked, k).groupBy("curve", "block", "part").applyInArrow(compare, "asked long, seat long, id long, score double")
     # The query's own vector is among them, because copies of it are neighbours too.
     merged = best(met.groupBy("asked", "seat", "id").agg(F.max("score").alias("score")), "asked", "id", k + 1)
     copies = merged.join(distinct.select("seat", "ids"), "seat").select("asked", F.explode("ids").alias("vec_id"), "score")
