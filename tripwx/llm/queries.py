@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwx.llm import bpe, decontamination, language, line_dedup, main_text, neighbours, secret_scan, sharding, simhash, toxicity
+from tripwx.llm import bpe, decontamination, language, line_dedup, main_text, neighbours, runs, secret_scan, sharding, simhash, toxicity
 from tripwx.llm.common import read_table
 
 
@@ -121,3 +121,22 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page and its length."""
     texts = main_text.main_text(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def find_runs(documents: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the longest one, and checksums of all runs and of the text without repeats."""
+    found = documents.select("doc_id", runs.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    # Of the longest runs the first one, of those the one with the smallest period.
+    order = F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period")))
+    length = -F.col("first.less")
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("first", F.array_min(order)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "first.start",
+        length.alias("length"),
+        "first.period",
+        F.floor(1000 * length / F.col("first.period")).alias("exponent_milli"),
+        digest(F.array_join(F.transform(listed, lambda line: F.concat(line, F.lit("\n"))), "")).alias("runs_sha256"),
+        digest(F.col("text")).alias("collapsed_sha256"),
+    )
