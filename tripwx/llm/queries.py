@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwx.llm import bpe, decontamination, language, line_dedup, main_text, neighbours, runs, secret_scan, sharding, simhash, toxicity
+from tripwx.llm import bpe, decontamination, language, line_dedup, main_text, neighbours, packing, runs, secret_scan, sharding, simhash, toxicity
 from tripwx.llm.common import read_table
 
 
@@ -140,3 +140,9 @@ def find_runs(documents: DataFrame) -> DataFrame:
         digest(F.array_join(F.transform(listed, lambda line: F.concat(line, F.lit("\n"))), "")).alias("runs_sha256"),
         digest(F.col("text")).alias("collapsed_sha256"),
     )
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces of at most 2048 tokens and their places in few training sequences."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return packing.packed_documents(documents, bpe.vocabulary()).withColumn("length", F.col("length").cast("long"))
