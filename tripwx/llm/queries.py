@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwx.llm import bpe, decontamination, language, line_dedup, main_text, neighbours, packing, runs, secret_scan, sharding, simhash, toxicity
+from tripwx.llm import bpe, compression, decontamination, language, line_dedup, main_text, neighbours, packing, runs, secret_scan, sharding, simhash, toxicity
 from tripwx.llm.common import read_table
 
 
@@ -146,3 +146,14 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces of at most 2048 tokens and their places in few training sequences."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return packing.packed_documents(documents, bpe.vocabulary()).withColumn("length", F.col("length").cast("long"))
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code of every embedding and what it loses, alone and summed over its label."""
+    vectors = compression.usable(read_table(spark, data_dir, "embeddings"))
+    codebooks = compression.learn(vectors)
+    coded = vectors.select("vec_id", "label", compression.encode("embedding", codebooks).alias("coded"))
+    coded = coded.select("vec_id", "label", F.lower(F.hex("coded.code")).alias("code"), "coded.error")
+    numbers = ",".join(map(str, codebooks.ravel().tolist()))
+    summed = compression.with_group_sum(coded, "label", "error", "label_error")
+    return summed.select("vec_id", "code", "error", "label_error", digest(F.lit(numbers)).alias("codebooks_sha256"))
