@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
 
-TABLES = ("trip_records", "taxi_zones", "weather_feed")
+TABLES = ("trip_records", "taxi_zones", "weather_feed", "trip_redelivery", "dispatch_log")
 
 
 def run_sql(data_dir: str, sql: str) -> pd.DataFrame:
@@ -54,7 +54,7 @@ def _norm(v, dtype):
     if isinstance(dtype, T.BooleanType):
         return ("bool", bool(v))
     if isinstance(dtype, T.NumericType):
-        return ("num", round(float(v), 6))
+        return ("num", round(float(v), 6) + 0.0)  # 0.0 and -0.0 are equal
     return ("val", str(v))
 
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripwx.operators import approx, cleaning, graph, models
+from tripwx.config import DEFAULTS
+from tripwx.operators import approx, breaks, cleaning, communities, cube, graph, models, regression
 from tripwx.plans.core import raw_trips, curate_trips
-from tripwx.sources.storage import checkpoint_root
+from tripwx.sources import sinks
+from tripwx.sources.storage import checkpoint_root, output_root
 
 
 def duration_percentiles_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +60,36 @@ def demand_forecast_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """December forecast of every pickup zone's hourly trips, beside the real and last week's counts."""
     checkpoint_root(spark)
     return models.demand_forecast_by_zone(cleaning.clean_trips(raw_trips(spark, data_dir)))
+
+
+def trip_cube(spark: SparkSession, data_dir: str, table: str = "trip_summaries") -> DataFrame:
+    """Trips, revenue, median duration and active days over any mix of borough, month and weather.
+
+    Mergeable summaries are stored as ``table``; every answer comes from them.
+    """
+    summaries = cube.trip_summaries(curate_trips(spark, data_dir))
+    return cube.trip_cube(sinks.publish_table(summaries, table, f"{output_root(spark)}/tables/{table}"))
+
+
+def fare_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What distance, time, temperature and weather each add to the metered fare, the others being equal.
+
+    Read from standard-rate trips of known weather at 1 to 100 miles an hour; clear weather is the baseline.
+    """
+    fare, weather = F.col("fare_amount"), F.col("weather_category")
+    speed = F.col("trip_distance") / (F.col("trip_duration_min") / 60)
+    usual = (F.col("RatecodeID") == 1) & ~F.isnan(fare) & (F.abs(fare) < float("inf")) & speed.between(1, 100)
+    trips = curate_trips(spark, data_dir).where(usual & (weather != DEFAULTS.unknown_label))
+    measures = {name: F.col(name) for name in ("trip_distance", "trip_duration_min", "temperature")}
+    kinds = {kind.lower(): (weather == kind).cast("int") for kind in ("Rain", "Snow", "Cloudy")}
+    return regression.least_squares(trips, fare, measures | kinds)
+
+
+def demand_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of 2024 on which a pickup zone's daily demand changed for good."""
+    return breaks.demand_breaks(cleaning.clean_trips(raw_trips(spark, data_dir)))
+
+
+def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of zones that mostly exchange trips with each other."""
+    return communities.zone_communities(cleaning.clean_trips(raw_trips(spark, data_dir)))

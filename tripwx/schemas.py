@@ -55,6 +55,19 @@ TRIP_SCHEMA = T.StructType(
     ]
 )
 
+# Rides booked by phone; their times are UTC.
+DISPATCH_SCHEMA = T.StructType(
+    [
+        T.StructField("log_id", T.LongType()),
+        T.StructField("logged_utc", T.TimestampNTZType()),
+        T.StructField("VendorID", T.IntegerType()),
+        T.StructField("pickup_utc", T.TimestampNTZType()),
+        T.StructField("dropoff_utc", T.TimestampNTZType()),
+        T.StructField("PULocationID", T.IntegerType()),
+        T.StructField("DOLocationID", T.IntegerType()),
+    ]
+)
+
 # The zone lookup is a hand-kept text file: every column is text.
 ZONE_SCHEMA = T.StructType(
     [

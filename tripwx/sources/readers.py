@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwx.schemas import TRIP_SCHEMA, WEATHER_SCHEMA, ZONE_SCHEMA
+from tripwx.schemas import DISPATCH_SCHEMA, TRIP_SCHEMA, WEATHER_SCHEMA, ZONE_SCHEMA
 
 # File names of the three raw inputs inside one input folder.
 TRIP_FILE = "trip_records.parquet"
@@ -20,6 +20,9 @@ ZONE_FILE = "taxi_zones.parquet"
 WEATHER_FILE = "weather_feed.parquet"
 # Live trip reports, which only some folders hold.
 FEED_FILE = "trip_feed.parquet"
+# A month delivered again with revisions, and rides booked by phone.
+REDELIVERY_FILE = "trip_redelivery.parquet"
+DISPATCH_FILE = "dispatch_log.parquet"
 
 
 def input_paths(data_dir: str) -> dict[str, str]:
@@ -61,6 +64,16 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{FEED_FILE}")
 
 
+def read_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan the revised delivery of an input folder, with the files' own schema."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{REDELIVERY_FILE}")
+
+
+def read_dispatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan the rides booked by phone of an input folder."""
+    return spark.read.schema(DISPATCH_SCHEMA).parquet(f"{data_dir.rstrip('/')}/{DISPATCH_FILE}")
+
+
 def read_zones(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Scan the zone lookup; every column is text, as in the hand-kept file."""
     kind = _format_of(path, fmt)
