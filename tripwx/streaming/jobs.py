@@ -29,7 +29,7 @@ from tripwx.config import DEFAULTS, JobSettings
 from tripwx.operators import cleaning, enrich, weather, zones
 from tripwx.operators.joins import broadcast_if_small
 from tripwx.schemas import TRIP_SCHEMA, WEATHER_SCHEMA
-from tripwx.sources.readers import input_paths, read_weather, read_zones
+from tripwx.sources.readers import DISPATCH_FILE, input_paths, read_weather, read_zones
 from tripwx.sources.storage import checkpoint_root, output_root
 from tripwx.streaming.updates import current_table, start_table
 
@@ -56,10 +56,10 @@ def _arrived_schema(spark: SparkSession, path: str):
         return TRIP_SCHEMA
 
 
-def trip_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
-    """Trip files arriving under ``path`` (a folder or a file pattern), with all their columns."""
+def trip_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = FILES_PER_BATCH, schema=None) -> DataFrame:
+    """Trip files arriving under ``path`` (a folder or a file pattern), with all their columns or those of ``schema``."""
     path = stream_path(path)
-    reader = spark.readStream.schema(_arrived_schema(spark, path))
+    reader = spark.readStream.schema(schema or _arrived_schema(spark, path))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
@@ -220,11 +220,11 @@ def streaming_enrichment(spark: SparkSession, data_dir: str, run: str | None = N
     return read_sink(spark, f"{home}/enriched")
 
 
-def _aggregate_job(spark: SparkSession, name: str, data_dir: str, aggregate: DataFrame, run: str | None) -> DataFrame:
+def _aggregate_job(spark: SparkSession, name: str, data_dir: str, aggregate: DataFrame, run: str | None, derive=None) -> DataFrame:
     """Keeps table ``streamed_<name>`` (of a named run: ``streamed_<name>_<run>``) current and returns it."""
     home, ckpt = _run_home(spark, name, data_dir, run)
     table = f"`streamed_{name}_{run}`" if run else f"streamed_{name}"
-    _finish([start_table(aggregate, table, home, ckpt)])
+    _finish([start_table(aggregate, table, home, ckpt, derive=derive)])
     return current_table(spark, table, home, aggregate.schema)
 
 
@@ -269,3 +269,23 @@ def streaming_late_trip_alerts(spark: SparkSession, data_dir: str, delay_minutes
     stream = trip_stream(spark, input_paths(data_dir)["trip_records"])
     _finish([start_late_alerts(spark, stream, f"{home}/alerts", f"{home}/marks", ckpt, delay_minutes)])
     return spark.read.parquet(f"{home}/alerts").drop("batch_id")
+
+
+def surge_alerts(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Hours from which a zone's demand was far above its usual level, each with its all-clear.
+
+    The table follows every micro-batch, and trips that arrive late correct earlier alerts.
+    """
+    from tripwx.streaming.surges import surges
+
+    agg = hourly_demand_aggregate(trip_stream(spark, input_paths(data_dir)["trip_records"]))
+    return _aggregate_job(spark, "surge_alerts", data_dir, agg, run, derive=surges)
+
+
+def live_trip_check(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Rides booked by phone whose trip is in none of the trip files that have arrived."""
+    from tripwx.streaming.arrivals import missing_rides, start_watch
+
+    home, ckpt = _run_home(spark, "live_trip_check", data_dir, run)
+    _finish(start_watch(spark, input_paths(data_dir)["trip_records"], f"{data_dir.rstrip('/')}/{DISPATCH_FILE}", home, ckpt))
+    return missing_rides(spark, home)

@@ -51,3 +51,13 @@ ranked AS (
   FROM r)
 SELECT datetime_epoch, weather_date, weather_hour, temperature, conditions, doc_id, fetched_at
 FROM ranked WHERE _rank = 1"""
+
+
+LIVE_TRIP_CHECK_SQL = "WITH " + CLEAN_CTES + """
+SELECT log_id, VendorID, pickup_utc, PULocationID, DOLocationID
+FROM dispatch_log r
+WHERE VendorID IS NOT NULL AND pickup_utc IS NOT NULL AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
+  AND NOT EXISTS (
+    SELECT 1 FROM _inst t
+    WHERE t.VendorID = r.VendorID AND t.PULocationID = r.PULocationID AND t.DOLocationID = r.DOLocationID
+      AND abs(floor(epoch(t._pu_i)) - floor(epoch(r.pickup_utc))) <= 120)"""

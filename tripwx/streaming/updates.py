@@ -10,6 +10,8 @@ this suits aggregates whose keys are bounded by zones and calendar.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,9 +20,12 @@ from tripwx.sources.sinks import point_table
 BATCH = "batch_id"
 
 
-def start_table(aggregate: DataFrame, table: str, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_table(aggregate: DataFrame, table: str, folder: str, checkpoint: str, available_now: bool = True,
+                derive: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Start a streaming aggregate that keeps ``table`` current, with its data in ``folder``.
 
+    ``derive`` turns the whole aggregate into the rows of the table; without it they are the same.
+
     The session that starts it always sees the newest data; sessions that have
     read the table before must refresh it.
     """
@@ -28,7 +33,7 @@ def start_table(aggregate: DataFrame, table: str, folder: str, checkpoint: str,
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         path = f"{folder}/{BATCH}={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
+        (derive(batch) if derive else batch).write.mode("overwrite").parquet(path)
         point_table(spark, table, path)
 
     writer = aggregate.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
