@@ -217,31 +217,30 @@ def partitioned_refresh(spark: SparkSession, data_dir: str, dates=None, table_pa
         pickup = cleaning.pickup_time(raw)
         raw = raw.where((pickup >= F.lit(lo).cast("timestamp_ntz")) & (pickup < F.lit(hi).cast("timestamp_ntz")))
     enriched = enrich_from(raw, raw_zones(spark, data_dir), raw_weather(spark, data_dir))
-    if dates is not None:
-        enriched = enriched.where(exact)
-    columns = enriched.columns
-    schema = enriched.schema
+    table = write_by_date(enriched if dates is None else enriched.where(exact), target, None if dates is None else days)
+    return table if dates is None else table.where(exact)
+
+
+def write_by_date(enriched: DataFrame, path: str, days: list[dt.date] | None = None) -> DataFrame:
+    """Write enriched trips partitioned by pickup date and return the whole dataset.
+
+    Without ``days`` they replace all of it, so dates that are no longer in the
+    input disappear.  With ``days`` only these dates are replaced; one without
+    trips gets an empty partition, so rows of an earlier run do not survive.
+    """
     # Rebalance by date: each date's rows go to few writers, so a date gets
     # few files, while adaptive execution splits a date holding a large share
     # of the trips over several tasks and merges small dates.
     out = enriched.hint("rebalance", "pickup_date")
-    # Given dates replace only their partitions; rebuilding every date
-    # replaces the whole table, so dates no longer in the input disappear.
-    mode = "dynamic" if dates is not None else "static"
     written = Observation("dates")
-    if dates is not None:
+    if days is not None:
         out = out.observe(written, F.collect_set("pickup_date").alias("dates"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        .partitionBy("pickup_date").parquet(target))
-    if dates is not None:
-        # A requested date without any trips now gets an empty partition, so
-        # rows an earlier run wrote for it do not survive.
+    mode = "static" if days is None else "dynamic"
+    out.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("pickup_date").parquet(path)
+    if days is not None:
         present = set(written.get["dates"] or [])
-        empty = spark.createDataFrame([], enriched.drop("pickup_date").schema)
+        empty = enriched.sparkSession.createDataFrame([], enriched.drop("pickup_date").schema)
         for day in days:
             if day not in present:
-                empty.write.mode("overwrite").parquet(f"{target}/pickup_date={day.isoformat()}")
-    table = spark.read.schema(schema).parquet(target).select(*columns)
-    if dates is not None:
-        table = table.where(exact)
-    return table
+                empty.write.mode("overwrite").parquet(f"{path}/pickup_date={day.isoformat()}")
+    return enriched.sparkSession.read.schema(enriched.schema).parquet(path).select(*enriched.columns)
