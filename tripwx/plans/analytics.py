@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwx.config import DEFAULTS
-from tripwx.operators import approx, breaks, cleaning, communities, cube, graph, models, regression
+from tripwx.operators import approx, breaks, cleaning, communities, cube, graph, models, regression, zones
 from tripwx.plans.core import raw_trips, curate_trips
 from tripwx.sources import sinks
 from tripwx.sources.storage import checkpoint_root, output_root
@@ -41,7 +41,7 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup zones grouped by the shape of their weekly demand."""
     checkpoint_root(spark)
-    return models.zone_demand_clusters(curate_trips(spark, data_dir))
+    return models.zone_demand_clusters(zones.add_calendar(cleaning.clean_trips(raw_trips(spark, data_dir))))
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tripwx.operators import cleaning, enrich, quality, weather, zones
 from tripwx.plans.core import raw_trips, raw_weather, raw_zones, curate_from, enrich_from
-from tripwx.sources.readers import input_paths
+from tripwx.sources.readers import input_paths, read_trips
 
 
 def check_trip_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each required trip column: present with the expected type, missing or mistyped."""
-    return quality.check_trip_schema(spark, raw_trips(spark, data_dir))
+    return quality.check_trip_schema(spark, read_trips(spark, input_paths(data_dir)["trip_records"]))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def temperature_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dst_edge_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips touching the skipped or repeated daylight-saving hour."""
-    return quality.dst_edge_trips(raw_trips(spark, data_dir))
+    return quality.dst_edge_trips(cleaning.in_wall_clock(raw_trips(spark, data_dir)))
 
 
 def stage_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,8 +203,9 @@ def daily_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     date is the wall-clock date of the raw pickup time (NULL when missing).
     A day whose rejected share jumps points at a bad upstream delivery.
     """
-    tagged = cleaning.with_outcome(raw_trips(spark, data_dir))
-    return tagged.groupBy(F.to_date("tpep_pickup_datetime").alias("pickup_date"), "outcome").agg(
+    raw = raw_trips(spark, data_dir)
+    tagged = cleaning.with_outcome(raw)
+    return tagged.groupBy(F.to_date(cleaning.pickup_time(raw)).alias("pickup_date"), "outcome").agg(
         F.count(F.lit(1)).alias("n_rows")
     )
 
@@ -256,7 +257,7 @@ def refund_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     this is where refunds stay visible."""
     raw = raw_trips(spark, data_dir)
     refunds = raw.where(F.col("fare_amount") < 0)
-    month = F.trunc(F.to_date("tpep_pickup_datetime"), "month").alias("month")
+    month = F.trunc(F.to_date(cleaning.pickup_time(raw)), "month").alias("month")
     return refunds.groupBy(month, "VendorID").agg(
         F.count(F.lit(1)).alias("n_refunds"), F.sum("total_amount").alias("refunded_total")
     )

@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripwx.config import DEFAULTS, JobSettings
 from tripwx.operators import cleaning, enrich, weather, zones
+from tripwx.operators.quality import require_trip_schema
 from tripwx.sources.readers import input_paths, read_trips, read_weather, read_zones
 
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw trips of an input folder, with the files' own schema."""
-    return read_trips(spark, input_paths(data_dir)["trip_records"])
+    """Raw trips of an input folder, with the files' own schema.
+
+    Stops before any row is read when a required column is missing or mistyped.
+    """
+    return require_trip_schema(read_trips(spark, input_paths(data_dir)["trip_records"]))
 
 
 def raw_zones(spark: SparkSession, data_dir: str) -> DataFrame:
