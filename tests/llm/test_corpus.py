@@ -130,7 +130,7 @@ def test_language_of_held_out_texts(spark):
     held = [(k, make(lang), lang) for k, lang in enumerate(list(words) * 5)]
     got = spark.createDataFrame(held, "doc_id long, text string, lang string").withColumn("guess", language.identify(F.col("text"), learnt))
     assert all(r["guess"]["lang"] == r["lang"] and not r["guess"]["rejected"] for r in got.collect())
-    odd = texts(spark, [None, "", "12 !?"]).select(language.identify(F.col("text"), learnt).alias("guess")).collect()
+    odd = texts(spark, [None, "", "12 !?", "½ ②"]).select(language.identify(F.col("text"), learnt).alias("guess")).collect()
     assert all(r["guess"]["lang"] == "und" and r["guess"]["rejected"] for r in odd)
 
 
@@ -337,3 +337,35 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     assert ids >= set(range(2, 40)) and not ids & {91, 92}
     empty = hashlib.sha256(b"").hexdigest()
     assert got.filter(F.col("ids_sha256") == empty).count() == 0
+
+
+def test_pipeline_without_languages_keeps_all_documents(spark):
+    import corpus_pipeline
+
+    rows = [(k, t, None, None, 0) for k, t in enumerate([*ODD, *invented(12, 20)])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert corpus_pipeline.identify_language(spark, documents, "").count() == len(rows)
+
+
+@pytest.mark.parametrize("first", [[1.0], [1.0] * 9])
+def test_one_vector_of_another_length_takes_no_part(spark, first):
+    rng = np.random.default_rng(7)
+    rows = [(0, first)] + [(k, v) for k, v in enumerate(rng.normal(size=(60, 4)).tolist(), 20)]
+    got = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), k=5).toPandas()
+    assert sorted(set(got["query_id"])) == [20, 40, 60] and len(got) == 15 and 0 not in set(got["vec_id"])
+
+
+def test_repeated_rows_are_one_document(spark, monkeypatch):
+    """A line in two documents stays, however often one of them is repeated; small filters are dealt anew as lines are added."""
+    monkeypatch.setattr(line_dedup, "SHARDS", 1)
+    monkeypatch.setattr(line_dedup, "FILTER_KEYS", 3)
+    shared = "This line stands in two documents."
+    common = [f"Line number {k} of a licence that many documents hold." for k in range(20)]
+    rows = [(1, shared), (1, shared), (2, shared), *((k, "\n".join(common[:4])) for k in (3, 4, 5))]
+    index = line_dedup.LineIndex.of(spark.createDataFrame(rows, TEXT))
+    more = [(k, "\n".join(common)) for k in (6, 7, 8)]
+    grown = index.insert(spark.createDataFrame(more, TEXT))
+    assert (index.shards, grown.shards) == (2, 7)
+    cleaned = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows + more, TEXT), grown).collect()}
+    assert cleaned[1] == cleaned[2] == shared
+    assert [cleaned[k] for k in (3, 6, 7)] == [""] * 3 and cleaned[8] == "\n".join(common)

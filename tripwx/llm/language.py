@@ -4,9 +4,10 @@ Each language has a zstandard raw-content dictionary of its most frequent
 words.  A text belongs to the language whose dictionary makes it smallest; when
 the second best is nearly as small, the answer is rejected.
 
-Texts are compressed as their distinct words in pieces of PIECE bytes, so a
-long text cannot drift away from the dictionary and a passage that was copied
-into several languages cannot match as a whole.
+The whole text is read and compressed as its distinct words, in pieces of PIECE
+bytes, so a long text cannot drift away from the dictionary.  Repeated words
+would only match each other, and digits and signs are the same in all languages:
+both narrow the margin between languages.
 """
 
 from __future__ import annotations
@@ -32,6 +33,14 @@ MARGIN = 0.005
 FILLER = bytes(64)
 
 _WORD = re.compile(r"[^\W\d_]+")
+
+
+def _words(text: str) -> list[str]:
+    """Lower-case words; signs such as fractions and circled digits, which count as word characters, are none."""
+    words = _WORD.findall(text.lower())
+    return words if text.isascii() else [word for word in words if word.isalpha() or any(map(str.isalpha, word))]
+
+
 _SETTINGS = {"strategy": zstandard.STRATEGY_GREEDY, "min_match": 4, "window_log": 15, "hash_log": 13, "chain_log": 13, "search_log": 2}
 
 
@@ -49,7 +58,7 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
     picked = texts.join(F.broadcast(picks.select("_lang", "_place")), ["_lang", "_place"])
     counts: dict[str, Counter] = {}
     for row in picked.select("_lang", "_text").toArrow().to_pylist():
-        counts.setdefault(row["_lang"], Counter()).update(_WORD.findall(row["_text"].lower()))
+        counts.setdefault(row["_lang"], Counter()).update(_words(row["_text"]))
     return {name: _dictionary(words) for name, words in sorted(counts.items())}
 
 
@@ -77,7 +86,7 @@ def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[zstandard.
 
 
 def _guess(text: str | None, names: list[str], compressors: list[zstandard.ZstdCompressor]) -> tuple[str, float]:
-    words = list(dict.fromkeys(_WORD.findall(text.lower()))) if text else []
+    words = list(dict.fromkeys(_words(text))) if text else []
     if not words or not names:
         return UNKNOWN, 0.0
     data = (" " + " ".join(words) + " ").encode()

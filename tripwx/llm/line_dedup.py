@@ -29,9 +29,9 @@ from tripwx.llm.common import saved
 
 BLANK = " \t\n\v\f\r"
 LEAST_CHARACTERS, LEAST_DOCUMENTS = 20, 3
-#: Filters that the keys are dealt to.
-SHARDS = 8
-#: References of one shard are probed in at least this many parts, which spreads out a frequent line, and in parts of about this many rows.
+#: Filters that the keys are dealt to, at least, and keys that a new filter holds, about.
+SHARDS, FILTER_KEYS = 8, 200_000
+#: References of one shard are probed in this many parts (fewer with more shards), which spreads out a frequent line, and in parts of about this many rows.
 PARTS, PART_ROWS = 64, 500_000
 SLOTS = 4
 
@@ -111,9 +111,10 @@ def _keys(texts: pa.Array) -> tuple[np.ndarray, list[str], list[bytes | None]]:
 
 
 def references(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """One row (shard, line, doc) for every document and distinct line key it holds.
+    """One row (line, doc) for every document and distinct line key it holds.
 
-    Documents without an id refer to nothing, and so keep all their lines.
+    Rows that repeat an id are one document.  Documents without an id refer to
+    nothing, and so keep all their lines.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,23 +123,36 @@ def references(documents: DataFrame, text: str = "text", key: str = "doc_id") ->
             own = [{k for k in keys[a:b] if k} for a, b in zip(first, first[1:])]
             lines = [k for document in own for k in document]
             docs = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(x) for x in own])
-            shards = np.frombuffer(b"".join(lines), np.uint8)[8::16] % SHARDS
-            yield pa.RecordBatch.from_arrays([pa.array(shards, pa.int32()), pa.array(lines, pa.binary()), pa.array(docs, pa.int64())], ["shard", "line", "doc"])
+            yield pa.RecordBatch.from_arrays([pa.array(lines, pa.binary()), pa.array(docs, pa.int64())], ["line", "doc"])
 
-    known = documents.filter(F.col(key).isNotNull()).select(F.col(key).cast("long"), text)
-    return known.mapInArrow(split, "shard int, line binary, doc long")
+    known = documents.filter(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), text)
+    refer = lambda rows: rows.mapInArrow(split, "line binary, doc long")
+    repeated = known.groupBy("doc").count().filter("count > 1").select("doc")
+    if repeated.isEmpty():
+        return refer(known)
+    return refer(known.join(repeated, "doc", "left_anti")).unionByName(refer(known.join(repeated, "doc", "left_semi")).distinct())
 
 
 def count_references(refs: DataFrame) -> DataFrame:
-    """Exact reference counts (shard, line, n_docs, last_doc)."""
-    return refs.groupBy("shard", "line").agg(F.count("*").alias("n_docs"), F.max("doc").alias("last_doc"))
+    """Exact reference counts (line, n_docs, last_doc)."""
+    return refs.groupBy("line").agg(F.count("*").alias("n_docs"), F.max("doc").alias("last_doc"))
 
 
 FILTERS = "shard int, filter binary"
 
 
+def with_shard(keys: DataFrame, shards: int) -> DataFrame:
+    """Line keys with the number of their filter."""
+    return keys.withColumn("shard", F.pmod(F.xxhash64("line"), F.lit(shards)).cast("int"))
+
+
+def shards_for(repeated: DataFrame) -> int:
+    """Filters that ``repeated`` keys need, so that building one is bounded work."""
+    return max(SHARDS, -(-repeated.count() // FILTER_KEYS))
+
+
 def build_filters(repeated: DataFrame) -> DataFrame:
-    """A new cuckoo filter for every shard of repeated keys, with room for half as many again."""
+    """A new cuckoo filter for every shard of repeated keys (shard, line), with room for half as many again."""
 
     def build(keys: pd.DataFrame) -> pd.DataFrame:
         room = 1.5 * len(keys)
@@ -179,43 +193,51 @@ class LineIndex:
     refs: DataFrame
     counts: DataFrame
     filters: DataFrame
+    shards: int
     least: int = LEAST_DOCUMENTS
 
     @classmethod
     def of(cls, documents: DataFrame, text: str = "text", key: str = "doc_id", least: int = LEAST_DOCUMENTS) -> LineIndex:
         refs = saved(references(documents, text, key), "line-references")
         counts = saved(count_references(refs), "line-counts")
-        return cls(refs, counts, saved(build_filters(counts.filter(F.col("n_docs") >= least)), "line-filters"), least)
+        repeated = counts.filter(F.col("n_docs") >= least)
+        shards = shards_for(repeated)
+        return cls(refs, counts, saved(build_filters(with_shard(repeated, shards)), "line-filters"), shards, least)
 
     @property
     def repeated(self) -> DataFrame:
-        return self.counts.filter(F.col("n_docs") >= self.least)
+        return with_shard(self.counts.filter(F.col("n_docs") >= self.least), self.shards)
 
     def _with(self, refs: DataFrame, counts: DataFrame) -> LineIndex:
-        after = LineIndex(refs, saved(counts, "line-counts"), self.filters, self.least)
-        after.filters = saved(change_filters(self.filters, self.repeated, after.repeated), "line-filters")
+        after = LineIndex(refs, saved(counts, "line-counts"), self.filters, self.shards, self.least)
+        needed = shards_for(after.repeated)
+        if needed > 2 * self.shards:
+            # The filters have outgrown their number, so the keys are dealt anew.
+            after.shards = needed
+            after.filters = saved(build_filters(after.repeated), "line-filters")
+        else:
+            after.filters = saved(change_filters(self.filters, self.repeated, after.repeated), "line-filters")
         return after
 
     def insert(self, documents: DataFrame, text: str = "text", key: str = "doc_id") -> LineIndex:
         """With more documents, whose ids are new; only their lines are counted."""
         new = saved(references(documents, text, key), "line-references")
         both = self.counts.unionByName(count_references(new))
-        counts = both.groupBy("shard", "line").agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
+        counts = both.groupBy("line").agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
         return self._with(self.refs.unionByName(new), counts)
 
     def delete(self, ids: DataFrame) -> LineIndex:
         """Without the documents whose ids are in the first column; only lines they hold are counted again."""
         gone = ids.select(F.col(ids.columns[0]).cast("long").alias("doc")).distinct()
-        own = ["shard", "line"]
-        touched = self.refs.join(gone, "doc", "left_semi").select(own).distinct()
+        touched = self.refs.join(gone, "doc", "left_semi").select("line").distinct()
         left = saved(self.refs.join(gone, "doc", "left_anti"), "line-references")
-        again = count_references(left.join(touched, own, "left_semi"))
-        return self._with(left, self.counts.join(touched, own, "left_anti").unionByName(again))
+        again = count_references(left.join(touched, "line", "left_semi"))
+        return self._with(left, self.counts.join(touched, "line", "left_anti").unionByName(again))
 
     def likely_repeats(self) -> DataFrame:
         """References (line, doc) whose key the filter of their shard may hold."""
-        parts = max(PARTS, self.refs.count() // (SHARDS * PART_ROWS))
-        dealt = self.refs.withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(parts)).cast("int"))
+        parts = max(-(-PARTS * SHARDS // self.shards), self.refs.count() // (self.shards * PART_ROWS), 1)
+        dealt = with_shard(self.refs, self.shards).withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(parts)).cast("int"))
         tables = self.filters.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
 
         def probe(own: pa.Table, table: pa.Table) -> pa.Table:

@@ -100,14 +100,14 @@ def nearest(vectors: DataFrame, k: int = 20, every: int = 20, key: str = "vec_id
 
     Queries are the vectors whose id is divisible by ``every``; a query is not
     its own neighbour, ties go to the smaller id.  Vectors that are null, zero
-    or hold null or non-finite components take no part, nor do those whose
-    length differs from the first sampled one's.
+    or hold null or non-finite components take no part, nor do those of another
+    length than most have (of equally frequent lengths, the longest).
     """
     sound = _usable(vectors, key, vector)
-    sample = sound.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()["vector"].to_pylist()
-    width = len(sample[0]) if sample else 1
+    length = sound.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    width = length["length"] if length else 1
     sound = sound.filter(F.size("vector") == width)
-    seen = np.array([v for v in sample if len(v) == width]).reshape(-1, width)
+    seen = np.array(sound.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()["vector"].to_pylist()).reshape(-1, width)
     rng = np.random.default_rng(11)
     directions = rng.normal(size=(CURVES, width, DIRECTIONS))
     shifts = rng.uniform(-0.5, 0.5, (CURVES, DIRECTIONS))

@@ -26,7 +26,10 @@ from tripwx.llm.components import components
 
 WORDS, RADIUS, SEED = 3, 3, 42
 #: Fingerprints the top of the tree is fitted on, at most, and those a shard should store.
-SAMPLE, SHARD_ROWS = 1 << 15, 4096
+SAMPLE, SHARD_ROWS = 1 << 17, 1 << 17
+#: Levels of the top of the tree.  More levels send a fingerprint to more shards, about 5 with the fewest and 350 with the most,
+#: which suffice for 4 billion distinct fingerprints.
+LEVELS = 5, 15
 #: Stored fingerprints that are compared one by one.
 LEAF = 512
 
@@ -149,7 +152,7 @@ def near_links(points: DataFrame, radius: int = RADIUS) -> DataFrame:
     near copies yields as many links as members.
     """
     n = points.count()
-    levels = int(np.clip(np.ceil(np.log2(max(1, n) / SHARD_ROWS)), 5, 12))
+    levels = int(np.clip(np.ceil(np.log2(max(1, n) / SHARD_ROWS)), *LEVELS))
     sample = points.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).toArrow()["fingerprint"].to_numpy()
     top = Top.fit(sample.view(np.uint64), levels)
 
