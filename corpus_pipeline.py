@@ -23,8 +23,14 @@ def _with_text(documents: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Names each document's language; documents in no recognisable language go."""
-    guess = language.identify(F.col("text"), language.learn(docs))
+    """Names each document's language; documents in no recognisable language go.
+
+    Where no document has a language to learn from, all stay as they are.
+    """
+    dictionaries = language.learn(docs)
+    if not dictionaries:
+        return docs.select(COLUMNS)
+    guess = language.identify(F.col("text"), dictionaries)
     found = docs.withColumn("_guess", guess).filter(~F.col("_guess.rejected"))
     return found.withColumn("lang", F.col("_guess.lang")).select(COLUMNS)
 
