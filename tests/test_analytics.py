@@ -105,9 +105,10 @@ def test_models_beat_baselines(spark, data_root):
 
 def test_clusters_cover_every_zone(spark, sf001):
     clusters = analytics.zone_demand_clusters(spark, sf001)
-    curated = core.curate_trips(spark, sf001).where(F.col("PULocationID").isNotNull())
-    assert clusters.count() == curated.select("PULocationID").distinct().count()
-    assert clusters.agg(F.sum("n_trips")).first()[0] == curated.count()
+    # Each trip counts once, also where its weather hour was read twice.
+    clean = core.clean_trips(spark, sf001).where(F.col("PULocationID").isNotNull())
+    assert clusters.count() == clean.select("PULocationID").distinct().count()
+    assert clusters.agg(F.sum("n_trips")).first()[0] == clean.count()
 
 
 def _within_cluster_spread(points: np.ndarray, labels: np.ndarray) -> float:

@@ -117,9 +117,9 @@ def check_trip_schema(spark: SparkSession, trips: DataFrame, required=REQUIRED_T
     return spark.createDataFrame(trip_schema_findings(trips.schema, required), schema)
 
 
-def require_trip_schema(trips: DataFrame, required=REQUIRED_TRIP_COLUMNS) -> DataFrame:
-    """Stop before any row is read when a required column is missing or mistyped."""
-    bad = [f for f in trip_schema_findings(trips.schema, required) if f[2] != "ok"]
+def require_trip_schema(trips: DataFrame, required=REQUIRED_TRIP_COLUMNS, accepted=("ok",)) -> DataFrame:
+    """Stop before any row is read when a required column's status is not among ``accepted``."""
+    bad = [f for f in trip_schema_findings(trips.schema, required) if f[2] not in accepted]
     if bad:
         detail = ", ".join(f"{n} ({s}{': ' + t if t else ''})" for n, t, s in bad)
         raise SchemaCheckError(f"trip input fails the schema check: {detail}")

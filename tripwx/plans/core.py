@@ -18,9 +18,10 @@ from tripwx.sources.readers import input_paths, read_trips, read_weather, read_z
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips of an input folder, with the files' own schema.
 
-    Stops before any row is read when a required column is missing or mistyped.
+    Stops before any row is read when a required column is missing.  Columns of
+    another type are accepted, since times may arrive as text.
     """
-    return require_trip_schema(read_trips(spark, input_paths(data_dir)["trip_records"]))
+    return require_trip_schema(read_trips(spark, input_paths(data_dir)["trip_records"]), accepted=("ok", "wrong_type"))
 
 
 def raw_zones(spark: SparkSession, data_dir: str) -> DataFrame:
