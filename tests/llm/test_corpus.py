@@ -106,6 +106,15 @@ def test_secrets_and_the_blob_ledger(spark):
     assert secret_scan.scan_unseen(more, ["doc_id"], "text", ledger).count() == 1
 
 
+def test_many_secrets_in_one_text(spark):
+    # Made-up credentials, so many that time must not grow with the square of their number.
+    part = "token=abcdef "
+    found, _ = secret_scan.findings(texts(spark, [part * 200_000, None]), ["doc_id"], "text")
+    spans = {r["doc_id"]: r["spans"] for r in found.collect()}
+    assert spans[1] == [] and len(spans[0]) == 200_000
+    assert all(tuple(s) == (k * len(part), 0, k * len(part) + 12, "assign") for k, s in enumerate(spans[0]))
+
+
 def test_null_and_repeated_keys(spark):
     # A made-up credential.
     secret, other = "token = abcdefgh", "some other words"
@@ -276,6 +285,15 @@ def test_benchmark_passages_by_brute_force(spark, monkeypatch):
     assert {r["doc_id"]: r["text"] for r in kept} == {0: clean, 2: f"Some Capitals: {mixed}; !"}
 
 
+def test_benchmarks_without_items_or_ids(spark):
+    documents = texts(spark, ["one two three", None])
+    schema = "item_id string, text string"
+    for rows, items in (([], []), ([(None, "two")], [None]), ([("a", None)], [])):
+        found = {r["doc_id"]: r["match"] for r in decontamination.match(documents, spark.createDataFrame(rows, schema)).collect()}
+        assert found[0]["n_words"] == 3 and found[0]["items"] == items and found[0]["spans"] == ([1, 2] if items else [])
+        assert found[1]["n_words"] == 0 and found[1]["items"] == []
+
+
 def test_main_text_of_pages(spark):
     page = '<body><div>Site</div><p>Story {0} &amp; <b>mo</b>re</p><p>Part {0}</p><div>About</div></body>'
     marked = '<html><head><title>T</title></head><nav>Menu</nav><article><h1>Head</h1><p>One<br>two <script>"</p>"</script><div class="ad">Buy</div><p>three</article><footer>F'

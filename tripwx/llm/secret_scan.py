@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwx.llm.common import saved
@@ -41,34 +41,40 @@ RULES = (
 
 
 def _matches(text: Column, place: int, rule: Rule) -> Column:
-    """Spans of one rule: the text between matches tells where each match begins."""
+    """Matches of one rule in order: characters since the match before, length, and whether it is long enough to count."""
     pattern = F.lit(rule.pattern)
     found = F.arrays_zip(
         F.split(text, rule.pattern, -1).alias("before"),
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part"),
     )
-    start = lambda so, x: so["at"] + F.length(x["before"])
-    end = lambda so, x: start(so, x) + F.length(x["match"])
-    span = lambda so, x: F.struct(
-        start(so, x).alias("start"), F.lit(place).alias("place"), end(so, x).alias("end"), F.lit(rule.kind).alias("kind")
+    match = lambda x, k: F.struct(
+        F.lit(place).alias("place"),
+        k.alias("number"),
+        F.length(x["before"]).alias("gap"),
+        F.length(x["match"]).alias("length"),
+        (F.length(x["part"]) >= rule.least).alias("counts"),
     )
-    none = F.array().cast(SPANS)
-    walked = F.aggregate(
-        F.filter(found, lambda x: x["match"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda so, x: F.struct(
-            end(so, x).alias("at"),
-            F.when(F.length(x["part"]) >= rule.least, F.concat(so["spans"], F.array(span(so, x)).cast(SPANS))).otherwise(so["spans"]).alias("spans"),
-        ),
-        lambda so: so["spans"],
-    )
-    return F.when(text.rlike(rule.pattern), walked).otherwise(none)
+    # The text after the last match has no match of its own.
+    matches = F.transform(F.filter(found, lambda x: x["match"].isNotNull()), match)
+    return F.when(text.rlike(rule.pattern), matches)
+
 
+def secrets_in(texts: DataFrame, key: str, content: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """(key, spans) of every text by start, then by the rules' order; positions count characters, ends are exclusive.
 
-def secrets_in(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """All spans of a text by start, then by the rules' order; positions count characters, ends are exclusive."""
-    return F.array_sort(F.concat(*(_matches(text, k, rule) for k, rule in enumerate(rules))))
+    Keys must be unique.  Matches become rows whose places are running sums, so
+    the time grows with the number of matches in a text and not with its square.
+    """
+    none = F.array().cast("array<struct<place:int,number:int,gap:int,length:int,counts:boolean>>")
+    matches = F.concat(*(F.coalesce(_matches(F.col(content), k, rule), none) for k, rule in enumerate(rules)))
+    rows = texts.select(key, F.explode_outer(matches).alias("_match")).select(key, "_match.*")
+    so_far = Window.partitionBy(key, "place").orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int")
+    kind = F.array(*(F.lit(rule.kind) for rule in rules))[F.col("place")]
+    span = F.struct((F.col("end") - F.col("length")).alias("start"), "place", "end", kind.alias("kind"))
+    spans = F.array_sort(F.collect_list(F.when(F.col("counts"), span)))
+    return rows.withColumn("end", end).groupBy(key).agg(spans.cast(SPANS).alias("spans"))
 
 
 def address(versions: DataFrame, content: str) -> DataFrame:
@@ -89,11 +95,8 @@ def scan_unseen(versions: DataFrame, keys: list[str], content: str, ledger: Data
     chosen = light.groupBy("blob").agg(F.min("version").alias("_version")).withColumnRenamed("blob", "_blob")
     texts = address(versions, content).select("blob", F.struct(*keys).alias("version"), F.coalesce(content, F.lit("")).alias("_content"))
     same = (F.col("blob") == F.col("_blob")) & F.col("version").eqNullSafe(F.col("_version"))
-    return (
-        texts.join(chosen.hint("shuffle_hash"), same)
-        .select("blob", F.lit(VERSION).alias("rules"), secrets_in(F.col("_content")).alias("spans"))
-        .dropDuplicates(["blob"])
-    )
+    contents = texts.join(chosen.hint("shuffle_hash"), same).select("blob", "_content").dropDuplicates(["blob"])
+    return secrets_in(contents, "blob", "_content").select("blob", F.lit(VERSION).alias("rules"), "spans")
 
 
 def findings(versions: DataFrame, keys: list[str], content: str, ledger: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
