@@ -10,19 +10,26 @@ from __future__ import annotations
 
 import functools
 import pickle
+import posixpath
 import re
+from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripwx.llm.common import saved
+
 #: Words that must match in a row; a shorter item must match whole.
 WINDOW = 10
 #: A document whose marked words make up this share of all its words goes as a whole.
 COVERAGE = 0.5
 #: Words of test items that one automaton holds; larger benchmarks take several.
 AUTOMATON_WORDS = 200_000
+#: Bytes of text that a worker shows to one automaton before it loads the next.
+STRETCH = 16 << 20
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -40,16 +47,16 @@ def words(text: str | None) -> list[str]:
 class SuffixAutomaton:
     """All word runs of the items, and which items hold each window."""
 
-    def __init__(self, items: list[tuple[object, str | None]], window: int = WINDOW):
+    def __init__(self, items: list[tuple[str | None, str | None]], window: int = WINDOW):
         self.window = window
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
         self.numbers: dict[str, int] = {}
-        self.ids: list[str] = []
+        self.ids: list[str | None] = []
         runs = []
         for name, text in items:
             if own := [self.numbers.setdefault(w, len(self.numbers)) for w in words(text)]:
-                self.ids.append(str(name))
+                self.ids.append(name)
                 runs.append(own)
                 state = 0
                 for number in own:
@@ -153,48 +160,88 @@ class SuffixAutomaton:
         return len(own), spans, found
 
 
-@functools.lru_cache(maxsize=4)
-def _loaded(packed: bytes) -> SuffixAutomaton:
-    return pickle.loads(packed)
+def _build(items: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Automata over the items of one partition, each with about ``limit`` words or one longer item."""
+    held: list[tuple[str | None, str | None]] = []
+    size = 0
+    packed = lambda: pa.RecordBatch.from_arrays([pa.array([pickle.dumps(SuffixAutomaton(held))], pa.binary())], ["automaton"])
+    for batch in items:
+        for item in zip(*(column.to_pylist() for column in batch.columns)):
+            more = len(words(item[1]))
+            if size and size + more > limit:
+                yield packed()
+                held, size = [], 0
+            if more:
+                held.append(item)
+                size += more
+    if held:
+        yield packed()
+
+
+def _automata(benchmark: DataFrame, text: str, key: str) -> list[str]:
+    """Names of files with the benchmark's automata, which every executor fetches when it first needs them.
+
+    Tasks build the automata and save them to the shared checkpoint folder; only
+    the files' names reach the driver.
+    """
+    spark, limit = benchmark.sparkSession, AUTOMATON_WORDS
+    items = benchmark.select(F.col(key).cast("string").alias("name"), F.col(text).alias("text"))
+    total = items.agg(F.sum(F.regexp_count(F.lower("text"), F.lit(_WORD.pattern)))).first()[0] or 0
+    built = items.repartition(total // limit + 1).mapInArrow(lambda batches: _build(batches, limit), "automaton binary")
+    files = sorted(saved(built, "automata").inputFiles())
+    for file in files:
+        spark.sparkContext.addFile(file)
+    return [posixpath.basename(file) for file in files]
 
 
-def _blocks(benchmark: DataFrame, text: str, key: str) -> list[bytes]:
-    """Automata over the items, each with a bounded number of words."""
-    blocks, items, size = [], [], 0
-    for row in benchmark.select(key, text).toLocalIterator():
-        if size and size + len(words(row[1])) > AUTOMATON_WORDS:
-            blocks.append(pickle.dumps(SuffixAutomaton(items)))
-            items, size = [], 0
-        items.append((row[0], row[1]))
-        size += len(words(row[1]))
-    return [*blocks, pickle.dumps(SuffixAutomaton(items))]
+@functools.lru_cache(maxsize=1)
+def _loaded(file: str, row: int) -> SuffixAutomaton:
+    return pickle.loads(pq.read_table(SparkFiles.get(file))["automaton"][row].as_py())
 
 
-def _scan(text: Column, packed: bytes, cut: bool) -> Column:
-    """struct<n_words, spans, items, rest>; ``rest`` is the text without the spans if ``cut``, else null.
+def _scan(files: list[str], cut: bool) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    """Scans texts against one automaton after the other.
 
-    Cutting in the same pass keeps one Python worker to a core instead of two.
+    A worker holds one automaton at a time and shows it all texts of a stretch,
+    so that loading it costs little beside the search.
     """
 
-    @F.arrow_udf("struct<n_words: long, spans: array<int>, items: array<string>, rest: string>")
-    def scan(texts: pa.Array) -> pa.Array:
-        own = _loaded(packed)
-        whole = texts.to_pylist()
-        found = [own.scan(t) for t in whole]
-        rest = [_cut(t, f[1]) for t, f in zip(whole, found)] if cut else [None] * len(found)
-        return pa.StructArray.from_arrays(
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        places = [(file, row) for file in files for row in range(pq.read_metadata(SparkFiles.get(file)).num_rows)]
+        stretch = STRETCH if len(places) > 1 else 0
+        held: list[pa.Array] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.nbytes for b in held) >= stretch:
+                yield from _matches(held, places, cut)
+                held = []
+        if held:
+            yield from _matches(held, places, cut)
+
+    return scan
+
+
+def _matches(batches: list[pa.Array], places: list[tuple[str, int]], cut: bool) -> Iterator[pa.Array]:
+    """struct<n_words, spans, items, rest> of every text, batch by batch."""
+    found: list[list[tuple[int, list[int], list[str | None]]]] = [[] for _ in batches]
+    for file, row in places:
+        automaton = _loaded(file, row)
+        for k, batch in enumerate(batches):
+            new = [(n, spans, [automaton.ids[i] for i in items]) for n, spans, items in map(automaton.scan, batch.to_pylist())]
+            found[k] = [(n, _merged(a + b), x + y) for (n, a, x), (_, b, y) in zip(found[k], new)] if found[k] else new
+    for batch, own in zip(batches, found):
+        texts = batch.to_pylist()
+        own = own or [(len(words(t)), [], []) for t in texts]
+        yield pa.StructArray.from_arrays(
             [
-                pa.array([f[0] for f in found], pa.int64()),
-                pa.array([f[1] for f in found], pa.list_(pa.int32())),
-                pa.array([[own.ids[k] for k in f[2]] for f in found], pa.list_(pa.string())),
-                pa.array(rest, pa.string()),
+                pa.array([n for n, _, _ in own], pa.int64()),
+                pa.array([spans for _, spans, _ in own], pa.list_(pa.int32())),
+                pa.array([items for _, _, items in own], pa.list_(pa.string())),
+                pa.array([_cut(t, spans) for t, (_, spans, _) in zip(texts, own)] if cut else [None] * len(texts), pa.string()),
             ],
             ["n_words", "spans", "items", "rest"],
         )
 
-    # So marked, filters on the result are not pushed below it, where they would scan every text again.
-    return scan.asNondeterministic()(text)
-
 
 def _merged(spans: list[int]) -> list[int]:
     out: list[int] = []
@@ -206,29 +253,19 @@ def _merged(spans: list[int]) -> list[int]:
     return out
 
 
-def _union(spans: pa.Array) -> pa.Array:
-    return pa.array([_merged(s) for s in spans.to_pylist()], pa.list_(pa.int32()))
-
-
 def match(documents: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text", cut: bool = False) -> DataFrame:
     """``documents`` with a struct ``match``: n_words, spans of marked words and ids of matching items.
 
     Spans are word positions, first and end in turn.  A null or empty text has
     no words; an item without words matches nothing; an item id that occurs
-    twice is listed for each row that matches.  With ``cut``, the struct's rest
-    is the text without marked words.  A column ``match`` is replaced.
+    twice is listed for each row that matches, and a missing one as null.  With
+    ``cut``, the struct's rest is the text without marked words.  A column
+    ``match`` is replaced.
     """
-    blocks = _blocks(benchmark, item_text, item)
-    parts = [_scan(F.col(text), packed, cut and len(blocks) == 1) for packed in blocks]
-    if len(parts) == 1:
-        return documents.withColumn("match", parts[0])
-    names = [f"_match{k}" for k in range(len(parts))]
-    found = documents.withColumns(dict(zip(names, parts)))
-    every = lambda field: F.concat(*(F.col(n)[field] for n in names))
-    spans = F.arrow_udf(_union, "array<int>")(every("spans"))
-    rest = F.arrow_udf(_without, "string")(F.col(text), spans) if cut else F.lit(None).cast("string")
-    joined = F.struct(F.col(names[0])["n_words"].alias("n_words"), spans.alias("spans"), every("items").alias("items"), rest.alias("rest"))
-    return found.withColumn("match", joined).drop(*names)
+    found = "struct<n_words: long, spans: array<int>, items: array<string>, rest: string>"
+    scan = F.arrow_udf(_scan(_automata(benchmark, item_text, item), cut), found)
+    # So marked, filters on the result are not pushed below it, where they would scan every text again.
+    return documents.withColumn("match", scan.asNondeterministic()(F.col(text)))
 
 
 def _cut(text: str | None, spans: list[int]) -> str | None:
@@ -243,10 +280,6 @@ def _cut(text: str | None, spans: list[int]) -> str | None:
     return "".join([*kept, text[at:]])
 
 
-def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return pa.array([_cut(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
-
-
 def decontaminate(documents: DataFrame, benchmark: DataFrame, text: str = "text", coverage: float = COVERAGE) -> DataFrame:
     """``documents`` without marked spans; those covered to ``coverage`` or more go as a whole."""
     found = match(documents, benchmark, text, cut=True)
