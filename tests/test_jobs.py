@@ -86,6 +86,10 @@ def test_partitioned_refresh_replaces_only_given_dates(spark, sf001, scratch_dir
     assert _multiset(publishing.partitioned_refresh(spark, sf001, [d1], table_path=target)) == first
     whole = spark.read.parquet(target)
     assert whole.count() == enriched.where(F.col("pickup_date").isin(d1, d2)).count()
+    table = spark.table(publishing.DATED_TABLE)
+    assert _multiset(table.select(enriched.columns)) == sorted(first + second)
+    partitions = [r[0] for r in spark.sql(f"SHOW PARTITIONS {publishing.DATED_TABLE}").collect()]
+    assert sorted(partitions) == sorted(f"pickup_date={d}" for d in dates)
     everything = _multiset(publishing.partitioned_refresh(spark, sf001, None, table_path=target))
     assert everything == _multiset(enriched)
 

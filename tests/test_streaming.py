@@ -42,17 +42,20 @@ def test_enrichment_resumes_exactly_once(spark, sf001, scratch_dir):
     os.makedirs(inbox)
     paths = input_paths(sf001)
     sink, quarantine, ckpt = (os.path.join(scratch_dir, n) for n in ("sink", "quarantine", "ckpt"))
+    table = f"enriched_{uuid.uuid4().hex}"
     _land(spark, parts[0], inbox, "a")
-    for q in jobs.start_enrichment(spark, inbox, paths["taxi_zones"], paths["weather_feed"], sink, quarantine, ckpt):
+    for q in jobs.start_enrichment(spark, inbox, paths["taxi_zones"], paths["weather_feed"], sink, quarantine, ckpt, table=table):
         q.awaitTermination()
+    assert spark.table(table).count() == jobs.read_sink(spark, sink).count()
     _land(spark, parts[1], inbox, "b")
     _land(spark, parts[2], inbox, "c")
     for q in jobs.start_enrichment(spark, inbox, paths["taxi_zones"], paths["weather_feed"], sink, quarantine, ckpt,
-                                   max_files_per_trigger=1):
+                                   max_files_per_trigger=1, table=table):
         q.awaitTermination()
     for q in jobs.start_enrichment(spark, inbox, paths["taxi_zones"], paths["weather_feed"], sink, quarantine, ckpt):
         q.awaitTermination()
     assert _multiset(jobs.read_sink(spark, sink)) == _multiset(core.enrich_trips(spark, sf001))
+    assert _multiset(spark.table(table).drop("batch_id")) == _multiset(core.enrich_trips(spark, sf001))
     assert _multiset(jobs.read_sink(spark, quarantine)) == _multiset(cleaning.rejected_trips(raw))
 
 

@@ -25,6 +25,7 @@ TABLE = "taxi_weather"
 ALL_TABLE = "taxi_weather_all_sources"
 STAGING_VIEW = "stg_taxi_weather"
 MART_TABLE = "mart_trips_summary"
+DATED_TABLE = "taxi_weather_by_date"
 NOT_NULL_FAILURES = "pickup_not_null_failures"
 
 
@@ -194,10 +195,12 @@ def _dates_filter(dates) -> tuple:
     return days, F.col("pickup_date").isin(days)
 
 
-def partitioned_refresh(spark: SparkSession, data_dir: str, dates=None, table_path: str | None = None) -> DataFrame:
+def partitioned_refresh(spark: SparkSession, data_dir: str, dates=None, table_path: str | None = None,
+                        table: str = DATED_TABLE) -> DataFrame:
     """Rebuild enriched trips for the pickup dates in ``dates`` and replace
-    only those partitions of a table partitioned by pickup_date.
+    only those partitions of catalog table ``table``, partitioned by pickup_date.
 
+    Its data lie in ``table_path``, by default a folder named after the table.
     ``dates`` of None rebuilds the whole table.  Fallback temperatures
     still use every weather reading.  Raw trips are first narrowed by a
     conservative range on the raw pickup time, which lets the Parquet scan
@@ -206,7 +209,7 @@ def partitioned_refresh(spark: SparkSession, data_dir: str, dates=None, table_pa
     requested date that no longer has trips is emptied.  An empty list of
     dates changes nothing and returns no rows.
     """
-    target = table_path or _table_path(spark, "taxi_weather_by_date")
+    target = table_path or _table_path(spark, table)
     raw = raw_trips(spark, data_dir)
     if dates is not None:
         days, exact = _dates_filter(dates)
@@ -217,8 +220,9 @@ def partitioned_refresh(spark: SparkSession, data_dir: str, dates=None, table_pa
         pickup = cleaning.pickup_time(raw)
         raw = raw.where((pickup >= F.lit(lo).cast("timestamp_ntz")) & (pickup < F.lit(hi).cast("timestamp_ntz")))
     enriched = enrich_from(raw, raw_zones(spark, data_dir), raw_weather(spark, data_dir))
-    table = write_by_date(enriched if dates is None else enriched.where(exact), target, None if dates is None else days)
-    return table if dates is None else table.where(exact)
+    write_by_date(enriched if dates is None else enriched.where(exact), target, None if dates is None else days)
+    written = sinks.show_partitions(spark, table, target).select(enriched.columns)
+    return written if dates is None else written.where(exact)
 
 
 def write_by_date(enriched: DataFrame, path: str, days: list[dt.date] | None = None) -> DataFrame:

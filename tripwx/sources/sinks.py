@@ -42,6 +42,21 @@ def point_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.table(name)
 
 
+def show_partitions(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Make table ``name`` show the partitioned dataset at ``path``, with the partitions that it has now.
+
+    The table's description holds the path, so a table of another folder is
+    made anew and a known one only gains and loses partitions.
+    """
+    known = spark.catalog.tableExists(name) and spark.catalog.getTable(name).description == path
+    if not known or spark.table(name).schema != spark.read.parquet(path).schema:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path, "parquet", description=path)
+    spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def show_sample(df: DataFrame, n: int = 5) -> list:
     """Log and return ``n`` sample rows; the scan stops once it has them."""
     rows = df.take(n)

@@ -30,8 +30,9 @@ from tripwx.operators import cleaning, enrich, weather, zones
 from tripwx.operators.joins import broadcast_if_small
 from tripwx.schemas import TRIP_SCHEMA, WEATHER_SCHEMA
 from tripwx.sources.readers import DISPATCH_FILE, input_paths, read_weather, read_zones
+from tripwx.sources.sinks import show_partitions
 from tripwx.sources.storage import checkpoint_root, output_root
-from tripwx.streaming.updates import current_table, start_table
+from tripwx.streaming.updates import BATCH, current_table, start_table
 
 
 def stream_path(path: str) -> str:
@@ -112,23 +113,24 @@ def enrich_stream(trips: DataFrame, lookups: StaticLookups, settings: JobSetting
 
 def read_sink(spark: SparkSession, path: str) -> DataFrame:
     """Rows of a per-batch sink, without its batch_id folders' column."""
-    return spark.read.parquet(path).drop("batch_id")
+    return spark.read.parquet(path).drop(BATCH)
 
 
 def start_enrichment(spark: SparkSession, trips_path: str, zones_path: str, weather_path: str,
                      sink: str, quarantine: str, checkpoint: str, available_now: bool = True,
-                     max_files_per_trigger: int | None = FILES_PER_BATCH) -> list[StreamingQuery]:
-    """Enrich trips continuously into the Parquet folder ``sink``.
+                     max_files_per_trigger: int | None = FILES_PER_BATCH, table: str | None = None) -> list[StreamingQuery]:
+    """Enrich trips continuously into the Parquet folder ``sink``, shown as catalog table ``table`` if that is given.
 
     One streaming query reads each arriving file once: every micro-batch is
     persisted, its enriched rows are written to ``sink`` and the rows
     cleaning drops, with their reason, to ``quarantine``, each under
     ``batch_id=N``.  A restart replays an unfinished batch with the same id
     and the same files, and the overwrite of its folders makes the result
-    exactly once.
+    exactly once.  Each batch is a partition that is added to the table.
     """
     checkpoint_root(spark)
     lookups = prepare_lookups(read_zones(spark, zones_path), read_weather(spark, weather_path))
+    shown = False
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -137,6 +139,13 @@ def start_enrichment(spark: SparkSession, trips_path: str, zones_path: str, weat
             cleaning.rejected_trips(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         finally:
             batch.unpersist()
+        nonlocal shown
+        if table and shown:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({BATCH}={batch_id})")
+            spark.catalog.refreshTable(table)
+        elif table:
+            show_partitions(spark, table, sink)
+            shown = True
 
     stream = trip_stream(spark, trips_path, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
@@ -212,18 +221,23 @@ def _finish(queries) -> None:
 
 
 def streaming_enrichment(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
-    """Enriched trips produced by the streaming job over the current trip files."""
+    """Enriched trips appended to table ``streamed_enrichment`` (of a named run: ``streamed_enrichment_<run>``)."""
     paths = input_paths(data_dir)
     home, ckpt = _run_home(spark, "enrichment", data_dir, run)
+    table = _table_name("enrichment", run)
     _finish(start_enrichment(spark, paths["trip_records"], paths["taxi_zones"], paths["weather_feed"],
-                             f"{home}/enriched", f"{home}/quarantine", ckpt))
-    return read_sink(spark, f"{home}/enriched")
+                             f"{home}/enriched", f"{home}/quarantine", ckpt, table=table))
+    return show_partitions(spark, table, f"{home}/enriched").drop(BATCH)
+
+
+def _table_name(name: str, run: str | None) -> str:
+    return f"`streamed_{name}_{run}`" if run else f"streamed_{name}"
 
 
 def _aggregate_job(spark: SparkSession, name: str, data_dir: str, aggregate: DataFrame, run: str | None, derive=None) -> DataFrame:
     """Keeps table ``streamed_<name>`` (of a named run: ``streamed_<name>_<run>``) current and returns it."""
     home, ckpt = _run_home(spark, name, data_dir, run)
-    table = f"`streamed_{name}_{run}`" if run else f"streamed_{name}"
+    table = _table_name(name, run)
     _finish([start_table(aggregate, table, home, ckpt, derive=derive)])
     return current_table(spark, table, home, aggregate.schema)
 
