@@ -365,6 +365,22 @@ def test_pipeline_without_languages_keeps_all_documents(spark):
     assert corpus_pipeline.identify_language(spark, documents, "").count() == len(rows)
 
 
+@pytest.mark.parametrize("extra", [[], ["match", "n_lines", "component_id", "_guess", "fingerprint", "a.b"]])
+def test_pipeline_stages_keep_all_columns(spark, tmp_path, extra):
+    import corpus_pipeline
+
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    columns = ["doc_id", *extra, "text"]
+    rows = [(k, *(f"{c}{k}" for c in extra), t) for k, t in enumerate(invented(13, 12, 60))]
+    docs = spark.createDataFrame(rows, columns)
+    if extra:
+        docs = docs.withColumn("lang", F.lit("aa"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, str(tmp_path))
+        assert got.columns == docs.columns
+        assert sorted(tuple(r)[: len(columns)] for r in got.collect()) == rows
+
+
 @pytest.mark.parametrize("first", [[1.0], [1.0] * 9])
 def test_one_vector_of_another_length_takes_no_part(spark, first):
     rng = np.random.default_rng(7)
