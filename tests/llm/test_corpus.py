@@ -313,6 +313,19 @@ def test_main_text_of_exact_copies(spark):
     assert got == {k: "Story A" if k < 90 else "Story B" for k in range(92)} | dict.fromkeys((200, 201), "Site Story C About")
 
 
+def test_template_lines_inside_a_marked_article(spark):
+    # The first article is never closed, so the site's closing lines fall into it.
+    closing = "<div>About us<p>Imprint</div>"
+    rows = [
+        (1, "http://host.example/a/1", f"<article><p>Story 1<p>Quote {closing}"),
+        (2, "http://host.example/a/2", f"<article><p>Story 2<p>Quote</article><div class=footer>{closing}</div>"),
+        (3, "http://host.example/b/3", "<article><p>Story 3<p>Imprint</article>"),
+        (4, "http://host.example/b/4", "<article><p>Story 4</article><nav>Imprint</nav>"),
+    ]
+    got = {r["page_id"]: r["text"] for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: "Story 1 Quote", 2: "Story 2 Quote", 3: "Story 3 Imprint", 4: "Story 4"}
+
+
 def test_articles_keep_elements_named_after_their_subject():
     page = (
         '<div id="site-menu">Menu</div><article><h2 id="Social_history">Past</h2><section id="related-work"><p id="search-results">Found</section>'

@@ -1,18 +1,20 @@
 """Main text of web pages.
 
-A page that marks its article (``article``, ``main``) is read by its structure:
-the article without menus, footers, adverts, forms and the like.  Pages without
-such marks are compared with the different page whose URL path is nearest on the
+Every page is compared with the different page whose URL path is nearest on the
 same host: their lines are aligned by longest common subsequence, and shared
-lines, which the site's template has put there, are deleted.  Exact copies on a
+lines that the site's template has put there are deleted.  Exact copies on a
 host count as one page there, at the first of their paths.
 
-Lines inside a marked article are never deleted for being shared, because
-articles quote each other and appear under several addresses.
+Structure says which shared lines are the template's.  On pages without a marked
+article (``article``, ``main``) all of them are.  A marked article quotes other
+articles and appears under several addresses, so there shared lines go only if
+the other page shows them outside its article, in a menu, footer, notice or the
+like, and at least two in a row: a single sentence may well be quoted there.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import os.path
 import re
@@ -81,12 +83,12 @@ def _staying(name: str, open_: list[tuple[str, bool, bool]]) -> int:
     return stay
 
 
-def page_lines(page: str | None) -> tuple[bool, list[str]]:
-    """Whether the page marks its article, and the lines (blocks) of the article or else of the whole page.
+def all_lines(page: str | None) -> tuple[bool, list[tuple[str, bool]]]:
+    """Whether the page marks its article, and all its lines (blocks), each with whether structure allows it as main text.
 
     Character references are decoded and white space inside a line is one space.
     """
-    lines: dict[bool, list[str]] = {True: [], False: []}
+    lines: list[tuple[str, bool, bool]] = []  # line, dropped, inside an article
     open_: list[tuple[str, bool, bool]] = []  # name, dropped, inside an article
     dropped = article = marked = False
     text: list[str] = []
@@ -94,12 +96,12 @@ def page_lines(page: str | None) -> tuple[bool, list[str]]:
     def close_line() -> None:
         if text:
             if line := " ".join(html.unescape("".join(text)).split()):
-                lines[article].append(line)
+                lines.append((line, dropped, article))
             text.clear()
 
     at, page = 0, page or ""
     for token in _TOKEN.finditer(page):
-        if not dropped and token.start() > at:
+        if token.start() > at:
             text.append(page[at : token.start()])
         at = token.end()
         name = (token["name"] or "").lower()
@@ -108,7 +110,7 @@ def page_lines(page: str | None) -> tuple[bool, list[str]]:
         if token["end"]:
             places = [k for k, x in enumerate(open_) if x[0] == name]
             if places:
-                if name not in INLINE:
+                if dropped or name not in INLINE:
                     close_line()
                 del open_[places[-1] :]
                 _, dropped, article = open_[-1] if open_ else ("", False, False)
@@ -129,15 +131,20 @@ def page_lines(page: str | None) -> tuple[bool, list[str]]:
         elif inside and not article and not dropped:
             article = marked = True
         open_.append((name, dropped, article))
-    if not dropped:
-        text.append(page[at:])
+    text.append(page[at:])
     close_line()
-    return marked, lines[marked]
+    return marked, [(line, not gone and inside == marked) for line, gone, inside in lines]
+
+
+def page_lines(page: str | None) -> tuple[bool, list[str]]:
+    """Whether the page marks its article, and the lines of the article or else of the whole page."""
+    marked, lines = all_lines(page)
+    return marked, [line for line, main in lines if main]
 
 
-def shared(own: list[str], other: list[str]) -> set[int]:
-    """Positions in ``own`` of a longest common subsequence with ``other``."""
-    places: dict[str, list[int]] = {}
+def shared(own: list, other: list) -> dict[int, int]:
+    """Positions in ``own`` of a longest common subsequence with ``other``, each with its position there."""
+    places: dict = {}
     for k, line in enumerate(other):
         places.setdefault(line, []).append(k)
     ends: list[int] = []  # smallest end in other of a common run of each length
@@ -145,63 +152,90 @@ def shared(own: list[str], other: list[str]) -> set[int]:
     for k, line in enumerate(own):
         for place in reversed(places.get(line, [])):
             length = bisect_left(ends, place)
-            step = (k, last[length - 1] if length else None)
+            step = (k, place, last[length - 1] if length else None)
             if length == len(ends):
                 ends.append(place)
                 last.append(step)
             else:
                 ends[length], last[length] = place, step
-    out, step = set(), last[-1] if last else None
+    out, step = {}, last[-1] if last else None
     while step:
-        out.add(step[0])
-        step = step[1]
+        out[step[0]] = step[1]
+        step = step[2]
     return out
 
 
+def template_lines(marked: bool, own: list, own_main: list[bool], other: list, other_main: list[bool]) -> set[int]:
+    """Positions in ``own`` of main text that the template of both pages has put there."""
+    both = shared(own, other)
+    if marked:
+        outside = {j: place for j, place in both.items() if not other_main[place]}
+        both = {j: place for j, place in outside.items() if outside.get(j - 1) == place - 1 or outside.get(j + 1) == place + 1}
+    return {j for j in both if own_main[j]}
+
+
 def _host_and_path(url: Column) -> tuple[Column, Column]:
     pattern = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)([^?#]*)"
     return F.lower(F.regexp_extract(url, pattern, 1)), F.regexp_extract(url, pattern, 2)
 
 
-def _differences(pages: pd.DataFrame) -> pd.DataFrame:
-    """Texts of a run of pages in URL order, each without the lines it shares with the nearer neighbour."""
+def _compare(pages: pd.DataFrame) -> pd.DataFrame:
+    """For a run of pages in URL order, which lines of main text the template has put there, by comparison with the nearer neighbour."""
     pages = pages.sort_values("_rank")
-    rows = list(zip(pages["_host"], pages["_path"], pages["_lines"].map(list), pages["_same"], pages["_own"]))
+    rows = list(zip(pages["_host"], pages["_marked"], pages["_path"], pages["_lines"].map(list), pages["_main"].map(list), pages["_same"], pages["_own"]))
     out = []
-    for k, (host, path, lines, same, own) in enumerate(rows):
-        if own:
-            near = [r for r in rows[max(0, k - 1) : k] + rows[k + 1 : k + 2] if host and r[0] == host]
-            gone = shared(lines, max(near, key=lambda r: len(os.path.commonprefix([r[1], path])))[2]) if near else set()
-            out.append((host, same, " ".join(line for j, line in enumerate(lines) if j not in gone)))
-    return pd.DataFrame(out, columns=["_host", "_same", "_text"])
+    for k, (host, marked, path, lines, main, same, own) in enumerate(rows):
+        near = [r for r in rows[max(0, k - 1) : k] + rows[k + 1 : k + 2] if host and r[:2] == (host, marked)] if own else []
+        if near:
+            _, _, _, other, other_main, _, _ = max(near, key=lambda r: len(os.path.commonprefix([r[2], path])))
+            if gone := template_lines(marked, lines, main, other, other_main):
+                kept = [j for j, is_main in enumerate(main) if is_main]
+                out.append((host, same, [n for n, j in enumerate(kept) if j in gone]))
+    return pd.DataFrame(out, columns=["_host", "_same", "_gone"])
+
+
+_PAGE = "struct<text: array<string>, marked: boolean, lines: array<bigint>, main: array<boolean>, same: binary>"
 
 
 def _read(pages: pa.Array) -> pa.Array:
-    found = [page_lines(p) for p in pages.to_pylist()]
-    texts = [" ".join(lines) if marked else None for marked, lines in found]
-    rest = [None if marked else lines for marked, lines in found]
-    return pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(rest, pa.list_(pa.string()))], ["text", "lines"])
+    """Main text by structure, and the lines to compare as hashes, which are far smaller."""
+    out = []
+    for page in pages.to_pylist():
+        marked, lines = all_lines(page)
+        text = [line for line, main in lines if main]
+        if not marked:
+            lines = [(line, True) for line in text]
+        hashes = [hashlib.blake2b(line.encode("utf-8", "replace"), digest_size=8).digest() for line, _ in lines]
+        main = [is_main for _, is_main in lines]
+        same = hashlib.blake2b(b"".join(hashes) + bytes(main) + bytes([marked]), digest_size=16).digest()
+        out.append({"text": text, "marked": marked, "lines": [int.from_bytes(h, "big", signed=True) for h in hashes], "main": main, "same": same})
+    kinds = [("text", pa.list_(pa.string())), ("marked", pa.bool_()), ("lines", pa.list_(pa.int64())), ("main", pa.list_(pa.bool_())), ("same", pa.binary())]
+    return pa.array(out, pa.struct(kinds))
 
 
 def main_text(pages: DataFrame, content: str = "html", url: str = "url", key: str = "page_id") -> DataFrame:
     """(key, url, text) of every page; the text is empty where a page has none.
 
     Null and repeated keys stay as they are.  Pages without a URL, or without a different page
-    on their host, keep all lines that their structure allows.
+    on their host, keep all lines that their structure allows.  Only pages with and without a
+    marked article are compared among themselves, because they come from different templates.
+
+    Pages are read twice, so that comparing them moves and stores hashes of lines instead of texts.
     """
-    read = saved(pages.select(F.col(key).alias("_id"), F.col(url).alias("_url"), F.arrow_udf(_read, "struct<text: string, lines: array<string>>")(F.col(content)).alias("_page")), "page-lines")
-    host, path = _host_and_path(F.coalesce("_url", F.lit("")))
-    same = F.sha2(F.array_join("_page.lines", "\n"), 256)
-    open_ = read.filter(F.col("_page.lines").isNotNull()).withColumns({"_host": host, "_path": path, "_same": same})
-    distinct = open_.groupBy("_host", "_same").agg(F.min("_path").alias("_path"), F.first("_page.lines").alias("_lines"))
-    ranked = with_rank(distinct, ["_host", "_path", "_same"], "_rank")
+    host, path = _host_and_path(F.coalesce(F.col(url), F.lit("")))
+    read = pages.select(
+        F.col(key).alias("_id"), F.col(url).alias("_url"), host.alias("_host"), path.alias("_path"), F.arrow_udf(_read, _PAGE)(F.col(content)).alias("_page")
+    )
+    compared = read.select("_host", "_path", *(F.col(f"_page.{c}").alias(f"_{c}") for c in ("marked", "lines", "main", "same"))).filter("_host != ''")
+    distinct = compared.groupBy("_host", "_marked", "_same").agg(F.min("_path").alias("_path"), F.first(F.struct("_lines", "_main")).alias("_all")).select("*", "_all.*").drop("_all")
+    ranked = with_rank(distinct, ["_host", "_marked", "_path", "_same"], "_rank")
     group = F.expr(f"_rank div {GROUP}")
     # The first and last page of a group are also shown to the group beside it.
     side = F.when(F.col("_rank") % GROUP == 0, group - 1).when(F.col("_rank") % GROUP == GROUP - 1, group + 1)
     shown = ranked.withColumn("_own", F.lit(True)).withColumn("_group", group).unionByName(
         ranked.withColumn("_own", F.lit(False)).withColumn("_group", side).filter(F.col("_group").isNotNull())
     )
-    texts = shown.groupBy("_group").applyInPandas(_differences, "_host string, _same string, _text string")
-    marked = read.filter(F.col("_page.lines").isNull()).select("_id", "_url", F.col("_page.text").alias("_text"))
-    both = marked.unionByName(open_.join(texts, ["_host", "_same"]).select("_id", "_url", "_text"))
-    return both.select(F.col("_id").alias(key), F.col("_url").alias(url), F.col("_text").alias("text"))
+    template = saved(shown.groupBy("_group").applyInPandas(_compare, "_host string, _same binary, _gone array<int>"), "template-lines")
+    texts = read.select("_id", "_url", "_host", F.col("_page.text").alias("_text"), F.col("_page.same").alias("_same")).join(template, ["_host", "_same"], "left")
+    own = F.filter("_text", lambda line, k: F.col("_gone").isNull() | ~F.array_contains("_gone", k))
+    return texts.select(F.col("_id").alias(key), F.col("_url").alias(url), F.array_join(own, " ").alias("text"))
