@@ -28,8 +28,9 @@ PARTS, ENTRIES, ROUNDS = 8, 16, 6
 SCALE = 4096
 #: Whole numbers beyond this bound are cut to it, so that squared distances stay exact.
 LARGEST = 1 << 27
-#: Owners of one entry, at least, and members of an owner, about.
-SALTS, OWNER_ROWS = 16, 100_000
+#: Members of an owner, about.  An entry has as many owners as all parts together would need, because most may share it.
+#: More owners would only add files, since a task writes one for every bucket in which it has an owner.
+OWNER_ROWS = 100_000
 #: Buckets, at least, and rows in a bucket, about.
 BUCKETS, BUCKET_ROWS = 16, 1_000_000
 OWNER = ["position", "entry", "salt"]
@@ -87,7 +88,7 @@ class Members:
         self.spark, self.name = parts.sparkSession, f"vector_parts_{uuid.uuid4().hex}"
         rows = parts.count()
         self.buckets = max(BUCKETS, -(-rows // BUCKET_ROWS))
-        salts = max(SALTS, -(-rows // OWNER_ROWS))
+        salts = max(1, -(-rows // OWNER_ROWS))
         placed = parts.withColumns({"entry": _entry_of(codebooks), "salt": F.pmod(F.xxhash64("key", "part"), F.lit(salts)).cast("int")})
         self._store(placed.select(*OWNER, "part", F.col("entry").alias("next")).repartition(self.buckets, *OWNER), 0)
 
