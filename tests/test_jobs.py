@@ -177,3 +177,11 @@ def test_partitioned_refresh_empties_a_date_without_trips(spark, sf001, scratch_
     got = publishing.partitioned_refresh(spark, changed, [day], table_path=target)
     assert _multiset(got) == _multiset(expected)
     assert spark.read.parquet(target).where(F.col("pickup_date") == day).count() == expected.count()
+
+
+def test_repeated_rows_are_shuffled_before_they_are_counted(spark):
+    rows = [(1, 0.0), (1, -0.0), (2, float("nan")), (2, float("nan")), (None, None), (None, None), (3, 1.0)]
+    found = quality.duplicate_rows(spark.createDataFrame(rows, "a int, b double").repartition(5))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.rindex("Exchange hashpartitioning")
+    assert sorted((r["a"] or 0, r["n_copies"]) for r in found.collect()) == [(0, 2), (1, 2), (2, 2)]

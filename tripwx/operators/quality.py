@@ -144,12 +144,14 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
 def duplicate_rows(df: DataFrame, columns=None) -> DataFrame:
     """Distinct full rows occurring more than once, with their copy count.
 
-    Grouping treats NULL as equal to NULL and NaN as equal to NaN.  Partial
-    aggregation collapses copies on each task before the shuffle.
+    Grouping treats NULL as equal to NULL and NaN as equal to NaN.  Most rows
+    occur once, so they are shuffled before they are grouped: a task then holds
+    the groups of one shuffle partition, not all rows of its part of the files.
     """
     cols = list(columns) if columns is not None else df.columns
     return (
-        df.groupBy(*cols)
+        df.repartition(*cols)
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") > 1)
     )
