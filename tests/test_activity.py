@@ -109,3 +109,8 @@ def test_all_sources_in_one_table(spark, odd_dir):
     assert rows(filed) == rows(enriched)
     before = rows(first)
     assert before == rows(publishing.multi_source_refresh(spark, odd_dir)) and first.where("source = 'feed'").count() > 0
+
+
+def test_values_of_a_route_are_shuffled_before_they_are_counted(spark, sf001):
+    plan = activity.route_medians(core.clean_trips(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.rindex("Exchange")

@@ -64,18 +64,21 @@ def route_medians(clean: DataFrame) -> DataFrame:
     """Trips and exact medians of distance, duration and fare per route.
 
     Equal values are counted first, so the busiest route costs a row per
-    distinct value and not per trip.  NaN is greater than every number.
+    distinct value and not per trip.  They are shuffled before that, so a task
+    holds the values of one shuffle partition and not all of its part of the
+    files.  NaN is greater than every number.
     """
-    values = F.array(*(F.struct(F.lit(name).alias("measure"), F.col(name).cast("double").alias("value")) for name, _, _ in ROUTE_MEASURES))
-    counts = clean.select(*ROUTE, F.inline(values)).groupBy(*ROUTE, "measure", "value").agg(F.count(F.lit(1)).alias("n"))
+    values = F.array(*(F.struct(F.lit(k).alias("measure"), F.col(name).cast("double").alias("value")) for k, (name, _, _) in enumerate(ROUTE_MEASURES)))
+    value = [*ROUTE, "measure", "value"]
+    counts = clean.select(*ROUTE, F.inline(values)).repartition(*value).groupBy(*value).agg(F.count(F.lit(1)).alias("n"))
     one = Window.partitionBy(*ROUTE, "measure")
     ranked = counts.withColumn("upto", F.sum("n").over(one.orderBy("value"))).withColumn("n_trips", F.sum("n").over(one))
     # The values at positions ceil(n / 2) and floor(n / 2) + 1, counted from 1.
     holds = lambda place: (F.col("upto") >= place) & (F.col("upto") - F.col("n") < place)
     lower, upper = F.ceil(F.col("n_trips") / 2), F.floor(F.col("n_trips") / 2) + 1
     out = []
-    for name, median, _ in ROUTE_MEASURES:
-        mine = F.col("measure") == name
+    for k, (_, median, _) in enumerate(ROUTE_MEASURES):
+        mine = F.col("measure") == k
         low, high = (F.max(F.when(mine & holds(place), F.col("value"))) for place in (lower, upper))
         out.append(F.when(low == high, low).otherwise((low + high) / 2).alias(median))
     return ranked.groupBy(*ROUTE).agg(F.max("n_trips").alias("n_trips"), *out)
