@@ -122,3 +122,11 @@ def test_late_alerts_match_sequential_walk(spark, sf001):
         newest = r.pickup_datetime if newest is None else max(newest, r.pickup_datetime)
     assert got == expected
     assert expected
+
+
+def test_batches_are_not_kept_in_memory(spark, sf001, monkeypatch):
+    def persist(self, *level):
+        raise AssertionError("a batch was persisted")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", persist)
+    assert jobs.streaming_enrichment(spark, sf001).count() > 0

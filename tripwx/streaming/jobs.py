@@ -121,10 +121,10 @@ def start_enrichment(spark: SparkSession, trips_path: str, zones_path: str, weat
                      max_files_per_trigger: int | None = FILES_PER_BATCH, table: str | None = None) -> list[StreamingQuery]:
     """Enrich trips continuously into the Parquet folder ``sink``, shown as catalog table ``table`` if that is given.
 
-    One streaming query reads each arriving file once: every micro-batch is
-    persisted, its enriched rows are written to ``sink`` and the rows
+    Of every micro-batch the enriched rows are written to ``sink`` and the rows
     cleaning drops, with their reason, to ``quarantine``, each under
-    ``batch_id=N``.  A restart replays an unfinished batch with the same id
+    ``batch_id=N``.  Both read the batch's files, whose columns are far smaller
+    than a copy of the rows kept in memory.  A restart replays an unfinished batch with the same id
     and the same files, and the overwrite of its folders makes the result
     exactly once.  Each batch is a partition that is added to the table.
     """
@@ -133,12 +133,8 @@ def start_enrichment(spark: SparkSession, trips_path: str, zones_path: str, weat
     shown = False
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            enrich_stream(batch, lookups).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-            cleaning.rejected_trips(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        enrich_stream(batch, lookups).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        cleaning.rejected_trips(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         nonlocal shown
         if table and shown:
             spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({BATCH}={batch_id})")
