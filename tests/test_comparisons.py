@@ -76,3 +76,8 @@ def test_equal_leaves_are_not_compared(spark):
     rows = [(k, k, float(k)) for k in range(1000)]
     frame = lambda r: deliveries._hashed(spark.createDataFrame(r, "a int, b int, x double"), ["a", "b", "x"])
     assert deliveries.differing_leaves(frame(rows), frame([*rows[1:], (0, None, 0.0)])).count() == 2
+
+
+def test_trips_are_not_sorted_to_find_their_rides(spark, sf001):
+    plan = comparisons.trips_reported_twice(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan

@@ -14,6 +14,7 @@ def close_pairs(trips: DataFrame, rides: DataFrame, same: list[str], times: dict
     ``times`` maps time columns of the trips (whole seconds) to those of the
     rides.  Records are compared only within equal columns and neighbouring
     buckets of the first time.  NULLs match nothing.  ``gap_s`` sums the differences.
+    Rides are the smaller side: tasks keep theirs in memory, so trips are neither sorted nor spilled.
     """
     width = max(1, seconds)
     (first, other), *_ = times.items()
@@ -23,7 +24,7 @@ def close_pairs(trips: DataFrame, rides: DataFrame, same: list[str], times: dict
     keys: Column = bucket(trips[first], width) == near["_bucket"]
     for c in same:
         keys = keys & (trips[c] == near[f"_{c}"])
-    found = trips.join(near, keys)
+    found = trips.join(near.hint("shuffle_hash"), keys)
     for gap in gaps:
         found = found.where(gap <= seconds)
     return found.withColumn("gap_s", sum(gaps[1:], gaps[0])).drop("_bucket", *(f"_{c}" for c in same))
