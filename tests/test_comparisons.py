@@ -7,12 +7,15 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 
+from helpers import trips_frame, ts
 from sqlcheck import assert_same, run_sql
 from tripwx.operators import deliveries, linkage, timejoin
 from tripwx.plans import comparisons, comparisons_sql
+from tripwx.schemas import DISPATCH_SCHEMA
 
 CASES = {
     "nearest_reading_trips": (comparisons.nearest_reading_trips, comparisons_sql.NEAREST_READING_TRIPS_SQL),
@@ -81,3 +84,35 @@ def test_equal_leaves_are_not_compared(spark):
 def test_trips_are_not_sorted_to_find_their_rides(spark, sf001):
     plan = comparisons.trips_reported_twice(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_trips_are_shuffled_without_columns_that_the_result_lacks(spark, sf001):
+    found = comparisons.trips_reported_twice(spark, sf001)
+    plan = found._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert any("_start" in columns for columns in shuffled)
+    assert not any(name in columns for columns in shuffled for name in ("fare_amount", "tolls_amount", "payment_type", "Airport_fee"))
+
+
+def test_repeated_and_incomplete_trips_and_rides(spark, tmp_path):
+    at = lambda hour: {"tpep_pickup_datetime": f"2024-01-05 {hour:02d}:00:00", "tpep_dropoff_datetime": f"2024-01-05 {hour:02d}:20:00"}
+    trip = {"VendorID": 1, "PULocationID": 10, "DOLocationID": 20, "trip_distance": 2.0, "fare_amount": 9.0, "total_amount": 12.0}
+    trips = [
+        # One trip, repeated; zero has two signs.
+        {**trip, **at(1), "extra": 0.0, "tip_amount": math.nan}, {**trip, **at(1), "extra": -0.0, "tip_amount": math.nan},
+        # Two trips that differ in a column that isn't reported, or only in which column is NULL: neither is closer to the ride.
+        {**trip, **at(3), "payment_type": 1}, {**trip, **at(3), "payment_type": 2},
+        {**trip, **at(5), "mta_tax": 1.0}, {**trip, **at(5), "tolls_amount": 1.0},
+        # NULLs match nothing, and trips that cleaning drops leave the ride to others.
+        {**trip, **at(7), "VendorID": None}, {**trip, **at(9), "tpep_dropoff_datetime": None},
+        {**trip, **at(11), "fare_amount": None}, {**trip, **at(11), "trip_distance": 3.0, "total_amount": None},
+    ]
+    ride = lambda k, hour, vendor=1: (k, None, vendor, 10, 20, ts(f"2024-01-05 {hour + 5:02d}:00:30"), ts(f"2024-01-05 {hour + 5:02d}:20:10"))
+    rides = [ride(1, 1), ride(3, 3), ride(5, 5), ride(7, 7), ride(8, 7, None), ride(9, 9), ride(11, 11)]
+    names = ["log_id", "logged_utc", "VendorID", "PULocationID", "DOLocationID", "pickup_utc", "dropoff_utc"]
+    rows = [tuple(dict(zip(names, r, strict=True)).get(c) for c in DISPATCH_SCHEMA.names) for r in rides]
+    # A further column of the trip files may have the name of one of the log's.
+    trips_frame(spark, trips, with_id=False).selectExpr("*", "7L AS log_id").write.parquet(f"{tmp_path}/trip_records.parquet")
+    spark.createDataFrame(rows, DISPATCH_SCHEMA).write.parquet(f"{tmp_path}/dispatch_log.parquet")
+    found = comparisons.trips_reported_twice(spark, str(tmp_path)).orderBy("log_id").collect()
+    assert [(r["log_id"], r["trip_distance"], r["total_amount"], r["gap_s"]) for r in found] == [(1, 2.0, 12.0, 40), (11, 3.0, None, 40)]

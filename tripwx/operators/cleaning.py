trips_reported_twice: send fewer columns to the join, clean only pairs

Symptom: Looking for trips that the dispatch log holds too shuffled several times more data than it read.
Evidence: Over 3.5 million trips (0.08 GB) every trip went to the join with all its columns twice, raw and cleaned: 325 of 379 MB shuffled, and 99 of the JVM's CPU seconds went into preparing them, though one trip in twenty has a ride.
Fix: Trips go to the join with the columns that cleaning and the result need and a hash of the whole row, which tells repeated rows from different trips. Local times are worked out for the pairs only.
Effect: at 1 GB of input CPU 1795 -> 400 s, shuffle 3.93 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 142 -> 19 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 10050 -> 1302 s, shuffle 23.71 -> 13.36 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 5.09 GB, longest task 176 -> 20 s, peak JVM execution memory of a task 185 -> 134 MB; with hot keys, at 1 GB of input CPU 2023 -> 471 s, shuffle 3.69 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 158 -> 20 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -39,6 +39,11 @@ def pickup_time(trips: DataFrame, settings: JobSettings = DEFAULTS) -> Column:
     return _wall_clock(trips, PICKUP, settings.local_tz)
 
 
+def dropoff_time(trips: DataFrame, settings: JobSettings = DEFAULTS) -> Column:
+    """The raw dropoff time as a local wall-clock time."""
+    return _wall_clock(trips, DROPOFF, settings.local_tz)
+
+
 def in_wall_clock(trips: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
     """``trips`` with both raw times as local wall-clock times, whatever type they had."""
     return trips.withColumns({name: _wall_clock(trips, name, settings.local_tz) for name in (PICKUP, DROPOFF)})

@@ -11,7 +11,7 @@ from tripwx.config import DEFAULTS
 from tripwx.functions.timefns import epoch_seconds, wall_seconds
 from tripwx.operators import cleaning, deliveries, linkage, timejoin
 from tripwx.plans.core import raw_trips, raw_weather
-from tripwx.schemas import TRIP_COLUMNS
+from tripwx.schemas import REQUIRED_TRIP_COLUMNS, TRIP_COLUMNS
 from tripwx.sources.readers import read_dispatches, read_redelivery
 from tripwx.streaming.jobs import readings_aggregate
 
@@ -42,22 +42,26 @@ def trips_reported_twice(spark: SparkSession, data_dir: str, seconds: int = 120)
 
     A pair agrees in vendor and both zones, starts and ends at most ``seconds``
     apart, and is closer than any other pair of the same trip or ride.  Repeated
-    trip rows are one trip; they are merged among the few that have a ride at all.
+    trip rows are one trip.  Most trips have no ride, so trips go to the join with
+    the few columns that cleaning and the result need, and only pairs are cleaned
+    and merged.  A hash of the whole row tells repeated rows from different trips.
     """
     tz = DEFAULTS.local_tz
     raw = raw_trips(spark, data_dir)
-    own = [F.col(c).alias(f"_raw_{c}") for c in raw.columns]
-    clean = cleaning.clean_trips(raw.select("*", *own)).select(
-        *TRIP_VALUES, "total_amount", *(f"_raw_{c}" for c in raw.columns),
-        epoch_seconds(F.col("pickup_datetime"), tz).alias("_start"), epoch_seconds(F.col("dropoff_datetime"), tz).alias("_end"),
+    # The hash skips NULLs, so which columns are NULL is hashed as well.
+    row_hash = F.xxhash64(*raw.columns, *(F.isnull(c) for c in raw.columns))
+    trips = raw.select(
+        *(c for c, _ in REQUIRED_TRIP_COLUMNS), "VendorID", "DOLocationID", "total_amount", row_hash.alias("_row"),
+        epoch_seconds(cleaning.pickup_time(raw), tz).alias("_start"), epoch_seconds(cleaning.dropoff_time(raw), tz).alias("_end"),
     )
     rides = read_dispatches(spark, data_dir).select(
         "log_id", "VendorID", "PULocationID", "DOLocationID",
         wall_seconds(F.col("pickup_utc")).alias("_ride_start"), wall_seconds(F.col("dropoff_utc")).alias("_ride_end"),
     )
-    pairs = linkage.close_pairs(clean, rides, ["VendorID", "PULocationID", "DOLocationID"], {"_start": "_ride_start", "_end": "_ride_end"}, seconds)
-    best = linkage.mutual_best(pairs.distinct(), [f"_raw_{c}" for c in raw.columns], ["log_id"])
-    return best.select("log_id", *TRIP_VALUES, "total_amount", "gap_s")
+    pairs = linkage.close_pairs(trips, rides, ["VendorID", "PULocationID", "DOLocationID"], {"_start": "_ride_start", "_end": "_ride_end"}, seconds)
+    trip = [*TRIP_VALUES, "total_amount", "_row"]
+    clean = cleaning.clean_trips(pairs).select("log_id", *trip, "gap_s").distinct()
+    return linkage.mutual_best(clean, trip, ["log_id"]).drop("_row")
 
 
 def delivery_changes(spark: SparkSession, data_dir: str, month: str = "2024-02") -> DataFrame:
