@@ -74,6 +74,17 @@ def test_describe_schema_lists_published_columns(spark, sf001):
     assert types["is_weekend"] == "boolean" and types["pickup_date"] == "date"
 
 
+def test_published_columns_are_described_without_reading_lookup_rows(spark, sf001, monkeypatch):
+    publishing.publish_table(spark, sf001)
+    location = spark.table("taxi_weather").inputFiles()
+    for name in ("raw_zones", "raw_weather"):
+        rows = getattr(publishing, name)(spark, sf001)
+        unreadable = rows.where(F.raise_error(F.lit("a row was read")).cast("string").isNull())
+        monkeypatch.setattr(publishing, name, lambda *_, df=unreadable: df)
+    assert publishing.describe_schema(spark, sf001).count() == len(spark.table("taxi_weather").columns)
+    assert spark.table("taxi_weather").inputFiles() == location
+
+
 def test_partitioned_refresh_replaces_only_given_dates(spark, sf001, scratch_dir):
     target = os.path.join(scratch_dir, "by_date")
     enriched = core.enrich_trips(spark, sf001)

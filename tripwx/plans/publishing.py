@@ -91,7 +91,9 @@ def describe_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     The table is published first when the catalog does not hold it yet, or
     when its columns differ from those the inputs in ``data_dir`` give.
     """
-    wanted = enrich_from(raw_trips(spark, data_dir), raw_zones(spark, data_dir), raw_weather(spark, data_dir)).dtypes
+    # Columns follow from the inputs' own columns, so none of their rows are needed to compare them.
+    no_zones, no_weather = raw_zones(spark, data_dir).limit(0), raw_weather(spark, data_dir).limit(0)
+    wanted = enrich_from(raw_trips(spark, data_dir), no_zones, no_weather).dtypes
     if not spark.catalog.tableExists(TABLE) or spark.table(TABLE).dtypes != wanted:
         publish_table(spark, data_dir, TABLE)
     return quality.describe_schema(spark, spark.table(TABLE))
